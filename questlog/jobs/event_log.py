@@ -1,14 +1,17 @@
-"""Jobs that read the event log and answer a question; they write nothing."""
+"""Jobs that read the event log and answer a question; only the membership merge writes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from questlog.operators import analytics as A
 from questlog.operators import players as P
 from questlog.operators import records as R
 from questlog.operators.requests import catalogue_items
+from questlog.plans.membership import membership, merge_increment
 from questlog.sources.tables import catalogues, event_log
+from questlog.sources.workspace import run_folder
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,3 +181,20 @@ def approx_daily_active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_spending_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest spenders."""
     return P.top_spending_hosts(_typed(spark, data_dir))
+
+
+# Increments the event log is merged in, by offset range in arrival order.
+MEMBERSHIP_INCREMENTS = 3
+
+
+def upsert_guild_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the event log into a membership table in offset-range increments."""
+    log = event_log(spark, data_dir)
+    top = log.agg(F.max("offset").alias("m")).collect()[0]["m"]
+    step = ((top if top is not None else 0) // MEMBERSHIP_INCREMENTS) + 1
+    root = f"{run_folder(spark, 'membership')}/membership"
+    version = 0
+    for k in range(MEMBERSHIP_INCREMENTS):
+        increment = log.where((F.col("offset") >= k * step) & (F.col("offset") < (k + 1) * step))
+        version = merge_increment(spark, root, version, R.typed_events(increment))
+    return membership(spark, root, version)

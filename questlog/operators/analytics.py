@@ -154,3 +154,21 @@ def late_record_report(log: DataFrame, late_after: float = LATE_AFTER_SECONDS, c
             F.coalesce(F.max("lateness"), F.lit(0.0)).alias("max_lateness_seconds"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) for ``late_record_report``, one ordered pass
+# per partition; the tests compare the chunked Spark job with it.
+LATE_RECORD_REPORT_SQL = """
+WITH w AS (
+  SELECT partition, timestamp,
+         max(timestamp) OVER (PARTITION BY partition ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM event_log),
+l AS (
+  SELECT partition,
+         greatest(coalesce(epoch_us(prev_max) - epoch_us(timestamp), 0), 0) / 1000000.0 AS lateness
+  FROM w)
+SELECT partition, count(*) AS records, count(*) FILTER (WHERE lateness > 60) AS late_records,
+       coalesce(max(lateness), 0.0) AS max_lateness_seconds
+FROM l GROUP BY partition
+"""

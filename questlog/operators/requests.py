@@ -323,3 +323,65 @@ def unknown_item_requests(requests: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("event_type", "id")
         .agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("host").alias("hosts"))
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# request jobs above; the tests compare the Spark jobs with them.
+_ROUTED_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, method, url FROM request_log),
+routed AS (
+  SELECT request_id, method, url, split_part(url, '?', 1) AS path,
+         CASE WHEN method IN ('GET', 'HEAD') THEN
+           CASE url_decode(split_part(url, '?', 1))
+             WHEN '/' THEN 'default'
+             WHEN '/purchase_a_sword' THEN 'purchase_a_sword'
+             WHEN '/purchase_health' THEN 'purchase_health'
+             WHEN '/join_guild' THEN 'join_guild'
+           END
+         END AS event_type
+  FROM r)
+"""
+
+ROUTE_REQUESTS_SQL = _ROUTED_SQL + "SELECT request_id, method, path, event_type FROM routed"
+
+UNROUTED_REQUESTS_SQL = (
+    _ROUTED_SQL
+    + """SELECT request_id, method, path,
+       CASE WHEN url_decode(path) IN ('/', '/purchase_a_sword', '/purchase_health', '/join_guild')
+            THEN 'method' ELSE 'path' END AS reason
+FROM routed WHERE event_type IS NULL"""
+)
+
+_VALIDATED_SQL = (
+    _ROUTED_SQL
+    + """,
+q AS (SELECT *, CASE WHEN strpos(url, '?') > 0 THEN substr(url, strpos(url, '?') + 1) END AS qs
+      FROM routed WHERE event_type IN ('purchase_a_sword', 'purchase_health', 'join_guild')),
+p AS (SELECT *, list_filter(string_split(qs, '&'), x -> x = 'id' OR starts_with(x, 'id='))[1] AS id_pair FROM q),
+v AS (SELECT *, url_decode(replace(substr(id_pair, 4), '+', ' ')) AS val FROM p),
+d AS (SELECT *, CASE WHEN starts_with(id_pair, 'id=') AND regexp_full_match(val, '[0-9]+') THEN val END AS digits FROM v),
+n AS (SELECT *, coalesce(nullif(ltrim(digits, '0'), ''), '0') AS stripped FROM d),
+i AS (SELECT *, CASE WHEN digits IS NOT NULL AND length(stripped) <= 10
+                      AND TRY_CAST(stripped AS BIGINT) <= 2147483647
+                     THEN TRY_CAST(stripped AS INTEGER) END AS id FROM n),
+cat AS (SELECT 'purchase_a_sword' AS event_type, id FROM sword_catalogue
+        UNION ALL SELECT 'purchase_health', id FROM heart_catalogue
+        UNION ALL SELECT 'join_guild', id FROM guild_catalogue),
+validated AS (
+  SELECT i.request_id, i.event_type, i.id,
+         CASE WHEN i.id_pair IS NULL THEN 'missing'
+              WHEN i.digits IS NULL THEN 'invalid'
+              WHEN cat.id IS NOT NULL THEN 'ok'
+              ELSE 'not_found' END AS outcome
+  FROM i LEFT JOIN cat ON i.event_type = cat.event_type AND i.id = cat.id)
+"""
+)
+
+VALIDATE_ITEM_ID_SQL = _VALIDATED_SQL + "SELECT request_id, event_type, outcome, id FROM validated"
+
+REQUEST_OUTCOME_COUNTS_SQL = (
+    _VALIDATED_SQL
+    + """SELECT event_type, outcome, count(*) AS requests FROM validated GROUP BY ALL
+UNION ALL
+SELECT 'default', 'ok', count(*) FROM routed WHERE event_type = 'default' HAVING count(*) > 0"""
+)
