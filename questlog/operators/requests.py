@@ -357,7 +357,7 @@ _VALIDATED_SQL = (
     + """,
 q AS (SELECT *, CASE WHEN strpos(url, '?') > 0 THEN substr(url, strpos(url, '?') + 1) END AS qs
       FROM routed WHERE event_type IN ('purchase_a_sword', 'purchase_health', 'join_guild')),
-p AS (SELECT *, list_filter(string_split(qs, '&'), x -> x = 'id' OR starts_with(x, 'id='))[1] AS id_pair FROM q),
+p AS (SELECT *, list_filter(string_split(qs, '&'), lambda x: x = 'id' OR starts_with(x, 'id='))[1] AS id_pair FROM q),
 v AS (SELECT *, url_decode(replace(substr(id_pair, 4), '+', ' ')) AS val FROM p),
 d AS (SELECT *, CASE WHEN starts_with(id_pair, 'id=') AND regexp_full_match(val, '[0-9]+') THEN val END AS digits FROM v),
 n AS (SELECT *, coalesce(nullif(ltrim(digits, '0'), ''), '0') AS stripped FROM d),
