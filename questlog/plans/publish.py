@@ -222,11 +222,12 @@ def create_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     if table_exists(spark, database, table):
         raise ValueError(f"table {database}.{table} exists already")
     view = f"questlog_publish_{uuid.uuid4().hex[:10]}"
+    session = df.sparkSession
     df.createOrReplaceTempView(view)
     try:
-        spark.sql(f"CREATE TABLE {qualified(database, table)} USING parquet LOCATION '{location}' AS SELECT * FROM {view}")
+        session.sql(f"CREATE TABLE {qualified(database, table)} USING parquet LOCATION '{location}' AS SELECT * FROM {view}")
     finally:
-        spark.catalog.dropTempView(view)
+        session.catalog.dropTempView(view)
 
 
 def _table_columns(spark: SparkSession, database: str, table: str) -> dict[str, str]:
@@ -250,11 +251,12 @@ def replace_by_name(spark: SparkSession, df: DataFrame, database: str, table: st
     if added:
         spark.sql(f"ALTER TABLE {qualified(database, table)} ADD COLUMNS ({', '.join(added)})")
     view = f"questlog_publish_{uuid.uuid4().hex[:10]}"
+    session = df.sparkSession
     df.createOrReplaceTempView(view)
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {qualified(database, table)} BY NAME SELECT * FROM {view}")
+        session.sql(f"INSERT OVERWRITE TABLE {qualified(database, table)} BY NAME SELECT * FROM {view}")
     finally:
-        spark.catalog.dropTempView(view)
+        session.catalog.dropTempView(view)
 
 
 def publish(

@@ -92,3 +92,36 @@ def test_published_columns_match_inference(spark, sf_small, scratch):
     assert listed == inferred
     for t in EVENT_TYPES:
         assert spark.table(P.qualified(db, t)).count() == landed[t].count()
+
+
+def test_stream_refresh_adds_columns_and_equals_publish(spark, scratch):
+    from questlog.streaming.landing import land_stream
+    from questlog.streaming.serving import start_serving_refresh
+    from questlog.streaming.landing import await_all
+
+    incoming = f"{scratch}/in"
+    _log(spark, EVENTS[:2]).coalesce(1).write.mode("append").parquet(incoming)
+    db = unique_name("questlog_test")
+
+    def run():
+        land_stream(spark, incoming, f"{scratch}/landed", f"{scratch}/ck")
+        await_all([
+            start_serving_refresh(spark, f"{scratch}/landed", t, db, f"{scratch}/serving", f"{scratch}/state")
+            for t in EVENT_TYPES
+        ])
+
+    run()
+    later = [v.replace(b'"id":3', b'"id":3,"X-Client-Version":"2.0"') for v in EVENTS[2:]]
+    rows = [Row(key=None, value=v, topic="events", partition=0, offset=10 + i, timestamp=TS, timestampType=0) for i, v in enumerate(later)]
+    spark.createDataFrame(rows, EVENT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(incoming)
+    run()
+    run()
+    streamed = spark.table(P.qualified(db, "join_guild"))
+    ref_db = unique_name("questlog_test")
+    L.backfill(_log(spark, EVENTS[:2] + later), f"{scratch}/batch")
+    P.publish(spark, {t: L.read_landed(spark, f"{scratch}/batch", t) for t in EVENT_TYPES}, ref_db, f"{scratch}/ref")
+    ref = spark.table(P.qualified(ref_db, "join_guild"))
+    assert {(f.name, f.dataType.simpleString()) for f in streamed.schema} == {(f.name, f.dataType.simpleString()) for f in ref.schema}
+    cols = sorted(ref.columns)
+    assert sorted(map(tuple, streamed.select(*cols).collect()), key=repr) == sorted(map(tuple, ref.select(*cols).collect()), key=repr)
+    assert "x-client-version" in streamed.columns
