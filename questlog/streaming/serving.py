@@ -12,9 +12,12 @@ landing sink committed).  Every micro-batch:
 
 A batch whose marker exists is skipped when the stream replays it after a
 restart.  A failure between the append and the marker can repeat that batch's
-rows; ``publish_serving_tables`` rebuilds a table exactly.  A key whose values
-change type mid-stream (say from integers to text) needs such a rebuild too:
-the refresh stops with an error naming the column.
+rows; ``publish_serving_tables`` rebuilds a table exactly.
+
+A key can change type mid-stream: a key seen only with ``'NULL'`` is a string
+until its first integer arrives.  Each batch records the names of the landed
+files it consumed (a short list), so such a batch rebuilds the table from
+exactly the files consumed so far, at a fresh location, instead of appending.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from questlog.plans.landing import landed_schema, target_path
 from questlog.streaming.landing import trigger_options
 
 PROFILE_SCHEMA = "json_key string, ints bigint, booleans bigint, others bigint"
+FILES_SCHEMA = "path string"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -61,6 +65,12 @@ def stored_profile(spark: SparkSession, profile_dir: str) -> dict[str, tuple[int
     return {r["json_key"]: (r["i"], r["b"], r["o"]) for r in rows}
 
 
+def _consumed_files(spark: SparkSession, files_dir: str) -> list[str]:
+    if not _exists(spark, files_dir):
+        return []
+    return [r[0] for r in spark.read.schema(FILES_SCHEMA).parquet(files_dir).select("path").collect()]
+
+
 def _add(a: dict, b: dict) -> dict:
     out = dict(a)
     for k, v in b.items():
@@ -76,7 +86,8 @@ def refresh_batch(
     marker = f"{state_dir}/done/{batch_id}"
     if _exists(spark, marker):
         return
-    profile_dir = f"{state_dir}/profile"
+    profile_dir, files_dir = f"{state_dir}/profile", f"{state_dir}/files"
+    files = [r[0] for r in batch.select(F.input_file_name()).distinct().collect()]
     batch_profile = P.key_profiles({event_type: batch})[event_type]
     plan = P.column_plan(event_type, _add(stored_profile(spark, profile_dir), batch_profile))
     serving = P.serving_frame(batch, plan)
@@ -85,22 +96,31 @@ def refresh_batch(
         P.create_table(spark, serving, database, event_type, location)
     else:
         existing = {f.name.lower(): f.dataType.simpleString() for f in spark.table(P.qualified(database, event_type)).schema}
-        added = []
+        added, changed = [], False
         for f in serving.schema.fields:
             have = existing.get(f.name.lower())
             if have is None:
                 added.append(f"`{f.name}` {f.dataType.simpleString()}")
             elif have != f.dataType.simpleString():
-                raise ValueError(f"column {f.name} changed type from {have} to {f.dataType.simpleString()}; republish the table")
-        if added:
-            spark.sql(f"ALTER TABLE {P.qualified(database, event_type)} ADD COLUMNS ({', '.join(added)})")
-        view = f"questlog_refresh_{uuid.uuid4().hex[:10]}"
-        session = serving.sparkSession
-        serving.createOrReplaceTempView(view)
-        try:
-            session.sql(f"INSERT INTO {P.qualified(database, event_type)} BY NAME SELECT * FROM {view}")
-        finally:
-            session.catalog.dropTempView(view)
+                changed = True
+        if changed:
+            consumed = _consumed_files(spark, files_dir) + files
+            everything = spark.read.schema(landed_schema(event_type)).parquet(*consumed)
+            spark.sql(f"DROP TABLE {P.qualified(database, event_type)}")
+            P.create_table(spark, P.serving_frame(everything, plan), database, event_type, f"{location}-r{batch_id}")
+        else:
+            if added:
+                spark.sql(f"ALTER TABLE {P.qualified(database, event_type)} ADD COLUMNS ({', '.join(added)})")
+            view = f"questlog_refresh_{uuid.uuid4().hex[:10]}"
+            session = serving.sparkSession
+            serving.createOrReplaceTempView(view)
+            try:
+                session.sql(f"INSERT INTO {P.qualified(database, event_type)} BY NAME SELECT * FROM {view}")
+            finally:
+                session.catalog.dropTempView(view)
+    spark.createDataFrame([(f,) for f in files], FILES_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        f"{files_dir}/batch={batch_id}"
+    )
     rows = [(k, *v) for k, v in batch_profile.items()]
     spark.createDataFrame(rows, PROFILE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{profile_dir}/batch={batch_id}")
     _touch(spark, marker)
