@@ -41,6 +41,18 @@ TYPED_FIELDS = {
 LABEL_FIELD = {"purchase_a_sword": "style", "purchase_health": "size", "join_guild": "guild_name"}
 
 
+def select_where(df: DataFrame, keep: Column, *cols: Column) -> DataFrame:
+    """Rows where ``keep`` holds, projected to ``cols``, in one generator.
+
+    A ``where`` over a parsed column is pushed below the projection by the
+    optimizer, so the record would be parsed once for the test and again for
+    the fields.  Testing and projecting inside one ``inline`` evaluates the
+    parse once per record.
+    """
+    packed = F.array(F.struct(keep.alias("_keep"), *cols))
+    return df.select(F.inline(F.filter(packed, lambda r: r["_keep"]))).drop("_keep")
+
+
 def classify_records(log: DataFrame) -> DataFrame:
     """Add ``raw_event``, ``payload``, ``reason``, ``event_type`` and ``target``.
 
@@ -93,13 +105,15 @@ def landed_rows(classified: DataFrame, event_type: str) -> DataFrame:
         F.col("event_type"),
     ]
     typed = [typed_column(name, t).alias(name) for name, t in TYPED_FIELDS[event_type]]
-    return classified.where(F.col("event_type") == event_type).select(*head, *typed)
+    return select_where(classified, F.coalesce(F.col("event_type") == event_type, F.lit(False)), *head, *typed)
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """Records that reach no typed table, with the reason and the record time."""
-    return classified.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "reason", "raw_event", "timestamp"
+    return select_where(
+        classified,
+        F.col("reason").isNotNull(),
+        *[F.col(c) for c in ("partition", "offset", "reason", "raw_event", "timestamp")],
     )
 
 
@@ -126,18 +140,20 @@ def typed_events(log: DataFrame) -> DataFrame:
     ``succeeded`` is true exactly when ``success`` is JSON true; ``label`` is
     the label field of the record's own type.
     """
-    c = classify_records(log).where(F.col("reason").isNull())
+    c = classify_records(log)
     label = (
         F.when(F.col("event_type") == "purchase_a_sword", R.json_string(payload_field("style")))
         .when(F.col("event_type") == "purchase_health", R.json_string(payload_field("size")))
         .when(F.col("event_type") == "join_guild", R.json_string(payload_field("guild_name")))
     )
-    return c.select(
-        "partition",
-        "offset",
-        "timestamp",
-        "event_type",
-        "raw_event",
+    return select_where(
+        c,
+        F.col("reason").isNull(),
+        F.col("partition"),
+        F.col("offset"),
+        F.col("timestamp"),
+        F.col("event_type"),
+        F.col("raw_event"),
         R.ascii_lower(R.json_string(payload_field("Host"))).alias("host"),
         R.json_bigint(payload_field("id")).alias("id"),
         label.alias("label"),

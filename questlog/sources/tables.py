@@ -82,12 +82,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan with fewer splits than task slots over all slots.
+
+    JSON parsing is CPU-bound; a log stored in a few large row groups would
+    otherwise parse on a few cores.  A scan with at least as many splits as
+    slots -- any large log -- is returned unchanged, so no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "request_log")
+    return spread(read_table(spark, data_dir, "request_log"))
 
 
 def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "event_log")
+    return spread(read_table(spark, data_dir, "event_log"))
 
 
 def catalogues(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
