@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from questlog.functions.records import PURCHASE_TYPES
 from questlog.functions.times import utc_date
+from questlog.sources.workspace import checkpoint_root
 
 # Idle time that ends a play session.
 SESSION_GAP_SECONDS = 30 * 60
@@ -25,6 +26,17 @@ SESSION_GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 3600
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    The ordered questions read their narrow per-record rows twice (per-record
+    windows and the per-bucket table); the checkpoint parses the event log
+    once, survives lost executors and cuts the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _bucket(seconds: int):
     return F.floor(F.unix_micros(F.col("timestamp")) / F.lit(seconds * 1_000_000)).cast("bigint")
 
@@ -188,6 +200,9 @@ def host_sessions(
 
     A session is a maximal run of a host's records, in record-time order, where
     each follows the previous one by at most ``gap_seconds``.
+
+    Per-bucket facts are window aggregates over the ``(host, bucket)``
+    partitions, and only the small per-bucket table is ordered per host.
     """
     gap = gap_seconds * 1_000_000
     rec = typed.where(F.col("host").isNotNull()).select(
@@ -196,14 +211,20 @@ def host_sessions(
         (F.col("event_type").isin(*PURCHASE_TYPES) & F.col("succeeded")).cast("int").alias("bought"),
         _bucket(bucket_seconds).alias("bucket"),
     )
-    in_bucket = Window.partitionBy("host", "bucket").orderBy("t")
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("t").over(in_bucket)
-    rec = rec.withColumn("brk", F.coalesce(((F.col("t") - prev) > gap).cast("int"), F.lit(0)))
-    rec = rec.withColumn("brk_run", F.sum("brk").over(running))
-    buckets = rec.groupBy("host", "bucket").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.sum("brk").alias("brks")
+    rec = _materialized(rec)
+    ordered = Window.partitionBy("host", "bucket").orderBy("t")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("host", "bucket")
+    rec = rec.withColumn("brk", F.coalesce(((F.col("t") - F.lag("t").over(ordered)) > gap).cast("int"), F.lit(0)))
+    rec = (
+        rec.withColumn("brk_run", F.sum("brk").over(running))
+        .withColumn("pos", F.row_number().over(ordered))
+        .withColumn("first_t", F.min("t").over(whole))
+        .withColumn("last_t", F.max("t").over(whole))
+        .withColumn("brks", F.sum("brk").over(whole))
+        .withColumn("bought_in_bucket", F.sum("bought").over(whole))
     )
+    buckets = rec.where(F.col("pos") == 1).select("host", "bucket", "first_t", "last_t", "brks", "bought_in_bucket")
     by_bucket = Window.partitionBy("host").orderBy("bucket")
     before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     prev_last = F.lag("last_t").over(by_bucket)
@@ -245,22 +266,24 @@ def guild_switches_per_host(typed: DataFrame, bucket_seconds: int = BUCKET_SECON
         "id",
         _bucket(bucket_seconds).alias("bucket"),
     )
-    in_bucket = Window.partitionBy("host", "bucket").orderBy("pos")
-    prev = F.lag("id").over(in_bucket)
-    rec = rec.withColumn("sw", F.coalesce((F.col("id") != prev).cast("int"), F.lit(0)))
-    buckets = rec.groupBy("host", "bucket").agg(
-        F.min(F.struct("pos", "id")).alias("first"),
-        F.max(F.struct("pos", "id")).alias("last"),
-        F.sum("sw").alias("sw"),
-        F.count(F.lit(1)).alias("joins"),
+    rec = _materialized(rec)
+    ordered = Window.partitionBy("host", "bucket").orderBy("pos")
+    whole = Window.partitionBy("host", "bucket")
+    rec = (
+        rec.withColumn("sw", F.coalesce((F.col("id") != F.lag("id").over(ordered)).cast("int"), F.lit(0)))
+        .withColumn("first_id", F.first("id").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .withColumn("last_id", F.last("id").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .withColumn("n", F.row_number().over(ordered))
+        .withColumn("sw_total", F.sum("sw").over(whole))
+        .withColumn("joins", F.count(F.lit(1)).over(whole))
     )
+    buckets = rec.where(F.col("n") == 1).select("host", "bucket", "first_id", "last_id", "sw_total", "joins")
     by_bucket = Window.partitionBy("host").orderBy("bucket")
-    prev_last = F.lag(F.col("last.id")).over(by_bucket)
-    buckets = buckets.withColumn(
-        "cross", F.coalesce((F.col("first.id") != prev_last).cast("int"), F.lit(0))
-    )
+    prev_last = F.lag("last_id").over(by_bucket)
+    buckets = buckets.withColumn("cross", F.coalesce((F.col("first_id") != prev_last).cast("int"), F.lit(0)))
     totals = buckets.groupBy("host").agg(
-        F.sum("joins").cast("bigint").alias("joins"), F.sum(F.col("sw") + F.col("cross")).cast("bigint").alias("switches")
+        F.sum("joins").cast("bigint").alias("joins"),
+        F.sum(F.col("sw_total") + F.col("cross")).cast("bigint").alias("switches"),
     )
-    guilds = joins.groupBy("host").agg(F.countDistinct("id").alias("guilds"))
+    guilds = rec.select("host", "id").groupBy("host").agg(F.countDistinct("id").alias("guilds"))
     return totals.join(guilds, "host").select("host", "joins", "guilds", "switches")
