@@ -27,18 +27,18 @@ ANALYST_SQL = {
 }
 
 
-def landed_tables(spark: SparkSession, data_dir: str, run: str) -> dict[str, DataFrame]:
-    """Land the whole event log under ``run`` and return the four typed tables."""
+def landed_tables(spark: SparkSession, data_dir: str, run: str, types=EVENT_TYPES) -> dict[str, DataFrame]:
+    """Land the whole event log under ``run`` and return the typed tables of ``types``."""
     root = f"{run}/landed"
-    L.backfill(event_log(spark, data_dir), root)
-    return {t: L.read_landed(spark, root, t) for t in EVENT_TYPES}
+    L.backfill(event_log(spark, data_dir), root, targets=types)
+    return {t: L.read_landed(spark, root, t) for t in types}
 
 
-def published(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    """Land and publish; returns ``(database, run folder)``."""
+def published(spark: SparkSession, data_dir: str, job: str, types=EVENT_TYPES) -> tuple[str, str]:
+    """Land and publish the serving tables of ``types``; returns ``(database, run folder)``."""
     run = run_folder(spark, job)
     database = unique_name("questlog")
-    P.publish(spark, landed_tables(spark, data_dir, run), database, f"{run}/serving")
+    P.publish(spark, landed_tables(spark, data_dir, run, types), database, f"{run}/serving")
     return database, run
 
 
@@ -112,7 +112,7 @@ def list_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_guild_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole published guild table, declared columns only."""
-    database, _ = published(spark, data_dir, "scan-guild")
+    database, _ = published(spark, data_dir, "scan-guild", types=("join_guild",))
     t = spark.table(P.qualified(database, "join_guild"))
     return t.select(
         "accept",

@@ -8,8 +8,9 @@ Layout under a landing root::
     <root>/join_guild/
     <root>/rejected/           records that reach no typed table, with a reason
 
-The batch backfill classifies the log once, keeps the classified rows on local
-disk while the five outputs are written from them, and replaces each output.
+The batch backfill parses the log once into a flat projection, keeps it on
+the executors while the five outputs are written from it, and replaces each
+output.
 The streaming form lives in ``questlog.streaming.landing`` and writes the same
 layout append-only.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType, TimestampType, LongType
 
 from questlog.functions.records import EVENT_TYPES, REJECTED, TARGETS
+from questlog.functions.times import utc_text
 from questlog.operators import records as R
 
 _SQL_TYPES = {"int": IntegerType(), "string": StringType(), "boolean": BooleanType()}
@@ -68,14 +70,50 @@ def read_landed(spark: SparkSession, root: str, target: str) -> DataFrame:
     return spark.read.schema(target_schema(target)).parquet(target_path(root, target))
 
 
-def backfill(log: DataFrame, root: str) -> None:
-    """Rebuild all five outputs from the whole log, replacing what they held."""
-    classified = R.classify_records(log).persist(StorageLevel.DISK_ONLY)
+def landing_rows(log: DataFrame) -> DataFrame:
+    """Every record with its target and the columns of every output, parsed once.
+
+    One flat projection (no variants) that the five outputs select from.
+    """
+    classified = R.classify_records(log)
+    typed_names = sorted({name for fields in R.TYPED_FIELDS.values() for name, _ in fields})
+    sql_type = {name: t for fields in R.TYPED_FIELDS.values() for name, t in fields}
+    return classified.select(
+        "target",
+        "partition",
+        "offset",
+        "reason",
+        "raw_event",
+        F.col("timestamp").alias("record_time"),
+        utc_text(F.col("timestamp")).alias("timestamp"),
+        R.typed_column("Accept", "string").alias("Accept"),
+        R.typed_column("Host", "string").alias("Host"),
+        R.typed_column("User-Agent", "string").alias("User-Agent"),
+        "event_type",
+        *[R.typed_column(name, sql_type[name]).alias(name) for name in typed_names],
+    )
+
+
+def output_rows(rows: DataFrame, target: str) -> DataFrame:
+    """One output's rows from ``landing_rows``."""
+    mine = rows.where(F.col("target") == target)
+    if target == REJECTED:
+        return mine.select("partition", "offset", "reason", "raw_event", F.col("record_time").alias("timestamp"))
+    return mine.select(*landed_schema(target).fieldNames())
+
+
+def backfill(log: DataFrame, root: str, targets=TARGETS) -> None:
+    """Rebuild outputs from the whole log, replacing what they held.
+
+    The log is parsed once into a flat projection kept on the executors
+    (memory, spilling to disk) while the outputs are written from it.
+    """
+    rows = landing_rows(log).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for target in TARGETS:
-            target_rows(classified, target).write.mode("overwrite").parquet(target_path(root, target))
+        for target in targets:
+            output_rows(rows, target).write.mode("overwrite").parquet(target_path(root, target))
     finally:
-        classified.unpersist()
+        rows.unpersist()
 
 
 def landed_counts(spark: SparkSession, root: str) -> DataFrame:
