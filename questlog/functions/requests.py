@@ -89,14 +89,19 @@ def canonical_header_name(name: Column) -> Column:
     return F.array_join(capped, "")
 
 
-def canonical_headers(headers: Column) -> Column:
-    """Headers under canonical names, one entry per name, the last one in array order winning.
-
-    Returns ``array<struct<name, value>>`` in order of each name's last occurrence.
-    """
-    renamed = F.transform(
+def renamed_headers(headers: Column) -> Column:
+    """``array<struct<name, value>>`` with every name in canonical spelling, order kept."""
+    return F.transform(
         headers, lambda h: F.struct(canonical_header_name(h["name"]).alias("name"), h["value"].alias("value"))
     )
+
+
+def last_per_name(renamed: Column) -> Column:
+    """Keep each name's last entry, in order of those last occurrences.
+
+    Pass a column reference (see ``with_merged_headers``) so the renaming is
+    not recomputed for every element.
+    """
     return F.filter(
         renamed,
         lambda h, i: ~F.exists(
@@ -106,7 +111,14 @@ def canonical_headers(headers: Column) -> Column:
     )
 
 
+def with_merged_headers(df, headers: str = "headers", out: str = "merged_headers"):
+    """Add ``out``: the headers under canonical names, the last value of a repeated name winning."""
+    return df.withColumn("_renamed", renamed_headers(F.col(headers))).withColumn(
+        out, last_per_name(F.col("_renamed"))
+    ).drop("_renamed")
+
+
 def header_value(headers: Column, canonical: str) -> Column:
-    """The value of one canonical header from a ``canonical_headers`` array, or null."""
+    """The value of one canonical header from a merged-headers array, or null."""
     found = F.filter(headers, lambda h: h["name"] == canonical)
     return F.get(found, 0)["value"]

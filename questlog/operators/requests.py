@@ -19,6 +19,8 @@ Numbers above 2147483647 are not_found with a null ``id``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -207,18 +209,13 @@ def build_item_events(served: DataFrame, event_type: str) -> DataFrame:
     )
 
 
-def merged_headers(headers: Column) -> Column:
-    """Headers as merged into events: canonical names, the last value of a repeated name."""
-    return Q.canonical_headers(headers)
-
-
 def merge_headers(requests: DataFrame) -> DataFrame:
     """``(request_id, name, value, clashes)`` for each header a served request merges into its event."""
     routed = distinct_requests(requests, "method", "url", "headers").where(
         Q.route_of(F.col("method"), F.col("url")).isNotNull()
     )
-    routed = routed.withColumn("event_type", Q.route_of(F.col("method"), F.col("url")))
-    h = routed.select("request_id", "event_type", F.explode(merged_headers(F.col("headers"))).alias("h"))
+    routed = Q.with_merged_headers(routed.withColumn("event_type", Q.route_of(F.col("method"), F.col("url"))))
+    h = routed.select("request_id", "event_type", F.explode(F.col("merged_headers")).alias("h"))
     clashes = (
         F.when(F.col("event_type") == "purchase_a_sword", F.col("h.name").isin("Damage", "Speed", "Price"))
         .when(F.col("event_type") == "purchase_health", F.col("h.name") == "Price")
@@ -227,27 +224,36 @@ def merge_headers(requests: DataFrame) -> DataFrame:
     return h.select("request_id", F.col("h.name").alias("name"), F.col("h.value").alias("value"), clashes.alias("clashes"))
 
 
-def _variant(c: Column) -> Column:
-    return c.cast("variant")
+def json_quoted(c: Column) -> Column:
+    """A string as a JSON string literal (quoted and escaped), or null."""
+    text = F.to_json(F.array(c))
+    return F.substring(text, F.lit(2), F.length(text) - 2)
+
 
+def _entry(key: str, value_json: Column) -> Column:
+    """One ``"key":value`` fragment of an event, keyed for header precedence."""
+    return F.struct(F.lit(key).alias("k"), F.concat(F.lit(json.dumps(key) + ":"), value_json).alias("j"))
 
-def _or_null_text(c: Column) -> Column:
-    """A value for the event, or the string ``'NULL'`` the service writes in its place."""
-    return F.coalesce(_variant(c), _variant(F.lit(LABEL_MISSING)))
+
+def _number_or_null_text(c: Column) -> Column:
+    """A number as JSON, or the string ``"NULL"`` the service writes in its place."""
+    return F.coalesce(c.cast("string"), F.lit(json.dumps(LABEL_MISSING)))
 
 
 def event_fields(served: DataFrame) -> Column:
-    """The event of a served request as ``map<string, variant>``, before headers are merged."""
+    """The event of a served request as ``"key":value`` fragments, before headers are merged."""
     et = F.col("event_type")
-    default = F.create_map(F.lit("event_type"), _variant(et))
+    default = F.array(_entry("event_type", json_quoted(et)))
 
     def item(event_type: str) -> Column:
-        entries = [F.lit("event_type"), _variant(et), F.lit(ITEM_LABEL[event_type]), _or_null_text(F.col("label"))]
-        entries += [F.lit("id"), _or_null_text(F.col("id"))]
-        for a in ITEM_ATTRIBUTES[event_type]:
-            entries += [F.lit(a), _or_null_text(F.col(a))]
-        entries += [F.lit("success"), _variant(F.col("success"))]
-        return F.create_map(*entries)
+        entries = [
+            _entry("event_type", json_quoted(et)),
+            _entry(ITEM_LABEL[event_type], F.coalesce(json_quoted(F.col("label")), F.lit(json.dumps(LABEL_MISSING)))),
+            _entry("id", _number_or_null_text(F.col("id"))),
+        ]
+        entries += [_entry(a, _number_or_null_text(F.col(a))) for a in ITEM_ATTRIBUTES[event_type]]
+        entries.append(_entry("success", F.when(F.col("success"), F.lit("true")).otherwise(F.lit("false"))))
+        return F.array(*entries)
 
     return (
         F.when(et == "purchase_a_sword", item("purchase_a_sword"))
@@ -257,38 +263,38 @@ def event_fields(served: DataFrame) -> Column:
     )
 
 
-def event_json(fields: Column, headers: Column) -> Column:
+def event_json(fields: Column, merged: Column) -> Column:
     """The event's JSON text: the fields, then every merged header as a string.
 
-    A header whose canonical name equals an event key replaces that key's value,
-    as the service does.
+    ``merged`` is the column ``with_merged_headers`` adds.  A header whose
+    canonical name equals an event key replaces that key's value, as the
+    service does.
     """
-    merged = merged_headers(headers)
-    header_map = F.map_from_entries(
-        F.transform(merged, lambda h: F.struct(h["name"].alias("key"), _variant(h["value"]).alias("value")))
-    )
     names = F.transform(merged, lambda h: h["name"])
-    kept = F.map_filter(fields, lambda k, v: ~F.array_contains(names, k))
-    return F.to_json(F.map_concat(kept, header_map))
+    kept = F.transform(F.filter(fields, lambda e: ~F.array_contains(names, e["k"])), lambda e: e["j"])
+    from_headers = F.transform(
+        merged, lambda h: F.concat(json_quoted(h["name"]), F.lit(":"), json_quoted(h["value"]))
+    )
+    return F.concat(F.lit("{"), F.array_join(F.concat(kept, from_headers), ","), F.lit("}"))
 
 
 def enrich(requests: DataFrame, items: DataFrame) -> DataFrame:
     """``(request_id, ts, event_type, event)``: one JSON event per served request."""
-    served = served_requests(requests, items, "ts", "headers")
+    served = Q.with_merged_headers(served_requests(requests, items, "ts", "headers"))
     return served.select(
         "request_id",
         "ts",
         "event_type",
-        event_json(event_fields(served), F.col("headers")).alias("event"),
+        event_json(event_fields(served), F.col("merged_headers")).alias("event"),
     )
 
 
 def build_default_events(requests: DataFrame) -> DataFrame:
     """``(request_id, event)`` for served requests to ``/``, headers merged in."""
     base = distinct_requests(requests, "method", "url", "headers")
-    routed = base.where(Q.route_of(F.col("method"), F.col("url")) == "default")
-    fields = F.create_map(F.lit("event_type"), _variant(F.lit("default")))
-    return routed.select("request_id", event_json(fields, F.col("headers")).alias("event"))
+    routed = Q.with_merged_headers(base.where(Q.route_of(F.col("method"), F.col("url")) == "default"))
+    fields = F.array(_entry("event_type", F.lit(json.dumps("default"))))
+    return routed.select("request_id", event_json(fields, F.col("merged_headers")).alias("event"))
 
 
 def reply_text(served: DataFrame) -> DataFrame:
@@ -316,8 +322,8 @@ def unknown_item_requests(requests: DataFrame, items: DataFrame) -> DataFrame:
     ``hosts`` counts distinct ``Host`` values (last Host header, ASCII letters
     lower-cased); requests without one add no host.
     """
-    served = served_requests(requests, items, "headers").where(F.col("outcome") == "not_found")
-    host = ascii_lower(Q.header_value(Q.canonical_headers(F.col("headers")), "Host"))
+    served = Q.with_merged_headers(served_requests(requests, items, "headers").where(F.col("outcome") == "not_found"))
+    host = ascii_lower(Q.header_value(F.col("merged_headers"), "Host"))
     return (
         served.select("event_type", "id", host.alias("host"))
         .groupBy("event_type", "id")
