@@ -41,16 +41,17 @@ TYPED_FIELDS = {
 LABEL_FIELD = {"purchase_a_sword": "style", "purchase_health": "size", "join_guild": "guild_name"}
 
 
-def select_where(df: DataFrame, keep: Column, *cols: Column) -> DataFrame:
-    """Rows where ``keep`` holds, projected to ``cols``, in one generator.
+def select_where(df: DataFrame, keep: Column, *cols: Column, carry: tuple = ()) -> DataFrame:
+    """Rows where ``keep`` holds, projected to ``carry`` and ``cols``, in one generator.
 
     A ``where`` over a parsed column is pushed below the projection by the
     optimizer, so the record would be parsed once for the test and again for
     the fields.  Testing and projecting inside one ``inline`` evaluates the
-    parse once per record.
+    parse once per record.  ``carry`` columns travel beside the generator,
+    where unused ones are pruned down to the scan.
     """
     packed = F.array(F.struct(keep.alias("_keep"), *cols))
-    return df.select(F.inline(F.filter(packed, lambda r: r["_keep"]))).drop("_keep")
+    return df.select(*carry, F.inline(F.filter(packed, lambda r: r["_keep"]))).drop("_keep")
 
 
 def classify_records(log: DataFrame) -> DataFrame:
@@ -149,11 +150,7 @@ def typed_events(log: DataFrame) -> DataFrame:
     return select_where(
         c,
         F.col("reason").isNull(),
-        F.col("partition"),
-        F.col("offset"),
-        F.col("timestamp"),
         F.col("event_type"),
-        F.col("raw_event"),
         R.ascii_lower(R.json_string(payload_field("Host"))).alias("host"),
         R.json_bigint(payload_field("id")).alias("id"),
         label.alias("label"),
@@ -162,4 +159,5 @@ def typed_events(log: DataFrame) -> DataFrame:
         R.json_bigint(payload_field("Speed")).alias("speed"),
         R.json_bigint(payload_field("health")).alias("health"),
         R.json_true(payload_field("success")).alias("succeeded"),
+        carry=(F.col("partition"), F.col("offset"), F.col("timestamp"), R.value_text(F.col("value")).alias("raw_event")),
     )
