@@ -111,11 +111,13 @@ def landed_rows(classified: DataFrame, event_type: str) -> DataFrame:
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """Records that reach no typed table, with the reason and the record time."""
-    return select_where(
+    rows = select_where(
         classified,
         F.col("reason").isNotNull(),
-        *[F.col(c) for c in ("partition", "offset", "reason", "raw_event", "timestamp")],
+        F.col("reason"),
+        carry=(F.col("partition"), F.col("offset"), F.col("timestamp"), R.value_text(F.col("value")).alias("raw_event")),
     )
+    return rows.select("partition", "offset", "reason", "raw_event", "timestamp")
 
 
 def route_log_records(log: DataFrame) -> DataFrame:
