@@ -16,7 +16,7 @@ the type, not from the first rows:
   ``boolean`` likewise, else ``string``.
 
 Inference runs in two passes: the distinct keys per type (a small result), then
-one aggregate that profiles every key's values.  Only that profile -- one row
+one grouped aggregate that profiles every key's values for all types at once.  Only that profile -- one row
 per key -- reaches the driver, where the column list is built.
 
 Publishing creates a missing table from a query at its own location, or
@@ -147,23 +147,24 @@ def key_profiles(landed: dict[str, DataFrame]) -> dict[str, dict[str, tuple[int,
     keys: dict[str, list[str]] = {t: [] for t in landed}
     for r in keys_rows:
         keys[r["event_type"]].append(r["k"])
-    profiles: dict[str, dict[str, tuple[int, int, int]]] = {}
-    for t, df in landed.items():
-        ks = sorted(keys[t], key=_utf8_order)
-        if not ks:
-            profiles[t] = {}
-            continue
-        parsed = df.select(_keyed_struct(F.col("raw_event"), ks).alias("p"))
-        aggs = []
-        for i in range(len(ks)):
-            kind = _value_kind(F.col(f"p.k{i}"))
-            aggs += [
-                F.count(F.when(kind == 1, 1)).alias(f"i{i}"),
-                F.count(F.when(kind == 2, 1)).alias(f"b{i}"),
-                F.count(F.when(kind == 3, 1)).alias(f"o{i}"),
-            ]
-        row = parsed.agg(*aggs).collect()[0]
-        profiles[t] = {k: (row[f"i{i}"], row[f"b{i}"], row[f"o{i}"]) for i, k in enumerate(ks)}
+    all_keys = sorted({k for ks in keys.values() for k in ks}, key=_utf8_order)
+    profiles: dict[str, dict[str, tuple[int, int, int]]] = {t: {} for t in landed}
+    if not all_keys:
+        return profiles
+    parsed = union.select("event_type", _keyed_struct(F.col("raw_event"), all_keys).alias("p"))
+    aggs = []
+    for i in range(len(all_keys)):
+        kind = _value_kind(F.col(f"p.k{i}"))
+        aggs += [
+            F.count(F.when(kind == 1, 1)).alias(f"i{i}"),
+            F.count(F.when(kind == 2, 1)).alias(f"b{i}"),
+            F.count(F.when(kind == 3, 1)).alias(f"o{i}"),
+        ]
+    for row in parsed.groupBy("event_type").agg(*aggs).collect():
+        present = set(keys[row["event_type"]])
+        profiles[row["event_type"]] = {
+            k: (row[f"i{i}"], row[f"b{i}"], row[f"o{i}"]) for i, k in enumerate(all_keys) if k in present
+        }
     return profiles
 
 
