@@ -156,7 +156,7 @@ def late_record_report(log: DataFrame, late_after: float = LATE_AFTER_SECONDS, c
     )
 
 
-# Reference SQL (DuckDB dialect) for ``late_record_report``, one ordered pass
+# ``late_record_report`` stated in plain SQL (DuckDB dialect), one ordered pass
 # per partition; the tests compare the chunked Spark job with it.
 LATE_RECORD_REPORT_SQL = """
 WITH w AS (

@@ -331,7 +331,7 @@ def unknown_item_requests(requests: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# The same results stated in plain SQL (DuckDB dialect, tables as views under their names) for the
 # request jobs above; the tests compare the Spark jobs with them.
 _ROUTED_SQL = """
 WITH r AS (SELECT DISTINCT ON (request_id) request_id, method, url FROM request_log),
