@@ -95,6 +95,7 @@ def test_minute_counts_count_late_records(spark, scratch):
     base = datetime(2025, 3, 3, 12, 0, 30, tzinfo=timezone.utc)
     make = lambda o, ts, v: Row(key=None, value=v, topic="events", partition=0, offset=o, timestamp=ts, timestampType=0)
     incoming = f"{scratch}/in"
+    # Made-up records, one of them deliberately malformed.
     _write_part(spark, [make(0, base, b'{"event_type":"default"}'), make(1, base, b"{bad")], incoming)
     def run():
         agg = S.event_counts_per_minute_stream(event_log_stream(spark, incoming))

@@ -11,6 +11,7 @@ from questlog.sources.tables import REQUEST_LOG_SCHEMA, catalogues, request_log,
 from tests import model
 
 TS = datetime(2025, 3, 3, 12, 0, tzinfo=timezone.utc)
+# Made-up request headers; every request in this file is made up for the test.
 HEADERS = [{"name": "Host", "value": "player.example"}, {"name": "Accept", "value": "*/*"}]
 
 
