@@ -20,6 +20,8 @@ All checks run as built-in expressions:
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
@@ -133,6 +135,20 @@ def json_true(v: Column) -> Column:
     return F.coalesce(json_boolean(v), F.lit(False))
 
 
+def may_be_typed_as(value: Column, types) -> Column:
+    """A cheap test that keeps every record that can be typed as one of ``types``.
+
+    A JSON string without escapes appears verbatim in the text, so a record
+    whose ``event_type`` is ``"join_guild"`` either contains that literal or
+    contains a backslash.  Records failing the test skip the JSON parse.
+    """
+    text = value.cast("string")
+    keep = F.instr(text, "\\") > 0
+    for t in types:
+        keep = keep | (F.instr(text, json.dumps(t)) > 0)
+    return F.coalesce(keep, F.lit(False))
+
+
 def rejection_reason(value: Column, text: Column, payload: Column) -> Column:
     """Why a record reaches no typed table, or null when it is typed.
 

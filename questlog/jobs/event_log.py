@@ -14,38 +14,51 @@ from questlog.sources.tables import catalogues, event_log
 from questlog.sources.workspace import run_folder
 
 
-def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.typed_events(event_log(spark, data_dir))
+def _typed(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:
+    """Typed events, of ``types`` only when given (the others skip the JSON parse)."""
+    return R.typed_events(event_log(spark, data_dir), types or None)
+
+
+GUILD = ("join_guild",)
+SWORD = ("purchase_a_sword",)
+HEALTH = ("purchase_health",)
+PURCHASES = ("purchase_a_sword", "purchase_health")
+ITEMS = ("purchase_a_sword", "purchase_health", "join_guild")
+
+
+def _landed(spark: SparkSession, data_dir: str, event_type: str) -> DataFrame:
+    log = R.candidates(event_log(spark, data_dir), [event_type])
+    return R.as_output(R.landed_rows(R.classify_records(log), event_type))
 
 
 def count_guild_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guild join events that carry an integer id."""
-    return A.count_ids(_typed(spark, data_dir), "join_guild")
+    return A.count_ids(_typed(spark, data_dir, *GUILD), "join_guild")
 
 
 def count_sword_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sword purchase events that carry an integer id."""
-    return A.count_ids(_typed(spark, data_dir), "purchase_a_sword")
+    return A.count_ids(_typed(spark, data_dir, *SWORD), "purchase_a_sword")
 
 
 def count_health_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health purchase events that carry an integer id."""
-    return A.count_ids(_typed(spark, data_dir), "purchase_health")
+    return A.count_ids(_typed(spark, data_dir, *HEALTH), "purchase_health")
 
 
 def ids_per_guild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guild join events carrying an id, per guild name."""
-    return A.ids_per_guild(_typed(spark, data_dir))
+    return A.ids_per_guild(_typed(spark, data_dir, *GUILD))
 
 
 def avg_speed_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sword speed per recorded purchase price."""
-    return A.avg_speed_by_price(_typed(spark, data_dir))
+    return A.avg_speed_by_price(_typed(spark, data_dir, *SWORD))
 
 
 def avg_health_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean health restored per health item id."""
-    return A.avg_health_by_id(_typed(spark, data_dir))
+    return A.avg_health_by_id(_typed(spark, data_dir, *HEALTH))
 
 
 def route_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,22 +78,22 @@ def quarantine_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows of default events."""
-    return R.as_output(R.landed_rows(R.classify_records(event_log(spark, data_dir)), "default"))
+    return _landed(spark, data_dir, "default")
 
 
 def extract_sword(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows of sword purchase events."""
-    return R.as_output(R.landed_rows(R.classify_records(event_log(spark, data_dir)), "purchase_a_sword"))
+    return _landed(spark, data_dir, "purchase_a_sword")
 
 
 def extract_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows of health purchase events."""
-    return R.as_output(R.landed_rows(R.classify_records(event_log(spark, data_dir)), "purchase_health"))
+    return _landed(spark, data_dir, "purchase_health")
 
 
 def extract_guild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows of guild join events."""
-    return R.as_output(R.landed_rows(R.classify_records(event_log(spark, data_dir)), "join_guild"))
+    return _landed(spark, data_dir, "join_guild")
 
 
 def hourly_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +103,12 @@ def hourly_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful purchases and coins spent per UTC day and purchase type."""
-    return A.daily_revenue(_typed(spark, data_dir))
+    return A.daily_revenue(_typed(spark, data_dir, *PURCHASES))
 
 
 def price_mismatch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful purchases whose recorded price differs from the catalogue."""
-    return A.price_mismatch_events(_typed(spark, data_dir), catalogue_items(*catalogues(spark, data_dir)))
+    return A.price_mismatch_events(_typed(spark, data_dir, *PURCHASES), catalogue_items(*catalogues(spark, data_dir)))
 
 
 def header_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +123,12 @@ def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and coins spent per item."""
-    return A.spend_by_item(_typed(spark, data_dir))
+    return A.spend_by_item(_typed(spark, data_dir, *PURCHASES))
 
 
 def outcome_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item events per type and recorded outcome."""
-    return A.outcome_counts_by_type(_typed(spark, data_dir))
+    return A.outcome_counts_by_type(_typed(spark, data_dir, *ITEMS))
 
 
 def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,17 +138,17 @@ def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_host_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of spend per paying player."""
-    return P.approx_host_spend_quantiles(_typed(spark, data_dir))
+    return P.approx_host_spend_quantiles(_typed(spark, data_dir, *PURCHASES))
 
 
 def guild_switches_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each player moves to a different guild."""
-    return P.guild_switches_per_host(_typed(spark, data_dir))
+    return P.guild_switches_per_host(_typed(spark, data_dir, *GUILD))
 
 
 def first_purchase_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's first successful purchase."""
-    return P.first_purchase_per_host(_typed(spark, data_dir))
+    return P.first_purchase_per_host(_typed(spark, data_dir, *PURCHASES))
 
 
 def purchases_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,27 +158,27 @@ def purchases_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_rate_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of failed purchase and join attempts per player."""
-    return P.failure_rate_by_host(_typed(spark, data_dir))
+    return P.failure_rate_by_host(_typed(spark, data_dir, *ITEMS))
 
 
 def distinct_hosts_per_guild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct players and joins per guild."""
-    return P.distinct_hosts_per_guild(_typed(spark, data_dir))
+    return P.distinct_hosts_per_guild(_typed(spark, data_dir, *GUILD))
 
 
 def approx_distinct_hosts_per_guild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct players per guild."""
-    return P.approx_distinct_hosts_per_guild(_typed(spark, data_dir))
+    return P.approx_distinct_hosts_per_guild(_typed(spark, data_dir, *GUILD))
 
 
 def current_guild_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's current guild."""
-    return P.current_guild_per_host(_typed(spark, data_dir))
+    return P.current_guild_per_host(_typed(spark, data_dir, *GUILD))
 
 
 def current_members_per_guild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current members per guild."""
-    return P.current_members_per_guild(P.current_guild_per_host(_typed(spark, data_dir)))
+    return P.current_members_per_guild(P.current_guild_per_host(_typed(spark, data_dir, *GUILD)))
 
 
 def daily_active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +193,7 @@ def approx_daily_active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_spending_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest spenders."""
-    return P.top_spending_hosts(_typed(spark, data_dir))
+    return P.top_spending_hosts(_typed(spark, data_dir, *PURCHASES))
 
 
 # Increments the event log is merged in, by offset range in arrival order.
@@ -196,5 +209,5 @@ def upsert_guild_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     version = 0
     for k in range(MEMBERSHIP_INCREMENTS):
         increment = log.where((F.col("offset") >= k * step) & (F.col("offset") < (k + 1) * step))
-        version = merge_increment(spark, root, version, R.typed_events(increment))
+        version = merge_increment(spark, root, version, R.typed_events(increment, GUILD))
     return membership(spark, root, version)

@@ -54,6 +54,15 @@ def select_where(df: DataFrame, keep: Column, *cols: Column, carry: tuple = ())
     return df.select(*carry, F.inline(F.filter(packed, lambda r: r["_keep"]))).drop("_keep")
 
 
+def candidates(log: DataFrame, types) -> DataFrame:
+    """Records that may be typed as one of ``types``; the others skip the parse.
+
+    Exact: every record typed as one of ``types`` is kept (see
+    ``may_be_typed_as``); callers still classify what is kept.
+    """
+    return log.where(R.may_be_typed_as(F.col("value"), types))
+
+
 def classify_records(log: DataFrame) -> DataFrame:
     """Add ``raw_event``, ``payload``, ``reason``, ``event_type`` and ``target``.
 
@@ -135,14 +144,21 @@ def as_output(landed: DataFrame) -> DataFrame:
     return landed.withColumnRenamed("User-Agent", "User_Agent")
 
 
-def typed_events(log: DataFrame) -> DataFrame:
+def typed_events(log: DataFrame, types=None) -> DataFrame:
     """Typed records with the fields analytics use, one row per record.
 
+    With ``types``, only records of those event types are returned, and
+    records that cannot be of those types are dropped before the JSON parse.
+
     ``host`` is the ``Host`` string with ASCII letters lower-cased (null when the
     key is absent or not a string); numbers are JSON integers up to 64 bits;
     ``succeeded`` is true exactly when ``success`` is JSON true; ``label`` is
     the label field of the record's own type.
     """
+    keep = F.col("reason").isNull()
+    if types:
+        log = candidates(log, types)
+        keep = keep & F.col("event_type").isin(*types)
     c = classify_records(log)
     label = (
         F.when(F.col("event_type") == "purchase_a_sword", R.json_string(payload_field("style")))
@@ -151,7 +167,7 @@ def typed_events(log: DataFrame) -> DataFrame:
     )
     return select_where(
         c,
-        F.col("reason").isNull(),
+        keep,
         F.col("event_type"),
         R.ascii_lower(R.json_string(payload_field("Host"))).alias("host"),
         R.json_bigint(payload_field("id")).alias("id"),

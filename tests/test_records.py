@@ -127,3 +127,21 @@ def test_replay_keeps_every_record(spark, odd):
 def test_no_python_evaluation_in_plans(spark, sf_small):
     plan = R.typed_events(event_log(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_type_prefilter_keeps_every_record_of_the_type(spark, odd):
+    # Made-up records: escaped type names, and a type name appearing only as a value.
+    extra = [
+        b'{"event_type":"join\\u005fguild","id":1,"success":true,"Host":"h"}',
+        b'{"event_type":"default","Referer":"join_guild"}',
+        b'{"event_typ\\u0065":"purchase_health","success":true}',
+        b'{"event_type":"purchase_a_sword","success":true}',
+    ]
+    for log in (event_log(spark, odd), _log(spark, ODD_VALUES + extra)):
+        full = R.typed_events(log)
+        for types in (["join_guild"], ["purchase_a_sword", "purchase_health"]):
+            want = sorted(map(tuple, full.where(full.event_type.isin(*types)).collect()), key=repr)
+            got = sorted(map(tuple, R.typed_events(log, types).collect()), key=repr)
+            assert got == want
+    kept = {bytes(r["value"]) for r in R.candidates(_log(spark, extra), ["join_guild"]).collect()}
+    assert extra[0] in kept and extra[1] in kept and extra[3] not in kept
