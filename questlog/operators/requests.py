@@ -263,29 +263,35 @@ def event_fields(served: DataFrame) -> Column:
     )
 
 
-def event_json(fields: Column, merged: Column) -> Column:
+def event_json(fields: Column, merged: Column, headers_win: bool = True) -> Column:
     """The event's JSON text: the fields, then every merged header as a string.
 
-    ``merged`` is the column ``with_merged_headers`` adds.  A header whose
-    canonical name equals an event key replaces that key's value, as the
-    service does.
+    ``merged`` is the column ``with_merged_headers`` adds.  By default a header
+    whose canonical name equals an event key replaces that key's value, as the
+    service does; with ``headers_win=False`` the event's own field is kept and
+    the clashing header is left out.
     """
     names = F.transform(merged, lambda h: h["name"])
-    kept = F.transform(F.filter(fields, lambda e: ~F.array_contains(names, e["k"])), lambda e: e["j"])
+    keys = F.transform(fields, lambda e: e["k"])
+    if headers_win:
+        fields = F.filter(fields, lambda e: ~F.array_contains(names, e["k"]))
+    else:
+        merged = F.filter(merged, lambda h: ~F.array_contains(keys, h["name"]))
+    kept = F.transform(fields, lambda e: e["j"])
     from_headers = F.transform(
         merged, lambda h: F.concat(json_quoted(h["name"]), F.lit(":"), json_quoted(h["value"]))
     )
     return F.concat(F.lit("{"), F.array_join(F.concat(kept, from_headers), ","), F.lit("}"))
 
 
-def enrich(requests: DataFrame, items: DataFrame) -> DataFrame:
+def enrich(requests: DataFrame, items: DataFrame, headers_win: bool = True) -> DataFrame:
     """``(request_id, ts, event_type, event)``: one JSON event per served request."""
     served = Q.with_merged_headers(served_requests(requests, items, "ts", "headers"))
     return served.select(
         "request_id",
         "ts",
         "event_type",
-        event_json(event_fields(served), F.col("merged_headers")).alias("event"),
+        event_json(event_fields(served), F.col("merged_headers"), headers_win).alias("event"),
     )
 
 

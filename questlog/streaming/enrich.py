@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from questlog.operators.envelope import to_records
+from questlog.operators.envelope import TOPIC, to_kafka_rows, to_records
 from questlog.operators.requests import enrich
 from questlog.streaming.landing import trigger_options
 
@@ -39,3 +39,28 @@ def start_enrichment(
         .trigger(**trigger_options(available_now, interval))
         .start(log_dir)
     )
+
+
+def start_enrichment_to_kafka(
+    requests: DataFrame,
+    items: DataFrame,
+    servers: str,
+    checkpoint: str,
+    topic: str = TOPIC,
+    available_now: bool = False,
+    interval: str = "3 seconds",
+) -> StreamingQuery:
+    """Append one unkeyed event record per newly served request to a message topic.
+
+    Needs Spark's Kafka connector on the cluster; the broker assigns partition
+    and offset.
+    """
+    return (
+        to_kafka_rows(enrich(requests, items))
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger_options(available_now, interval))
+        .start()
+    )

@@ -177,3 +177,11 @@ def test_canonical_name_expression(spark):
     df = spark.createDataFrame([("x_client-VERSION2a",), ("",), ("ACCEPT",)], "n string")
     got = [r[0] for r in df.select(Q.canonical_header_name(df.n)).collect()]
     assert got == ["X-Client-Version2A", "", "Accept"]
+
+
+def test_event_fields_can_win_over_headers(spark, items, sf_small):
+    swords = {r["id"]: r for r in catalogues(spark, sf_small)[0].collect()}
+    sid = min(swords)
+    df = _requests(spark, [f"/purchase_a_sword?id={sid}"], headers=[{"name": "price", "value": "1"}, {"name": "Accept", "value": "*/*"}])
+    ev = json.loads(R.enrich(df, items, headers_win=False).collect()[0]["event"])
+    assert ev["Price"] == swords[sid]["Price"] and ev["Accept"] == "*/*"
