@@ -121,6 +121,11 @@ def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_record_report(event_log(spark, data_dir))
 
 
+def hourly_item_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item attempts and failures per UTC hour and event type."""
+    return A.hourly_item_failures(_typed(spark, data_dir, *ITEMS))
+
+
 def spend_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and coins spent per item."""
     return A.spend_by_item(_typed(spark, data_dir, *PURCHASES))

@@ -127,6 +127,21 @@ def outcome_counts_by_type(typed: DataFrame) -> DataFrame:
     )
 
 
+def hourly_item_failures(typed: DataFrame) -> DataFrame:
+    """``(hour, event_type, attempts, failures, failure_rate)`` per UTC hour of record time.
+
+    Item events only; a failure is one whose ``success`` is not JSON true.  A
+    jump in the rate points at a catalogue change or a broken client release.
+    """
+    items = typed.where(F.col("event_type").isin(*ITEM_TYPES))
+    return (
+        items.select(truncate_instant(F.col("timestamp"), 3600).alias("hour"), "event_type", "succeeded")
+        .groupBy("hour", "event_type")
+        .agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(~F.col("succeeded"), 1)).alias("failures"))
+        .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
+    )
+
+
 def late_record_report(log: DataFrame, late_after: float = LATE_AFTER_SECONDS, chunk: int = OFFSET_CHUNK) -> DataFrame:
     """``(partition, records, late_records, max_lateness_seconds)`` per topic partition.
 

@@ -220,3 +220,17 @@ def test_hourly_volume_sums_to_log(world):
     assert sum(r["records"] for r in vol) == len(records)
     for r in vol:
         assert r["hour"].minute == 0 and r["hour"].second == 0
+
+
+def test_hourly_item_failures(world):
+    _, _, typed, _, rows = world
+    want = collections.defaultdict(lambda: [0, 0])
+    for r in rows:
+        if r["event_type"] == "default":
+            continue
+        hour = r["timestamp"].replace(minute=0, second=0, microsecond=0).timestamp()
+        w = want[(hour, r["event_type"])]
+        w[0] += 1
+        w[1] += not r["succeeded"]
+    got = {(r["hour"].timestamp(), r["event_type"]): [r["attempts"], r["failures"]] for r in A.hourly_item_failures(typed).collect()}
+    assert got == dict(want)
