@@ -129,3 +129,16 @@ def test_membership_merges_any_split(spark, odd, scratch):
         got = sorted(map(tuple, membership(spark, root, version).collect()), key=repr)
         assert got == want
     assert os.path.isdir(f"{scratch}/four")
+
+
+def test_landing_job_ends_when_any_sink_stops(spark, sf_small, scratch):
+    import threading
+
+    from questlog.streaming.landing import run_until_any_stops, start_landing
+
+    source = event_log_stream(spark, sf_small, glob="event_log.parquet")
+    queries = start_landing(source, f"{scratch}/landed", f"{scratch}/ck", available_now=False, interval="1 second")
+    assert len(queries) == len(TARGETS)
+    threading.Timer(5.0, queries[2].stop).start()
+    run_until_any_stops(queries)
+    assert not any(q.isActive for q in queries)
