@@ -76,8 +76,6 @@ def publish_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     database = unique_name("questlog")
     landed = landed_tables(spark, data_dir, run)
     P.publish(spark, landed, database, f"{run}/serving")
-    # A second run over the same input changes nothing.
-    P.publish(spark, landed, database, f"{run}/serving")
     return P.table_counts(spark, database)
 
 

@@ -152,15 +152,17 @@ def key_profiles(landed: dict[str, DataFrame]) -> dict[str, dict[str, tuple[int,
     if not all_keys:
         return profiles
     parsed = union.select("event_type", _keyed_struct(F.col("raw_event"), all_keys).alias("p"))
+    # One small integer per key and record, computed once, then counted.
+    kinds = parsed.select("event_type", *[_value_kind(F.col(f"p.k{i}")).alias(f"v{i}") for i in range(len(all_keys))])
     aggs = []
     for i in range(len(all_keys)):
-        kind = _value_kind(F.col(f"p.k{i}"))
+        kind = F.col(f"v{i}")
         aggs += [
             F.count(F.when(kind == 1, 1)).alias(f"i{i}"),
             F.count(F.when(kind == 2, 1)).alias(f"b{i}"),
             F.count(F.when(kind == 3, 1)).alias(f"o{i}"),
         ]
-    for row in parsed.groupBy("event_type").agg(*aggs).collect():
+    for row in kinds.groupBy("event_type").agg(*aggs).collect():
         present = set(keys[row["event_type"]])
         profiles[row["event_type"]] = {
             k: (row[f"i{i}"], row[f"b{i}"], row[f"o{i}"]) for i, k in enumerate(all_keys) if k in present
