@@ -126,6 +126,16 @@ def hourly_item_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.hourly_item_failures(_typed(spark, data_dir, *ITEMS))
 
 
+def unknown_item_ids_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Not-found item ids per UTC day and event type."""
+    return A.unknown_item_ids_per_day(_typed(spark, data_dir, *ITEMS))
+
+
+def header_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and players per UTC day for each value of the User-Agent and Accept headers."""
+    return A.header_value_drift(R.header_values(event_log(spark, data_dir), ("User-Agent", "Accept")))
+
+
 def spend_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and coins spent per item."""
     return A.spend_by_item(_typed(spark, data_dir, *PURCHASES))

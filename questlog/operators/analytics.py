@@ -142,6 +142,47 @@ def hourly_item_failures(typed: DataFrame) -> DataFrame:
     )
 
 
+def unknown_item_ids_per_day(typed: DataFrame) -> DataFrame:
+    """``(day, event_type, id, requests, hosts, first_seen, last_seen)`` for ids the catalogue lacked.
+
+    Item events recorded as not found (label ``NOT FOUND``) with an integer id,
+    per UTC day of record time.  Ids that keep coming back point at clients
+    still offering retired items.
+    """
+    missing = typed.where(
+        F.col("event_type").isin(*ITEM_TYPES) & (F.col("label") == "NOT FOUND") & F.col("id").isNotNull()
+    )
+    return (
+        missing.select(utc_date(F.col("timestamp")).alias("day"), "event_type", "id", "host", "timestamp")
+        .groupBy("day", "event_type", "id")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.countDistinct("host").alias("hosts"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+    )
+
+
+def header_value_drift(values: DataFrame) -> DataFrame:
+    """``(day, header, value, records, hosts, first_seen, last_seen)`` per UTC day.
+
+    ``values`` comes from ``records.header_values``.  Tracking ``User-Agent``
+    day by day shows how fast a client release rolls out and when the old one
+    disappears.
+    """
+    return (
+        values.select(utc_date(F.col("timestamp")).alias("day"), "header", "value", "host", "timestamp")
+        .groupBy("day", "header", "value")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.countDistinct("host").alias("hosts"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+    )
+
+
 def late_record_report(log: DataFrame, late_after: float = LATE_AFTER_SECONDS, chunk: int = OFFSET_CHUNK) -> DataFrame:
     """``(partition, records, late_records, max_lateness_seconds)`` per topic partition.
 

@@ -118,6 +118,27 @@ def landed_rows(classified: DataFrame, event_type: str) -> DataFrame:
     return select_where(classified, F.coalesce(F.col("event_type") == event_type, F.lit(False)), *head, *typed)
 
 
+# Request headers every event carries, as the service merged them in.
+STANDARD_HEADERS = ("Accept", "Host", "User-Agent")
+
+
+def header_values(log: DataFrame, headers=STANDARD_HEADERS) -> DataFrame:
+    """``(timestamp, host, header, value)``: one row per typed record and string-valued header.
+
+    ``host`` is the player as ``typed_events`` names it; headers that are
+    absent or not JSON strings give no row.
+    """
+    pairs = F.array(*[F.struct(F.lit(h).alias("header"), R.json_string(payload_field(h)).alias("value")) for h in headers])
+    rows = select_where(
+        classify_records(log),
+        F.col("reason").isNull(),
+        R.ascii_lower(R.json_string(payload_field("Host"))).alias("host"),
+        pairs.alias("pairs"),
+        carry=(F.col("timestamp"),),
+    )
+    return rows.select("timestamp", "host", F.inline(F.filter("pairs", lambda p: p["value"].isNotNull())))
+
+
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """Records that reach no typed table, with the reason and the record time."""
     rows = select_where(

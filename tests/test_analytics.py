@@ -234,3 +234,48 @@ def test_hourly_item_failures(world):
         w[1] += not r["succeeded"]
     got = {(r["hour"].timestamp(), r["event_type"]): [r["attempts"], r["failures"]] for r in A.hourly_item_failures(typed).collect()}
     assert got == dict(want)
+
+
+def test_unknown_item_ids_per_day(world):
+    _, _, typed, _, rows = world
+    want = {}
+    for r in rows:
+        if r["event_type"] == "default" or r["label"] != "NOT FOUND" or r["id"] is None:
+            continue
+        w = want.setdefault((r["timestamp"].date(), r["event_type"], r["id"]), [0, set(), None, None])
+        w[0] += 1
+        if r["host"] is not None:
+            w[1].add(r["host"])
+        t = r["timestamp"].timestamp()
+        w[2] = t if w[2] is None else min(w[2], t)
+        w[3] = t if w[3] is None else max(w[3], t)
+    want = {k: (v[0], len(v[1]), v[2], v[3]) for k, v in want.items()}
+    got = {
+        (r["day"], r["event_type"], r["id"]): (r["requests"], r["hosts"], r["first_seen"].timestamp(), r["last_seen"].timestamp())
+        for r in A.unknown_item_ids_per_day(typed).collect()
+    }
+    assert got == want
+
+
+def test_header_value_drift(world):
+    _, log, _, _, rows = world
+    headers = ("User-Agent", "Accept")
+    want = {}
+    for r in rows:
+        for h in headers:
+            v = r["obj"].get(h)
+            if not isinstance(v, str):
+                continue
+            w = want.setdefault((r["timestamp"].date(), h, v), [0, set(), None, None])
+            w[0] += 1
+            if r["host"] is not None:
+                w[1].add(r["host"])
+            t = r["timestamp"].timestamp()
+            w[2] = t if w[2] is None else min(w[2], t)
+            w[3] = t if w[3] is None else max(w[3], t)
+    want = {k: (v[0], len(v[1]), v[2], v[3]) for k, v in want.items()}
+    got = {
+        (r["day"], r["header"], r["value"]): (r["records"], r["hosts"], r["first_seen"].timestamp(), r["last_seen"].timestamp())
+        for r in A.header_value_drift(R.header_values(log, headers)).collect()
+    }
+    assert got == want
