@@ -6,9 +6,10 @@ host's events into one task:
 * totals, first and latest events use two-phase aggregates
   (``min``/``max`` of a struct ordered by time, partition, offset);
 * questions that follow a host's events in time order (sessions, guild
-  switches) cut each host's history into time buckets.  Each bucket is ordered
-  on its own; what crosses a bucket boundary is carried by a small per-bucket
-  table and a window over buckets.
+  switches) cut each host's history into time buckets: an hour each, and an
+  hour that holds too many rows is cut into finer time slices.  Each bucket is
+  ordered on its own; what crosses a bucket boundary is carried by a small
+  per-bucket table and a window over buckets.
 """
 
 from __future__ import annotations
@@ -18,12 +19,19 @@ from pyspark.sql import functions as F
 
 from questlog.functions.records import PURCHASE_TYPES
 from questlog.functions.times import utc_date
+from questlog.operators.joins import bounded_broadcast
 from questlog.sources.workspace import checkpoint_root
 
 # Idle time that ends a play session.
 SESSION_GAP_SECONDS = 30 * 60
 # Width of the time buckets used to follow a host's events in order.
 BUCKET_SECONDS = 3600
+# Rows a bucket may hold before it is cut into finer time slices.
+MAX_BUCKET_ROWS = 1_000_000
+# Extra slices per hot bucket beyond rows / MAX_BUCKET_ROWS, for bursts within it.
+SLICE_HEADROOM = 16
+# Most slices one bucket is cut into; slice numbers stay below it.
+MAX_SLICES = 1 << 20
 
 
 def _materialized(df: DataFrame) -> DataFrame:
@@ -37,8 +45,28 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _bucket(seconds: int):
-    return F.floor(F.unix_micros(F.col("timestamp")) / F.lit(seconds * 1_000_000)).cast("bigint")
+def _time_slices(rec: DataFrame, bucket_seconds: int, max_rows: int) -> DataFrame:
+    """Add ``bucket``, a host's time slice of each row (``t``, microseconds), ordered like time.
+
+    A ``(host, bucket_seconds)`` window is one slice unless it holds more than
+    ``max_rows`` rows; then it is cut into a power of two of equal slices, about
+    ``SLICE_HEADROOM`` times as many as the row count asks for, at most
+    ``MAX_SLICES``.  The table of hot windows has at most total rows /
+    ``max_rows`` entries and is broadcast behind a size check.
+    """
+    width = bucket_seconds * 1_000_000
+    rec = rec.withColumn("_window", F.floor(F.col("t") / F.lit(width)))
+    wanted = F.ceil(F.log2(F.col("_n") * F.lit(SLICE_HEADROOM) / F.lit(max_rows)))
+    hot = (
+        rec.groupBy("host", "_window")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > max_rows)
+        .select("host", "_window", F.least(F.pow(F.lit(2.0), wanted).cast("bigint"), F.lit(MAX_SLICES).cast("bigint")).alias("_parts"))
+    )
+    rec = rec.join(bounded_broadcast(hot), ["host", "_window"], "left")
+    parts = F.coalesce(F.col("_parts"), F.lit(1).cast("bigint"))
+    within = F.floor((F.col("t") - F.col("_window") * F.lit(width)) * parts / F.lit(width))
+    return rec.withColumn("bucket", (F.col("_window") * F.lit(MAX_SLICES) + within).cast("bigint")).drop("_window", "_parts")
 
 
 def purchases_per_host(typed: DataFrame) -> DataFrame:
@@ -194,24 +222,34 @@ def current_members_per_guild(current: DataFrame) -> DataFrame:
 
 
 def host_sessions(
-    typed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS
+    typed: DataFrame,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    bucket_seconds: int = BUCKET_SECONDS,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """``(host, session_start, session_end, events, purchases)``.
 
     A session is a maximal run of a host's records, in record-time order, where
     each follows the previous one by at most ``gap_seconds``.
 
-    Per-bucket facts are window aggregates over the ``(host, bucket)``
-    partitions, and only the small per-bucket table is ordered per host.
+    Records of one host at the same instant are counted together first (a
+    two-phase aggregate), so a time slice holds at most one row per
+    microsecond.  Per-bucket facts are window aggregates over the
+    ``(host, bucket)`` partitions, and only the small per-bucket table is
+    ordered per host.
     """
     gap = gap_seconds * 1_000_000
-    rec = typed.where(F.col("host").isNotNull()).select(
-        "host",
-        F.unix_micros("timestamp").alias("t"),
-        (F.col("event_type").isin(*PURCHASE_TYPES) & F.col("succeeded")).cast("int").alias("bought"),
-        _bucket(bucket_seconds).alias("bucket"),
+    rec = (
+        typed.where(F.col("host").isNotNull())
+        .select(
+            "host",
+            F.unix_micros("timestamp").alias("t"),
+            (F.col("event_type").isin(*PURCHASE_TYPES) & F.col("succeeded")).cast("int").alias("bought"),
+        )
+        .groupBy("host", "t")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("bought").alias("bought"))
     )
-    rec = _materialized(rec)
+    rec = _time_slices(_materialized(rec), bucket_seconds, max_bucket_rows)
     ordered = Window.partitionBy("host", "bucket").orderBy("t")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("host", "bucket")
@@ -222,9 +260,8 @@ def host_sessions(
         .withColumn("first_t", F.min("t").over(whole))
         .withColumn("last_t", F.max("t").over(whole))
         .withColumn("brks", F.sum("brk").over(whole))
-        .withColumn("bought_in_bucket", F.sum("bought").over(whole))
     )
-    buckets = rec.where(F.col("pos") == 1).select("host", "bucket", "first_t", "last_t", "brks", "bought_in_bucket")
+    buckets = rec.where(F.col("pos") == 1).select("host", "bucket", "first_t", "last_t", "brks")
     by_bucket = Window.partitionBy("host").orderBy("bucket")
     before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     prev_last = F.lag("last_t").over(by_bucket)
@@ -235,12 +272,12 @@ def host_sessions(
     joined = rec.join(buckets.select("host", "bucket", "opens", "base"), ["host", "bucket"])
     session = F.col("base") + F.col("opens") + F.col("brk_run")
     return (
-        joined.select("host", "t", "bought", session.alias("session"))
+        joined.select("host", "t", "n", "bought", session.alias("session"))
         .groupBy("host", "session")
         .agg(
             F.min("t").alias("s"),
             F.max("t").alias("e"),
-            F.count(F.lit(1)).alias("events"),
+            F.sum("n").cast("bigint").alias("events"),
             F.sum("bought").cast("bigint").alias("purchases"),
         )
         .select(
@@ -253,20 +290,18 @@ def host_sessions(
     )
 
 
-def guild_switches_per_host(typed: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def guild_switches_per_host(
+    typed: DataFrame, bucket_seconds: int = BUCKET_SECONDS, max_bucket_rows: int = MAX_BUCKET_ROWS
+) -> DataFrame:
     """``(host, joins, guilds, switches)`` from successful joins in time order.
 
     A switch is a join whose guild id differs from the host's previous join
     (order: record time, then partition, then offset).
     """
     joins = successful_joins(typed).where(F.col("id").isNotNull() & F.col("host").isNotNull())
-    rec = joins.select(
-        "host",
-        F.struct(F.unix_micros("timestamp").alias("t"), "partition", "offset").alias("pos"),
-        "id",
-        _bucket(bucket_seconds).alias("bucket"),
-    )
-    rec = _materialized(rec)
+    rec = joins.select("host", F.unix_micros("timestamp").alias("t"), "partition", "offset", "id")
+    rec = _time_slices(_materialized(rec), bucket_seconds, max_bucket_rows)
+    rec = rec.select("host", F.struct("t", "partition", "offset").alias("pos"), "id", "bucket")
     ordered = Window.partitionBy("host", "bucket").orderBy("pos")
     whole = Window.partitionBy("host", "bucket")
     rec = (

@@ -116,6 +116,10 @@ def test_membership_and_first_purchase(world):
     assert got_f == {h: v[1:] for h, v in first.items()}
 
 
+# (bucket width in seconds, rows a bucket may hold before it is sliced)
+SLICINGS = ((600, P.MAX_BUCKET_ROWS), (3600, 1))
+
+
 def test_sessions_and_switches_match_ordered_scan(world):
     _, _, typed, _, rows = world
     by_host = collections.defaultdict(list)
@@ -135,15 +139,15 @@ def test_sessions_and_switches_match_ordered_scan(world):
             bought += r["event_type"] in model.PURCHASES and r["succeeded"]
             prev = r["timestamp"]
         want.add((h, start, prev, n, bought))
-    # A small bucket width forces sessions across many bucket boundaries.
-    got = {
-        (r["host"], r["session_start"], r["session_end"], r["events"], r["purchases"])
-        for r in P.host_sessions(typed, bucket_seconds=600).collect()
-    }
-    norm = {(h, s.astimezone(s.tzinfo), e, n, b) for h, s, e, n, b in want}
-    assert {(h, s.timestamp(), e.timestamp(), n, b) for h, s, e, n, b in got} == {
-        (h, s.timestamp(), e.timestamp(), n, b) for h, s, e, n, b in norm
-    }
+    # A small bucket width forces sessions across many bucket boundaries; a
+    # bucket row limit of 1 cuts every bucket with two rows into time slices.
+    norm = {(h, s.timestamp(), e.timestamp(), n, b) for h, s, e, n, b in want}
+    for width, limit in SLICINGS:
+        got = {
+            (r["host"], r["session_start"], r["session_end"], r["events"], r["purchases"])
+            for r in P.host_sessions(typed, bucket_seconds=width, max_bucket_rows=limit).collect()
+        }
+        assert {(h, s.timestamp(), e.timestamp(), n, b) for h, s, e, n, b in got} == norm, (width, limit)
 
     switches = {}
     for h, rs in by_host.items():
@@ -154,8 +158,12 @@ def test_sessions_and_switches_match_ordered_scan(world):
         if js:
             sw = sum(1 for a, b in zip(js, js[1:]) if a["id"] != b["id"])
             switches[h] = (len(js), len({r["id"] for r in js}), sw)
-    got_s = {r["host"]: (r["joins"], r["guilds"], r["switches"]) for r in P.guild_switches_per_host(typed, bucket_seconds=600).collect()}
-    assert got_s == switches
+    for width, limit in SLICINGS:
+        got_s = {
+            r["host"]: (r["joins"], r["guilds"], r["switches"])
+            for r in P.guild_switches_per_host(typed, bucket_seconds=width, max_bucket_rows=limit).collect()
+        }
+        assert got_s == switches, (width, limit)
 
 
 def test_approximations_within_bounds(world):
