@@ -151,6 +151,11 @@ def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.host_sessions(_typed(spark, data_dir))
 
 
+def session_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per play session, guild joins, purchases and whether a purchase followed a join."""
+    return P.session_purchase_funnel(_typed(spark, data_dir))
+
+
 def approx_host_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of spend per paying player."""
     return P.approx_host_spend_quantiles(_typed(spark, data_dir, *PURCHASES))

@@ -14,7 +14,7 @@ host's events into one task:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from questlog.functions.records import PURCHASE_TYPES
@@ -221,16 +221,20 @@ def current_members_per_guild(current: DataFrame) -> DataFrame:
     )
 
 
-def host_sessions(
+def sessionized(
     typed: DataFrame,
+    counts: dict,
     gap_seconds: int = SESSION_GAP_SECONDS,
     bucket_seconds: int = BUCKET_SECONDS,
     max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
-    """``(host, session_start, session_end, events, purchases)``.
+    """``(host, t, n, <counts>, session)``: one row per host and instant, with its session number.
 
-    A session is a maximal run of a host's records, in record-time order, where
-    each follows the previous one by at most ``gap_seconds``.
+    ``t`` is the record time in microseconds and ``n`` the records at it;
+    ``counts`` maps names to integer columns summed over those records.  A
+    session is a maximal run of a host's records, in record-time order, where
+    each follows the previous one by at most ``gap_seconds``; ``session``
+    numbers a host's sessions in time order.
 
     Records of one host at the same instant are counted together first (a
     two-phase aggregate), so a time slice holds at most one row per
@@ -241,13 +245,9 @@ def host_sessions(
     gap = gap_seconds * 1_000_000
     rec = (
         typed.where(F.col("host").isNotNull())
-        .select(
-            "host",
-            F.unix_micros("timestamp").alias("t"),
-            (F.col("event_type").isin(*PURCHASE_TYPES) & F.col("succeeded")).cast("int").alias("bought"),
-        )
+        .select("host", F.unix_micros("timestamp").alias("t"), *[c.cast("int").alias(k) for k, c in counts.items()])
         .groupBy("host", "t")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("bought").alias("bought"))
+        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(k).alias(k) for k in counts])
     )
     rec = _time_slices(_materialized(rec), bucket_seconds, max_bucket_rows)
     ordered = Window.partitionBy("host", "bucket").orderBy("t")
@@ -271,9 +271,23 @@ def host_sessions(
     buckets = buckets.withColumn("base", F.coalesce(F.sum(F.col("opens") + F.col("brks")).over(before), F.lit(0)))
     joined = rec.join(buckets.select("host", "bucket", "opens", "base"), ["host", "bucket"])
     session = F.col("base") + F.col("opens") + F.col("brk_run")
+    return joined.select("host", "t", "n", *counts, session.alias("session"))
+
+
+def _bought() -> Column:
+    return F.col("event_type").isin(*PURCHASE_TYPES) & F.col("succeeded")
+
+
+def host_sessions(
+    typed: DataFrame,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    bucket_seconds: int = BUCKET_SECONDS,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
+) -> DataFrame:
+    """``(host, session_start, session_end, events, purchases)``, one row per play session."""
+    rec = sessionized(typed, {"bought": _bought()}, gap_seconds, bucket_seconds, max_bucket_rows)
     return (
-        joined.select("host", "t", "n", "bought", session.alias("session"))
-        .groupBy("host", "session")
+        rec.groupBy("host", "session")
         .agg(
             F.min("t").alias("s"),
             F.max("t").alias("e"),
@@ -290,6 +304,42 @@ def host_sessions(
     )
 
 
+def session_purchase_funnel(
+    typed: DataFrame,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    bucket_seconds: int = BUCKET_SECONDS,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
+) -> DataFrame:
+    """``(host, session_start, session_end, events, joins, purchases, first_join_at, bought_after_join)``.
+
+    Per play session (as in ``host_sessions``): successful guild joins and
+    purchases, the time of the first successful join, and whether a
+    successful purchase followed it later in the same session.  The share of
+    sessions that buy after joining measures how much guilds drive spending.
+    """
+    joined = (F.col("event_type") == "join_guild") & F.col("succeeded")
+    rec = sessionized(typed, {"bought": _bought(), "joined": joined}, gap_seconds, bucket_seconds, max_bucket_rows)
+    agg = rec.groupBy("host", "session").agg(
+        F.min("t").alias("s"),
+        F.max("t").alias("e"),
+        F.sum("n").cast("bigint").alias("events"),
+        F.sum("joined").cast("bigint").alias("joins"),
+        F.sum("bought").cast("bigint").alias("purchases"),
+        F.min(F.when(F.col("joined") > 0, F.col("t"))).alias("first_join"),
+        F.max(F.when(F.col("bought") > 0, F.col("t"))).alias("last_buy"),
+    )
+    return agg.select(
+        "host",
+        F.timestamp_micros("s").alias("session_start"),
+        F.timestamp_micros("e").alias("session_end"),
+        "events",
+        "joins",
+        "purchases",
+        F.timestamp_micros("first_join").alias("first_join_at"),
+        F.coalesce(F.col("last_buy") > F.col("first_join"), F.lit(False)).alias("bought_after_join"),
+    )
+
+
 def guild_switches_per_host(
     typed: DataFrame, bucket_seconds: int = BUCKET_SECONDS, max_bucket_rows: int = MAX_BUCKET_ROWS
 ) -> DataFrame:

@@ -287,3 +287,37 @@ def test_header_value_drift(world):
         for r in A.header_value_drift(R.header_values(log, headers)).collect()
     }
     assert got == want
+
+
+def test_session_purchase_funnel_matches_ordered_scan(world):
+    _, _, typed, _, rows = world
+    by_host = collections.defaultdict(list)
+    for r in rows:
+        if r["host"] is not None:
+            by_host[r["host"]].append(r)
+    want = set()
+    for h, rs in by_host.items():
+        rs.sort(key=lambda r: r["timestamp"])
+        sessions, current = [], [rs[0]]
+        for prev, r in zip(rs, rs[1:]):
+            if r["timestamp"] - prev["timestamp"] > timedelta(minutes=30):
+                sessions.append(current)
+                current = []
+            current.append(r)
+        sessions.append(current)
+        for ss in sessions:
+            joins = [r["timestamp"] for r in ss if r["event_type"] == "join_guild" and r["succeeded"]]
+            buys = [r["timestamp"] for r in ss if r["event_type"] in model.PURCHASES and r["succeeded"]]
+            first_join = min(joins) if joins else None
+            after = first_join is not None and any(b > first_join for b in buys)
+            want.add(
+                (h, ss[0]["timestamp"].timestamp(), ss[-1]["timestamp"].timestamp(), len(ss), len(joins), len(buys),
+                 first_join.timestamp() if first_join else None, after)
+            )
+    for width, limit in SLICINGS:
+        got = {
+            (r["host"], r["session_start"].timestamp(), r["session_end"].timestamp(), r["events"], r["joins"],
+             r["purchases"], r["first_join_at"].timestamp() if r["first_join_at"] else None, r["bought_after_join"])
+            for r in P.session_purchase_funnel(typed, bucket_seconds=width, max_bucket_rows=limit).collect()
+        }
+        assert got == want, (width, limit)
