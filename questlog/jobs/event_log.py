@@ -136,6 +136,11 @@ def header_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.header_value_drift(R.header_values(event_log(spark, data_dir), ("User-Agent", "Accept")))
 
 
+def failure_rate_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item attempts, failures and failure rate per User-Agent and event type."""
+    return A.failure_rate_by_client(R.item_outcomes_by_header(event_log(spark, data_dir), "User-Agent"))
+
+
 def spend_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and coins spent per item."""
     return A.spend_by_item(_typed(spark, data_dir, *PURCHASES))

@@ -183,6 +183,20 @@ def header_value_drift(values: DataFrame) -> DataFrame:
     )
 
 
+def failure_rate_by_client(outcomes: DataFrame) -> DataFrame:
+    """``(user_agent, event_type, attempts, failures, failure_rate)`` per client and item event type.
+
+    ``outcomes`` comes from ``records.item_outcomes_by_header`` over
+    ``User-Agent``; events without that header form the null client.  A client
+    release whose rate stands out from the others is a likely broken build.
+    """
+    return (
+        outcomes.groupBy(F.col("value").alias("user_agent"), "event_type")
+        .agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(~F.col("succeeded"), 1)).alias("failures"))
+        .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
+    )
+
+
 def late_record_report(log: DataFrame, late_after: float = LATE_AFTER_SECONDS, chunk: int = OFFSET_CHUNK) -> DataFrame:
     """``(partition, records, late_records, max_lateness_seconds)`` per topic partition.
 

@@ -139,6 +139,18 @@ def header_values(log: DataFrame, headers=STANDARD_HEADERS) -> DataFrame:
     return rows.select("timestamp", "host", F.inline(F.filter("pairs", lambda p: p["value"].isNotNull())))
 
 
+def item_outcomes_by_header(log: DataFrame, header: str = "User-Agent") -> DataFrame:
+    """``(event_type, value, succeeded)`` for item events, ``value`` the string of ``header`` or null."""
+    c = classify_records(candidates(log, R.ITEM_TYPES))
+    return select_where(
+        c,
+        F.col("reason").isNull() & F.col("event_type").isin(*R.ITEM_TYPES),
+        F.col("event_type"),
+        R.json_string(payload_field(header)).alias("value"),
+        R.json_true(payload_field("success")).alias("succeeded"),
+    )
+
+
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """Records that reach no typed table, with the reason and the record time."""
     rows = select_where(

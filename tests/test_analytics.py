@@ -321,3 +321,20 @@ def test_session_purchase_funnel_matches_ordered_scan(world):
             for r in P.session_purchase_funnel(typed, bucket_seconds=width, max_bucket_rows=limit).collect()
         }
         assert got == want, (width, limit)
+
+
+def test_failure_rate_by_client(world):
+    _, log, _, _, rows = world
+    want = collections.defaultdict(lambda: [0, 0])
+    for r in rows:
+        if r["event_type"] == "default":
+            continue
+        ua = r["obj"].get("User-Agent")
+        w = want[(ua if isinstance(ua, str) else None, r["event_type"])]
+        w[0] += 1
+        w[1] += not r["succeeded"]
+    got = {}
+    for r in A.failure_rate_by_client(R.item_outcomes_by_header(log, "User-Agent")).collect():
+        assert _approx(r["failure_rate"], r["failures"] / r["attempts"])
+        got[(r["user_agent"], r["event_type"])] = [r["attempts"], r["failures"]]
+    assert got == dict(want)
