@@ -210,7 +210,7 @@ def test_price_mismatch(world, spark):
     assert got == want
 
 
-def test_late_report_matches_reference_sql(world):
+def test_late_report_matches_sql_statement(world):
     folder, log, _, _, _ = world
     con = duckdb.connect()
     con.execute(f"CREATE VIEW event_log AS SELECT * FROM read_parquet('{table_path(folder, 'event_log')}')")

@@ -156,13 +156,13 @@ def _duck(folder):
         (R.unrouted_requests, R.UNROUTED_REQUESTS_SQL),
     ],
 )
-def test_request_jobs_match_reference_sql(spark, sf_mid, job, sql):
+def test_request_jobs_match_sql_statements(spark, sf_mid, job, sql):
     got = sorted(tuple(r) for r in job(request_log(spark, sf_mid)).collect())
     want = sorted(tuple(r) for r in _duck(sf_mid).execute(sql).fetchall())
     assert got == want
 
 
-def test_validation_matches_reference_sql(spark, sf_mid, odd):
+def test_validation_matches_sql_statement(spark, sf_mid, odd):
     for folder in (sf_mid, odd):
         items = R.catalogue_items(*catalogues(spark, folder))
         got = sorted(tuple(r) for r in R.validate_item_id(request_log(spark, folder), items).collect())
