@@ -171,6 +171,11 @@ def guild_switches_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.guild_switches_per_host(_typed(spark, data_dir, *GUILD))
 
 
+def guild_churn_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joins, arrivals from other guilds and departures to other guilds per UTC day and guild."""
+    return P.guild_churn_per_day(P.joins_with_previous_guild(_typed(spark, data_dir, *GUILD)))
+
+
 def first_purchase_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's first successful purchase."""
     return P.first_purchase_per_host(_typed(spark, data_dir, *PURCHASES))

@@ -372,3 +372,91 @@ def guild_switches_per_host(
     )
     guilds = rec.select("host", "id").groupBy("host").agg(F.countDistinct("id").alias("guilds"))
     return totals.join(guilds, "host").select("host", "joins", "guilds", "switches")
+
+
+def joins_with_previous_guild(
+    typed: DataFrame, bucket_seconds: int = BUCKET_SECONDS, max_bucket_rows: int = MAX_BUCKET_ROWS
+) -> DataFrame:
+    """Successful joins with the host's previous join: ``(host, timestamp, guild_id, guild_name, prev_id, prev_name)``.
+
+    Joins are ordered per host by record time, then partition, then offset;
+    ``prev_id`` and ``prev_name`` are null for a host's first join.  Within a
+    bucket the previous join is a ``lag``; the first join of a bucket takes the
+    last join of the host's previous non-empty bucket from the small
+    per-bucket table.
+    """
+    joins = successful_joins(typed).where(F.col("id").isNotNull() & F.col("host").isNotNull())
+    rec = joins.select(
+        "host", F.unix_micros("timestamp").alias("t"), "partition", "offset", F.col("id").alias("guild_id"), "guild_name"
+    )
+    rec = _time_slices(_materialized(rec), bucket_seconds, max_bucket_rows)
+    ordered = Window.partitionBy("host", "bucket").orderBy("t", "partition", "offset")
+    rec = (
+        rec.withColumn("n", F.row_number().over(ordered))
+        .withColumn("lag_id", F.lag("guild_id").over(ordered))
+        .withColumn("lag_name", F.lag("guild_name").over(ordered))
+    )
+    last = F.max(F.struct("t", "partition", "offset", "guild_id", "guild_name"))
+    buckets = rec.groupBy("host", "bucket").agg(last.alias("last"))
+    by_bucket = Window.partitionBy("host").orderBy("bucket")
+    carried = buckets.select(
+        "host",
+        "bucket",
+        F.lag(F.col("last.guild_id")).over(by_bucket).alias("carry_id"),
+        F.lag(F.col("last.guild_name")).over(by_bucket).alias("carry_name"),
+    )
+    first = F.col("n") == 1
+    return rec.join(carried, ["host", "bucket"], "left").select(
+        "host",
+        F.timestamp_micros("t").alias("timestamp"),
+        "guild_id",
+        "guild_name",
+        F.when(first, F.col("carry_id")).otherwise(F.col("lag_id")).alias("prev_id"),
+        F.when(first, F.col("carry_name")).otherwise(F.col("lag_name")).alias("prev_name"),
+    )
+
+
+def guild_churn_per_day(moves: DataFrame) -> DataFrame:
+    """``(day, guild_id, guild_name, joins, joiners, arrivals, departures)`` per UTC day and guild.
+
+    ``moves`` comes from ``joins_with_previous_guild``.  ``joins`` counts
+    successful joins to the guild and ``joiners`` the distinct players among
+    them; ``arrivals`` are joins that came from another guild, and
+    ``departures`` joins elsewhere by players whose previous join was to this
+    guild, counted on the day of the new join.  ``guild_name`` is the smallest
+    name recorded with the id that day.
+    """
+    moved = F.col("prev_id").isNotNull() & (F.col("prev_id") != F.col("guild_id"))
+    arrival = F.struct(
+        F.col("guild_id").alias("gid"),
+        F.col("guild_name").alias("name"),
+        F.col("host").alias("joiner"),
+        F.lit(1).alias("joined"),
+        moved.cast("int").alias("arrived"),
+        F.lit(0).alias("departed"),
+    )
+    departure = F.when(
+        moved,
+        F.struct(
+            F.col("prev_id").alias("gid"),
+            F.col("prev_name").alias("name"),
+            F.lit(None).cast("string").alias("joiner"),
+            F.lit(0).alias("joined"),
+            F.lit(0).alias("arrived"),
+            F.lit(1).alias("departed"),
+        ),
+    )
+    rows = moves.select(
+        utc_date(F.col("timestamp")).alias("day"),
+        F.inline(F.filter(F.array(arrival, departure), lambda x: x.isNotNull())),
+    )
+    return (
+        rows.groupBy("day", F.col("gid").alias("guild_id"))
+        .agg(
+            F.min("name").alias("guild_name"),
+            F.sum("joined").cast("bigint").alias("joins"),
+            F.countDistinct("joiner").alias("joiners"),
+            F.sum("arrived").cast("bigint").alias("arrivals"),
+            F.sum("departed").cast("bigint").alias("departures"),
+        )
+    )

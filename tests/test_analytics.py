@@ -338,3 +338,42 @@ def test_failure_rate_by_client(world):
         assert _approx(r["failure_rate"], r["failures"] / r["attempts"])
         got[(r["user_agent"], r["event_type"])] = [r["attempts"], r["failures"]]
     assert got == dict(want)
+
+
+def test_guild_churn_matches_ordered_scan(world):
+    _, _, typed, _, rows = world
+    by_host = collections.defaultdict(list)
+    for r in rows:
+        if r["event_type"] == "join_guild" and r["succeeded"] and r["id"] is not None and r["host"] is not None:
+            by_host[r["host"]].append(r)
+    acc = {}
+
+    def slot(day, gid):
+        return acc.setdefault((day, gid), {"names": [], "joins": 0, "joiners": set(), "arrivals": 0, "departures": 0})
+
+    for h, js in by_host.items():
+        js.sort(key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
+        prev = None
+        for r in js:
+            day = r["timestamp"].date()
+            a = slot(day, r["id"])
+            a["names"].append(r["guild_name"])
+            a["joins"] += 1
+            a["joiners"].add(h)
+            if prev is not None and prev["id"] != r["id"]:
+                a["arrivals"] += 1
+                d = slot(day, prev["id"])
+                d["names"].append(prev["guild_name"])
+                d["departures"] += 1
+            prev = r
+    want = {
+        k: (min((n for n in v["names"] if n is not None), default=None), v["joins"], len(v["joiners"]), v["arrivals"], v["departures"])
+        for k, v in acc.items()
+    }
+    for width, limit in SLICINGS:
+        moves = P.joins_with_previous_guild(typed, bucket_seconds=width, max_bucket_rows=limit)
+        got = {
+            (r["day"], r["guild_id"]): (r["guild_name"], r["joins"], r["joiners"], r["arrivals"], r["departures"])
+            for r in P.guild_churn_per_day(moves).collect()
+        }
+        assert got == want, (width, limit)
