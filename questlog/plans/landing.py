@@ -8,16 +8,15 @@ Layout under a landing root::
     <root>/join_guild/
     <root>/rejected/           records that reach no typed table, with a reason
 
-The batch backfill parses the log once into a flat projection, keeps it on
-the executors while the five outputs are written from it, and replaces each
-output.
+The batch backfill parses the log once into a flat projection, stages it
+once partitioned by target, writes each output from its own partition, and
+replaces each output.
 The streaming form lives in ``questlog.streaming.landing`` and writes the same
 layout append-only.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType, TimestampType, LongType
@@ -25,6 +24,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField,
 from questlog.functions.records import EVENT_TYPES, REJECTED, TARGETS
 from questlog.functions.times import utc_text
 from questlog.operators import records as R
+from questlog.sources.workspace import remove_run_folder, run_folder
 
 _SQL_TYPES = {"int": IntegerType(), "string": StringType(), "boolean": BooleanType()}
 
@@ -105,15 +105,22 @@ def output_rows(rows: DataFrame, target: str) -> DataFrame:
 def backfill(log: DataFrame, root: str, targets=TARGETS) -> None:
     """Rebuild outputs from the whole log, replacing what they held.
 
-    The log is parsed once into a flat projection kept on the executors
-    (memory, spilling to disk) while the outputs are written from it.
+    The log is parsed once into the flat projection, written once to a staging
+    folder under the session's checkpoint folder, partitioned by target.  Each
+    output then reads only its own partition, so the outputs together read the
+    staged rows once, and a lost executor costs a re-read of staged files, not
+    a re-parse of the log.  The staging folder is removed afterwards.
     """
-    rows = landing_rows(log).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = log.sparkSession
+    rows = landing_rows(log).where(F.col("target").isin(*targets))
+    staging = run_folder(spark, "landing-staging")
+    rows.write.partitionBy("target").parquet(staging)
     try:
+        staged = spark.read.schema(rows.schema).parquet(staging)
         for target in targets:
-            output_rows(rows, target).write.mode("overwrite").parquet(target_path(root, target))
+            output_rows(staged, target).write.mode("overwrite").parquet(target_path(root, target))
     finally:
-        rows.unpersist()
+        remove_run_folder(spark, staging)
 
 
 def landed_counts(spark: SparkSession, root: str) -> DataFrame:

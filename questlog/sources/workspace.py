@@ -40,3 +40,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, for databases made by one run."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def remove_run_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``run_folder`` handed out to this run, once its data is no longer read."""
+    if "/questlog/" not in folder:
+        raise ValueError(f"not a run folder: {folder}")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
