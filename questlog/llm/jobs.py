@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm import mixing, packing, vector_search
+from questlog.llm import mixing, near_duplicates, packing, vector_search
 from questlog.llm.frames import materialise
 
 
@@ -35,3 +35,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     whole = vector_search.quantised(vectors, 256, "vec_id", "embedding")
     return vector_search.top_k(whole.where(F.col("vec_id") % 50 == 0), whole, k=5)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates.component_members(documents(spark, data_dir))
