@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm import mixing, near_duplicates, packing, vector_search
+from questlog.llm import languages, mixing, near_duplicates, packing, vector_search
 from questlog.llm.frames import materialise
 
 
@@ -40,3 +40,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicates.component_members(documents(spark, data_dir))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by profiles learned from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    profiles = languages.language_profiles(docs.where(~F.col("held_out")))
+    return languages.identify(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
