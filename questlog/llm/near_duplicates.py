@@ -92,20 +92,32 @@ class CountTree:
 
 
 def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first set of its component; similar sets are connected."""
+    """For each set, the first set of its component; similar sets are connected.
+
+    Similar sets are of like size, so each size class is joined with itself and
+    the next one up only.
+    """
     root = np.arange(len(sets))
-    if len(sets) < 2:
-        return root
-    tree = CountTree(sets)
-    for i in range(len(sets)):
-        near = tree.candidates(i, percent)
-        for j in np.sort(near[root[near] != root[i]]):
-            if root[i] != root[j]:
-                both = len(sets[i]) + len(sets[j])
-                shared = both - len(np.unique(np.concatenate([sets[i], sets[j]])))
-                if (100 + percent) * shared >= percent * both:
-                    low, high = sorted((root[i], root[j]))
-                    root[root == high] = low
+    size_class = np.floor(np.log([len(x) for x in sets]) / np.log(1.34)).astype(int)
+    for lowest in np.unique(size_class):
+        members = np.flatnonzero((size_class == lowest) | (size_class == lowest + 1))
+        if len(members) < 2:
+            continue
+        tree = CountTree([sets[i] for i in members])
+        pivot = int(tree.order[len(members) // 2])
+        for k in [pivot, *range(len(members))]:
+            i = members[k]
+            # Whatever lies outside the pivot's component looks for its own links into it.
+            if k != pivot and root[i] == root[members[pivot]]:
+                continue
+            near = members[tree.candidates(k, percent)]
+            for j in near[root[near] != root[i]]:
+                if root[i] != root[j]:
+                    both = len(sets[i]) + len(sets[j])
+                    shared = both - len(np.unique(np.concatenate([sets[i], sets[j]])))
+                    if (100 + percent) * shared >= percent * both:
+                        low, high = sorted((root[i], root[j]))
+                        root[root == high] = low
     return root
 
 
