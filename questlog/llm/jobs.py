@@ -24,7 +24,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 3, 1 and 2 in turn."""
-    docs = documents(spark, data_dir).select("doc_id", "source", "text")
+    docs = documents(spark, data_dir).select("doc_id", "source", mixing.word_count("text").alias("size"))
     mixed = mixing.mix_sources(docs, weights=(3, 1, 2), share=1.5)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken)

@@ -50,33 +50,31 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return levelled.select("key", "source_size", F.least("ceiling", share_of).alias("target"))
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: Sequence[float],
-    share: float,
-    most: float = 2.0,
-    seed: int = 0,
-    size: Column | None = None,
-) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``.
-
-    ``docs`` has ``doc_id``, ``source`` and ``text``; ``size`` is its number of
-    words unless another column is given.  ``copies`` is how often the mix
-    takes the document: 0 or more, and at most ``most`` rounded up.  A null text
-    has size 0, a null source is a source of its own, repeated rows are
-    documents of their own, and an empty table gives an empty result.  An input
-    column of the same name as an added one is replaced.  The same rows and
-    seed give the same mix, however they are partitioned.
+def word_count(text: str) -> Column:
+    """Number of words in column ``text``; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
+def mix_sources(docs: DataFrame, weights: Sequence[float], share: float, most: float = 2.0, seed: int = 0) -> DataFrame:
+    """``docs`` with ``source_size``, ``target`` and ``copies``.
+
+    ``docs`` has ``doc_id``, ``source`` and ``size`` (see ``word_count``), and
+    any other columns.  ``copies`` is how often the mix takes the document: 0 or
+    more, and at most ``most`` rounded up.  A null size counts as 0, a null
+    source is a source of its own, repeated rows are documents of their own, and
+    an empty table gives an empty result.  An input column of the same name as
+    an added one is replaced.  The same rows and seed give the same mix, however
+    they are partitioned.
     """
     names = docs.columns
-    words = F.coalesce(F.regexp_count("row.text", F.lit(WORD_PATTERN)), F.lit(0)) if size is None else size
-    sized = as_row(docs).withColumn("size", words.cast("long")).select(
+    sized = as_row(docs).withColumn("size", F.coalesce("row.size", F.lit(0))).select(
         "row",
         "size",
         F.col("row.source").alias("source"),
         F.coalesce(F.concat(F.lit("="), "row.source"), F.lit("")).alias("key"),
         F.floor(F.log2(F.col("size") + 1) * 8).cast("int").alias("size_class"),
         F.pmod(F.xxhash64("row.doc_id"), F.lit(SALTS)).cast("int").alias("salt"),
+        F.xxhash64("row").alias("tie"),
     )
     group = ["key", "size_class", "salt"]
     groups = sized.groupBy(*group).agg(
@@ -87,7 +85,7 @@ def mix_sources(
     offsets = groups.select(*group, F.coalesce(F.sum("documents").over(earlier), F.lit(0)).alias("before")).join(
         source_targets(sources, weights, share, most), "key"
     )
-    within = Window.partitionBy(*group).orderBy("size", "row.doc_id", F.xxhash64("row.text"))
+    within = Window.partitionBy(*group).orderBy("size", "tie")
     placed = sized.join(offsets, group).withColumn("place", F.col("before") + F.row_number().over(within))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
@@ -95,7 +93,7 @@ def mix_sources(
     return with_added(
         placed,
         names,
-        {"size": F.col("size"), "source_size": F.col("source_size"), "target": F.col("target"), "copies": copies},
+        {"source_size": F.col("source_size"), "target": F.col("target"), "copies": copies},
     )
 
 
