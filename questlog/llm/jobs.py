@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm import languages, mixing, near_duplicates, packing, vector_search
+from questlog.llm import language_model, languages, mixing, near_duplicates, packing, vector_search
 from questlog.llm.frames import materialise
 
 
@@ -48,3 +48,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", "text", "lang", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     profiles = languages.language_profiles(docs.where(~F.col("held_out")))
     return languages.identify(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a bigram model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scored = language_model.score_texts(documents(spark, data_dir), ~held_out)
+    return scored.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
