@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from questlog.llm.frames import materialise
 from questlog.llm.hashing import hashed_words, mix
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 CLASSES = 48  # of states, by the power of two of their count
 START, END = np.uint64(1), np.uint64(2)
 
