@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.sources.workspace import run_folder
@@ -28,3 +30,8 @@ def materialise(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     folder = run_folder(spark, job)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once for each row, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from questlog.llm.frames import let
+
 # Common words that anchor a signature, in English, German, French and Spanish.
 ANCHORS = """
 a an and are as at be by for from in is it of on that the this to was with
@@ -34,17 +36,13 @@ def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
     # An anchor is glued to the word after it, so that each array element is one content word.
     glued = F.regexp_replace(F.concat(F.lit(" "), words), f"(?<= )({'|'.join(dict.fromkeys(anchors))}) ", "$1+")
     spots = F.filter(F.split(F.trim(glued), " "), lambda word: word != "")
-    following = F.slice(spots, 2, F.greatest(F.size(spots), F.lit(1)))
-    chains = F.zip_with(
-        spots,
-        following,
-        lambda word, after: F.when(
-            F.contains(word, F.lit("+")) & after.isNotNull(),
-            F.hash(F.substring_index(word, "+", -2), F.substring_index(after, "+", -1)),
-        ),
+    chain = lambda word, after: F.when(
+        F.contains(word, F.lit("+")) & after.isNotNull(),
+        F.hash(F.substring_index(word, "+", -2), F.substring_index(after, "+", -1)),
     )
+    chains = let(spots, lambda x: F.zip_with(x, F.slice(x, 2, F.greatest(F.size(x), F.lit(1))), chain))
     found = F.array_sort(F.array_distinct(F.array_compact(chains)))
-    return F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(text)))
+    return let(found, lambda x: F.when(F.size(x) > 0, x).otherwise(F.array(F.hash(text))))
 
 
 def fingerprint(found: Column) -> Column:
