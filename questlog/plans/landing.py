@@ -112,7 +112,7 @@ def backfill(log: DataFrame, root: str, targets=TARGETS) -> None:
     a re-parse of the log.  The staging folder is removed afterwards.
     """
     spark = log.sparkSession
-    rows = landing_rows(log).where(F.col("target").isin(*targets))
+    rows = landing_rows(log)  # unfiltered: a filter on the target would parse each record again
     staging = run_folder(spark, "landing-staging")
     rows.write.partitionBy("target").parquet(staging)
     try:

@@ -15,23 +15,25 @@ the type, not from the first rows:
   null and the string ``'NULL'`` is a JSON integer (and one exists),
   ``boolean`` likewise, else ``string``.
 
-Inference runs in two passes: the distinct keys per type (a small result), then
-one grouped aggregate that profiles every key's values for all types at once.  Only that profile -- one row
-per key -- reaches the driver, where the column list is built.
-
-Publishing creates a missing table from a query at its own location, or
-replaces an existing table's rows matching columns by name, adding columns for
-new keys first, so no value ever moves to another column.
+Inference is one pass that counts the kinds of values of every key, for all types
+at once.  Only that profile -- one row per key -- reaches the driver, where the
+column list is built.
+
+Publishing creates a missing table from a query at its own location, or replaces
+an existing table's rows.  When its columns are no longer the ones the records
+need -- a new key, another type or another order -- the rows go to a new location
+and the table is registered anew there.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
 from questlog.functions import records as J
 from questlog.functions.records import EVENT_TYPES
@@ -92,13 +94,16 @@ def column_plan(event_type: str, profile: dict[str, tuple[int, int, int]]) -> li
 
     # Names: the record time first, then keys in ASCII order, claim a lower-cased name.
     naming_order = [(RECORD_TIME, True)] + sorted(((k, False) for k in keys), key=lambda e: _utf8_order(e[0]))
-    taken: dict[str, int] = {}
+    taken: set[str] = set()
     names: dict[tuple[str, bool], str] = {}
     for key, is_time in naming_order:
         base = _ascii_lower(key)
-        seen = taken.get(base, 0)
-        taken[base] = seen + 1
-        names[(key, is_time)] = base if seen == 0 else f"{base}_{seen + 1}"
+        name, n = base, 1
+        while name in taken:
+            n += 1
+            name = f"{base}_{n}"
+        taken.add(name)
+        names[(key, is_time)] = name
     return [
         ServingColumn(
             event_type,
@@ -135,38 +140,29 @@ def _keyed_struct(raw: Column, keys: list[str]) -> Column:
     return parsed.cast(positional)
 
 
+def _last_of_each_key(entries: Column) -> Column:
+    """JSON object entries without those that a later one of the same key replaces."""
+    later = lambda e, i: F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"])
+    keys = F.transform(entries, lambda e: e["key"])
+    repeated = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeated, F.filter(entries, lambda e, i: ~later(e, i))).otherwise(entries)
+
+
 def key_profiles(landed: dict[str, DataFrame]) -> dict[str, dict[str, tuple[int, int, int]]]:
-    """``{event_type: {key: (ints, booleans, others)}}`` over all landed raw events."""
-    union = None
-    for t, df in landed.items():
-        part = df.select(F.lit(t).alias("event_type"), "raw_event")
-        union = part if union is None else union.unionByName(part)
-    keys_rows = (
-        union.select("event_type", F.explode(F.json_object_keys("raw_event")).alias("k")).distinct().collect()
-    )
-    keys: dict[str, list[str]] = {t: [] for t in landed}
-    for r in keys_rows:
-        keys[r["event_type"]].append(r["k"])
-    all_keys = sorted({k for ks in keys.values() for k in ks}, key=_utf8_order)
+    """``{event_type: {key: (ints, booleans, others)}}`` over all landed raw events.
+
+    Each key of a record is a row, so one grouped pass takes any number of keys.
+    """
     profiles: dict[str, dict[str, tuple[int, int, int]]] = {t: {} for t in landed}
-    if not all_keys:
-        return profiles
-    parsed = union.select("event_type", _keyed_struct(F.col("raw_event"), all_keys).alias("p"))
-    # One small integer per key and record, computed once, then counted.
-    kinds = parsed.select("event_type", *[_value_kind(F.col(f"p.k{i}")).alias(f"v{i}") for i in range(len(all_keys))])
-    aggs = []
-    for i in range(len(all_keys)):
-        kind = F.col(f"v{i}")
-        aggs += [
-            F.count(F.when(kind == 1, 1)).alias(f"i{i}"),
-            F.count(F.when(kind == 2, 1)).alias(f"b{i}"),
-            F.count(F.when(kind == 3, 1)).alias(f"o{i}"),
-        ]
-    for row in kinds.groupBy("event_type").agg(*aggs).collect():
-        present = set(keys[row["event_type"]])
-        profiles[row["event_type"]] = {
-            k: (row[f"i{i}"], row[f"b{i}"], row[f"o{i}"]) for i, k in enumerate(all_keys) if k in present
-        }
+    parts = [df.select(F.lit(t).alias("event_type"), "raw_event") for t, df in landed.items()]
+    union = reduce(DataFrame.unionByName, parts)
+    parsed = F.from_json("raw_event", MapType(StringType(), VariantType()))
+    entries = union.select("event_type", F.map_entries(parsed).alias("entries"))
+    rows = entries.select("event_type", F.explode(_last_of_each_key(F.col("entries"))).alias("e"))
+    kinds = rows.select("event_type", F.col("e.key").alias("k"), _value_kind(F.col("e.value")).alias("kind"))
+    counts = [F.count(F.when(F.col("kind") == kind, 1)).alias(f"n{kind}") for kind in (1, 2, 3)]
+    for row in kinds.groupBy("event_type", "k").agg(*counts).collect():
+        profiles[row["event_type"]][row["k"]] = (row["n1"], row["n2"], row["n3"])
     return profiles
 
 
@@ -238,21 +234,23 @@ def _table_columns(spark: SparkSession, database: str, table: str) -> dict[str,
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 
 
-def replace_by_name(spark: SparkSession, df: DataFrame, database: str, table: str) -> None:
-    """Replace an existing table's rows, matching columns by name; add columns for new keys."""
-    existing = _table_columns(spark, database, table)
-    existing_lower = {k.lower(): v for k, v in existing.items()}
-    added = []
-    for f in df.schema.fields:
-        current = existing_lower.get(f.name.lower())
-        if current is None:
-            added.append(f"{_quote(f.name)} {f.dataType.simpleString()}")
-        elif current != f.dataType.simpleString():
-            raise ValueError(
-                f"column {f.name} of {database}.{table} is {current}, new rows need {f.dataType.simpleString()}"
-            )
-    if added:
-        spark.sql(f"ALTER TABLE {qualified(database, table)} ADD COLUMNS ({', '.join(added)})")
+def register_table(spark: SparkSession, database: str, table: str, schema: StructType, location: str) -> None:
+    """Point the catalog entry of an external Parquet table at ``location``, whose files may lie in subfolders."""
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
+    spark.sql(
+        f"CREATE TABLE {qualified(database, table)} ({columns}) USING parquet "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'"
+    )
+
+
+def replace_rows(spark: SparkSession, df: DataFrame, database: str, table: str) -> None:
+    """Replace an existing table's rows and, where they differ, its columns."""
+    if list(_table_columns(spark, database, table).items()) != [(f.name, f.dataType.simpleString()) for f in df.schema.fields]:
+        location = f"{table_location(spark, database, table).rstrip('/')}-{uuid.uuid4().hex[:10]}"
+        df.write.parquet(location)
+        register_table(spark, database, table, df.schema, location)
+        return
     view = f"questlog_publish_{uuid.uuid4().hex[:10]}"
     session = df.sparkSession
     df.createOrReplaceTempView(view)
@@ -284,7 +282,7 @@ def publish(
         if not exists and mode == "replace":
             raise ValueError(f"table {database}.{t} does not exist")
         if exists:
-            replace_by_name(spark, serving, database, t)
+            replace_rows(spark, serving, database, t)
         else:
             create_table(spark, serving, database, t, f"{location_root.rstrip('/')}/{t}")
     return plans

@@ -1,29 +1,24 @@
-"""Keep serving tables current as events land, appending instead of rewriting.
+"""Keep serving tables current as events land, adding files instead of rewriting.
 
 Each event type's landed folder is read as a file stream (only files the
 landing sink committed).  Every micro-batch:
 
-1. profiles the keys of its raw events and adds that profile to the stored
-   profiles of earlier batches, giving the column plan for everything seen so
-   far (the same rules as ``questlog.plans.publish``);
-2. creates the table when missing, or adds columns for keys first seen now;
-3. appends the batch's rows matching columns by name;
-4. stores its profile and a completion marker under the state folder.
-
-A batch whose marker exists is skipped when the stream replays it after a
-restart.  A failure between the append and the marker can repeat that batch's
-rows; ``publish_serving_tables`` rebuilds a table exactly.
-
-A key can change type mid-stream: a key seen only with ``'NULL'`` is a string
-until its first integer arrives.  Each batch records the names of the landed
-files it consumed (a short list), so such a batch rebuilds the table from
-exactly the files consumed so far, at a fresh location, instead of appending.
+1. profiles the keys of its raw events and adds that profile to those of earlier
+   batches, giving the column plan for everything seen so far (the same rules as
+   ``questlog.plans.publish``);
+2. writes its rows to a folder of its own below the table's;
+3. registers the table anew when its columns changed.
+
+When a key seen earlier changes its column's name or type, the batch instead
+writes all rows consumed so far to a new folder and moves the table there.
+
+Every step replaces what an earlier try of the same batch left, and looks only at
+what batches before it recorded.  A batch that is replayed after a stop, wherever
+it stopped, therefore leaves the table as if it had run once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,98 +27,70 @@ from questlog.plans import publish as P
 from questlog.plans.landing import landed_schema, target_path
 from questlog.streaming.landing import trigger_options
 
-PROFILE_SCHEMA = "json_key string, ints bigint, booleans bigint, others bigint"
-FILES_SCHEMA = "path string"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+PROFILE_SCHEMA = "json_key string, ints bigint, booleans bigint, others bigint, batch bigint"
+FILES_SCHEMA = "path string, folder string, batch bigint"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+def _earlier(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
+    """What batches before ``batch_id`` recorded in ``folder``."""
+    if not _exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).where(F.col("batch") < batch_id)
 
 
-def stored_profile(spark: SparkSession, profile_dir: str) -> dict[str, tuple[int, int, int]]:
-    if not _exists(spark, profile_dir):
-        return {}
-    rows = (
-        spark.read.schema(PROFILE_SCHEMA)
-        .parquet(profile_dir)
-        .groupBy("json_key")
-        .agg(F.sum("ints").alias("i"), F.sum("booleans").alias("b"), F.sum("others").alias("o"))
-        .collect()
-    )
-    return {r["json_key"]: (r["i"], r["b"], r["o"]) for r in rows}
+def _record(spark: SparkSession, rows: list[tuple], schema: str, folder: str, batch_id: int) -> None:
+    spark.createDataFrame(rows, schema).drop("batch").coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
-def _consumed_files(spark: SparkSession, files_dir: str) -> list[str]:
-    if not _exists(spark, files_dir):
-        return []
-    return [r[0] for r in spark.read.schema(FILES_SCHEMA).parquet(files_dir).select("path").collect()]
+def _earlier_profile(spark: SparkSession, folder: str, batch_id: int) -> dict[str, tuple[int, int, int]]:
+    sums = [F.sum(name) for name in ("ints", "booleans", "others")]
+    rows = _earlier(spark, folder, PROFILE_SCHEMA, batch_id).groupBy("json_key").agg(*sums).collect()
+    return {key: tuple(counts) for key, *counts in rows}
 
 
 def _add(a: dict, b: dict) -> dict:
-    out = dict(a)
-    for k, v in b.items():
-        old = out.get(k, (0, 0, 0))
-        out[k] = tuple(x + y for x, y in zip(old, v))
-    return out
+    return {k: tuple(x + y for x, y in zip(a.get(k, (0, 0, 0)), b.get(k, (0, 0, 0)))) for k in {**a, **b}}
 
 
 def refresh_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, event_type: str, database: str, location: str, state_dir: str
 ) -> None:
-    """Append one micro-batch of landed rows to the serving table of ``event_type``."""
-    marker = f"{state_dir}/done/{batch_id}"
-    if _exists(spark, marker):
-        return
+    """Add one micro-batch of landed rows to the serving table of ``event_type``."""
     profile_dir, files_dir = f"{state_dir}/profile", f"{state_dir}/files"
+    before = _earlier_profile(spark, profile_dir, batch_id)
+    own = P.key_profiles({event_type: batch})[event_type]
+    plan = P.column_plan(event_type, _add(before, own))
+    columns = {(c.json_key, c.is_record_time): (c.column_name, c.data_type) for c in plan}
+    moved = any(columns[c.json_key, c.is_record_time] != (c.column_name, c.data_type) for c in P.column_plan(event_type, before))
+
     files = [r[0] for r in batch.select(F.input_file_name()).distinct().collect()]
-    batch_profile = P.key_profiles({event_type: batch})[event_type]
-    plan = P.column_plan(event_type, _add(stored_profile(spark, profile_dir), batch_profile))
-    serving = P.serving_frame(batch, plan)
+    consumed = _earlier(spark, files_dir, FILES_SCHEMA, batch_id)
+    last = consumed.orderBy(F.desc("batch")).select("folder").first()
+    if moved and last:
+        folder = f"{location}/from-{batch_id}"
+        paths = [r[0] for r in consumed.select("path").collect()] + files
+        rows = spark.read.schema(landed_schema(event_type)).parquet(*paths)
+    else:
+        folder = last[0] if last else f"{location}/from-{batch_id}"
+        rows = batch
+    serving = P.serving_frame(rows, plan)
+    serving.write.mode("overwrite").parquet(f"{folder}/batch-{batch_id}")
+
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    if not P.table_exists(spark, database, event_type):
-        P.create_table(spark, serving, database, event_type, location)
+    wanted = [(f.name, f.dataType) for f in serving.schema.fields]
+    name = P.qualified(database, event_type)
+    current = P.table_exists(spark, database, event_type) and [(f.name, f.dataType) for f in spark.table(name).schema.fields]
+    if current != wanted or P.table_location(spark, database, event_type).rstrip("/").split("/")[-1] != folder.split("/")[-1]:
+        P.register_table(spark, database, event_type, serving.schema, folder)
     else:
-        existing = {f.name.lower(): f.dataType.simpleString() for f in spark.table(P.qualified(database, event_type)).schema}
-        added, changed = [], False
-        for f in serving.schema.fields:
-            have = existing.get(f.name.lower())
-            if have is None:
-                added.append(f"`{f.name}` {f.dataType.simpleString()}")
-            elif have != f.dataType.simpleString():
-                changed = True
-        if changed:
-            consumed = _consumed_files(spark, files_dir) + files
-            everything = spark.read.schema(landed_schema(event_type)).parquet(*consumed)
-            spark.sql(f"DROP TABLE {P.qualified(database, event_type)}")
-            P.create_table(spark, P.serving_frame(everything, plan), database, event_type, f"{location}-r{batch_id}")
-        else:
-            if added:
-                spark.sql(f"ALTER TABLE {P.qualified(database, event_type)} ADD COLUMNS ({', '.join(added)})")
-            view = f"questlog_refresh_{uuid.uuid4().hex[:10]}"
-            session = serving.sparkSession
-            serving.createOrReplaceTempView(view)
-            try:
-                session.sql(f"INSERT INTO {P.qualified(database, event_type)} BY NAME SELECT * FROM {view}")
-            finally:
-                session.catalog.dropTempView(view)
-    spark.createDataFrame([(f,) for f in files], FILES_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{files_dir}/batch={batch_id}"
-    )
-    rows = [(k, *v) for k, v in batch_profile.items()]
-    spark.createDataFrame(rows, PROFILE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{profile_dir}/batch={batch_id}")
-    _touch(spark, marker)
+        spark.catalog.refreshTable(name)
+    _record(spark, [(key, *counts, batch_id) for key, counts in own.items()], PROFILE_SCHEMA, profile_dir, batch_id)
+    _record(spark, [(path, folder, batch_id) for path in files], FILES_SCHEMA, files_dir, batch_id)
 
 
 def start_serving_refresh(
