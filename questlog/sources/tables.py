@@ -101,7 +101,13 @@ def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "request_log"))
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse JSON objects that repeat a key, at any depth; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return spread(read_table(spark, data_dir, "event_log"))
 
 
