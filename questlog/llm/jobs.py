@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm import language_model, languages, mixing, near_duplicates, packing, vector_search
+from questlog.llm import language_model, languages, licenses, mixing, near_duplicates, packing, vector_search
 from questlog.llm.frames import materialise
 
 
@@ -57,3 +57,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def find_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in all documents, and where they stand."""
+    return licenses.find_licenses(documents(spark, data_dir))
