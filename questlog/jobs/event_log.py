@@ -168,7 +168,7 @@ def approx_host_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def guild_switches_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each player moves to a different guild."""
-    return P.guild_switches_per_host(_typed(spark, data_dir, *GUILD))
+    return P.guild_switches_per_host(P.joins_with_previous_guild(_typed(spark, data_dir, *GUILD)))
 
 
 def guild_churn_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +176,11 @@ def guild_churn_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.guild_churn_per_day(P.joins_with_previous_guild(_typed(spark, data_dir, *GUILD)))
 
 
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and UTC week, the share of buyers who bought it again within seven days."""
+    return P.repeat_purchase_rate(_typed(spark, data_dir, *PURCHASES))
+
+
 def first_purchase_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's first successful purchase."""
     return P.first_purchase_per_host(_typed(spark, data_dir, *PURCHASES))

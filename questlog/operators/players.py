@@ -5,11 +5,11 @@ host's events into one task:
 
 * totals, first and latest events use two-phase aggregates
   (``min``/``max`` of a struct ordered by time, partition, offset);
-* questions that follow a host's events in time order (sessions, guild
-  switches) cut each host's history into time buckets: an hour each, and an
-  hour that holds too many rows is cut into finer time slices.  Each bucket is
-  ordered on its own; what crosses a bucket boundary is carried by a small
-  per-bucket table and a window over buckets.
+* sessions and repeat purchases first sum up each host's records per stretch of
+  time, so short that no session can end inside it; only these sums are then
+  followed in time order;
+* the previous guild of each join is looked up in steps: within a slice of one
+  instant, then within a minute, then along the host's minutes.
 """
 
 from __future__ import annotations
@@ -19,54 +19,14 @@ from pyspark.sql import functions as F
 
 from questlog.functions.records import PURCHASE_TYPES
 from questlog.functions.times import utc_date
-from questlog.operators.joins import bounded_broadcast
-from questlog.sources.workspace import checkpoint_root
+from questlog.sources.workspace import materialise
 
 # Idle time that ends a play session.
 SESSION_GAP_SECONDS = 30 * 60
-# Width of the time buckets used to follow a host's events in order.
-BUCKET_SECONDS = 3600
-# Rows a bucket may hold before it is cut into finer time slices.
-MAX_BUCKET_ROWS = 1_000_000
-# Extra slices per hot bucket beyond rows / MAX_BUCKET_ROWS, for bursts within it.
-SLICE_HEADROOM = 16
-# Most slices one bucket is cut into; slice numbers stay below it.
-MAX_SLICES = 1 << 20
-
-
-def _materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back.
-
-    The ordered questions read their narrow per-record rows twice (per-record
-    windows and the per-bucket table); the checkpoint parses the event log
-    once, survives lost executors and cuts the lineage.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _time_slices(rec: DataFrame, bucket_seconds: int, max_rows: int) -> DataFrame:
-    """Add ``bucket``, a host's time slice of each row (``t``, microseconds), ordered like time.
-
-    A ``(host, bucket_seconds)`` window is one slice unless it holds more than
-    ``max_rows`` rows; then it is cut into a power of two of equal slices, about
-    ``SLICE_HEADROOM`` times as many as the row count asks for, at most
-    ``MAX_SLICES``.  The table of hot windows has at most total rows /
-    ``max_rows`` entries and is broadcast behind a size check.
-    """
-    width = bucket_seconds * 1_000_000
-    rec = rec.withColumn("_window", F.floor(F.col("t") / F.lit(width)))
-    wanted = F.ceil(F.log2(F.col("_n") * F.lit(SLICE_HEADROOM) / F.lit(max_rows)))
-    hot = (
-        rec.groupBy("host", "_window")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > max_rows)
-        .select("host", "_window", F.least(F.pow(F.lit(2.0), wanted).cast("bigint"), F.lit(MAX_SLICES).cast("bigint")).alias("_parts"))
-    )
-    rec = rec.join(bounded_broadcast(hot), ["host", "_window"], "left")
-    parts = F.coalesce(F.col("_parts"), F.lit(1).cast("bigint"))
-    within = F.floor((F.col("t") - F.col("_window") * F.lit(width)) * parts / F.lit(width))
-    return rec.withColumn("bucket", (F.col("_window") * F.lit(MAX_SLICES) + within).cast("bigint")).drop("_window", "_parts")
+# How soon a purchase of the same item counts as a repeat.
+REPEAT_HOURS = 7 * 24
+# Offsets of one topic partition that are followed together within an instant.
+OFFSETS_PER_SLICE = 100_000
 
 
 def purchases_per_host(typed: DataFrame) -> DataFrame:
@@ -221,95 +181,59 @@ def current_members_per_guild(current: DataFrame) -> DataFrame:
     )
 
 
-def sessionized(
-    typed: DataFrame,
-    counts: dict,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    bucket_seconds: int = BUCKET_SECONDS,
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
-) -> DataFrame:
-    """``(host, t, n, <counts>, session)``: one row per host and instant, with its session number.
-
-    ``t`` is the record time in microseconds and ``n`` the records at it;
-    ``counts`` maps names to integer columns summed over those records.  A
-    session is a maximal run of a host's records, in record-time order, where
-    each follows the previous one by at most ``gap_seconds``; ``session``
-    numbers a host's sessions in time order.
-
-    Records of one host at the same instant are counted together first (a
-    two-phase aggregate), so a time slice holds at most one row per
-    microsecond.  Per-bucket facts are window aggregates over the
-    ``(host, bucket)`` partitions, and only the small per-bucket table is
-    ordered per host.
+def _bought() -> Column:
+    return F.col("event_type").isin(*PURCHASE_TYPES) & F.col("succeeded")
+
+
+def _sessions(typed: DataFrame, gap_seconds: int) -> DataFrame:
+    """One row per play session, with times in microseconds and null for what did not happen.
+
+    A session is a maximal run of a host's records, in record-time order, where
+    each follows the previous one by at most ``gap_seconds``.  Records are
+    first summed up per host and stretch of ``gap_seconds``.  Two records of a
+    stretch are always in the same session, so sessions are runs of stretches,
+    of which a host has few however many records it sends.
     """
     gap = gap_seconds * 1_000_000
-    rec = (
+    joined = (F.col("event_type") == "join_guild") & F.col("succeeded")
+    t = F.unix_micros("timestamp")
+    stretches = (
         typed.where(F.col("host").isNotNull())
-        .select("host", F.unix_micros("timestamp").alias("t"), *[c.cast("int").alias(k) for k, c in counts.items()])
-        .groupBy("host", "t")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(k).alias(k) for k in counts])
-    )
-    rec = _time_slices(_materialized(rec), bucket_seconds, max_bucket_rows)
-    ordered = Window.partitionBy("host", "bucket").orderBy("t")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("host", "bucket")
-    rec = rec.withColumn("brk", F.coalesce(((F.col("t") - F.lag("t").over(ordered)) > gap).cast("int"), F.lit(0)))
-    rec = (
-        rec.withColumn("brk_run", F.sum("brk").over(running))
-        .withColumn("pos", F.row_number().over(ordered))
-        .withColumn("first_t", F.min("t").over(whole))
-        .withColumn("last_t", F.max("t").over(whole))
-        .withColumn("brks", F.sum("brk").over(whole))
+        .groupBy("host", F.floor(t / F.lit(gap)).alias("stretch"))
+        .agg(
+            F.min(t).alias("start"),
+            F.max(t).alias("end"),
+            F.count("*").alias("events"),
+            F.count_if(joined).alias("joins"),
+            F.count_if(_bought()).alias("purchases"),
+            F.min(F.when(joined, t)).alias("first_join"),
+            F.max(F.when(_bought(), t)).alias("last_purchase"),
+        )
     )
-    buckets = rec.where(F.col("pos") == 1).select("host", "bucket", "first_t", "last_t", "brks")
-    by_bucket = Window.partitionBy("host").orderBy("bucket")
-    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("last_t").over(by_bucket)
-    buckets = buckets.withColumn(
-        "opens", F.when(prev_last.isNull() | ((F.col("first_t") - prev_last) > gap), 1).otherwise(0)
+    in_time = Window.partitionBy("host").orderBy("stretch")
+    opens = F.coalesce(F.col("start") - F.lag("end").over(in_time) > gap, F.lit(True))
+    numbered = stretches.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(in_time))
+    return numbered.groupBy("host", "session").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        *[F.sum(name).alias(name) for name in ("events", "joins", "purchases")],
+        F.min("first_join").alias("first_join"),
+        F.max("last_purchase").alias("last_purchase"),
     )
-    buckets = buckets.withColumn("base", F.coalesce(F.sum(F.col("opens") + F.col("brks")).over(before), F.lit(0)))
-    joined = rec.join(buckets.select("host", "bucket", "opens", "base"), ["host", "bucket"])
-    session = F.col("base") + F.col("opens") + F.col("brk_run")
-    return joined.select("host", "t", "n", *counts, session.alias("session"))
 
 
-def _bought() -> Column:
-    return F.col("event_type").isin(*PURCHASE_TYPES) & F.col("succeeded")
-
-
-def host_sessions(
-    typed: DataFrame,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    bucket_seconds: int = BUCKET_SECONDS,
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
-) -> DataFrame:
+def host_sessions(typed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """``(host, session_start, session_end, events, purchases)``, one row per play session."""
-    rec = sessionized(typed, {"bought": _bought()}, gap_seconds, bucket_seconds, max_bucket_rows)
-    return (
-        rec.groupBy("host", "session")
-        .agg(
-            F.min("t").alias("s"),
-            F.max("t").alias("e"),
-            F.sum("n").cast("bigint").alias("events"),
-            F.sum("bought").cast("bigint").alias("purchases"),
-        )
-        .select(
-            "host",
-            F.timestamp_micros("s").alias("session_start"),
-            F.timestamp_micros("e").alias("session_end"),
-            "events",
-            "purchases",
-        )
+    return _sessions(typed, gap_seconds).select(
+        "host",
+        F.timestamp_micros("start").alias("session_start"),
+        F.timestamp_micros("end").alias("session_end"),
+        "events",
+        "purchases",
     )
 
 
-def session_purchase_funnel(
-    typed: DataFrame,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    bucket_seconds: int = BUCKET_SECONDS,
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
-) -> DataFrame:
+def session_purchase_funnel(typed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """``(host, session_start, session_end, events, joins, purchases, first_join_at, bought_after_join)``.
 
     Per play session (as in ``host_sessions``): successful guild joins and
@@ -317,102 +241,95 @@ def session_purchase_funnel(
     successful purchase followed it later in the same session.  The share of
     sessions that buy after joining measures how much guilds drive spending.
     """
-    joined = (F.col("event_type") == "join_guild") & F.col("succeeded")
-    rec = sessionized(typed, {"bought": _bought(), "joined": joined}, gap_seconds, bucket_seconds, max_bucket_rows)
-    agg = rec.groupBy("host", "session").agg(
-        F.min("t").alias("s"),
-        F.max("t").alias("e"),
-        F.sum("n").cast("bigint").alias("events"),
-        F.sum("joined").cast("bigint").alias("joins"),
-        F.sum("bought").cast("bigint").alias("purchases"),
-        F.min(F.when(F.col("joined") > 0, F.col("t"))).alias("first_join"),
-        F.max(F.when(F.col("bought") > 0, F.col("t"))).alias("last_buy"),
-    )
-    return agg.select(
+    return _sessions(typed, gap_seconds).select(
         "host",
-        F.timestamp_micros("s").alias("session_start"),
-        F.timestamp_micros("e").alias("session_end"),
+        F.timestamp_micros("start").alias("session_start"),
+        F.timestamp_micros("end").alias("session_end"),
         "events",
         "joins",
         "purchases",
         F.timestamp_micros("first_join").alias("first_join_at"),
-        F.coalesce(F.col("last_buy") > F.col("first_join"), F.lit(False)).alias("bought_after_join"),
+        F.coalesce(F.col("last_purchase") > F.col("first_join"), F.lit(False)).alias("bought_after_join"),
     )
 
 
-def guild_switches_per_host(
-    typed: DataFrame, bucket_seconds: int = BUCKET_SECONDS, max_bucket_rows: int = MAX_BUCKET_ROWS
-) -> DataFrame:
-    """``(host, joins, guilds, switches)`` from successful joins in time order.
+def repeat_purchase_rate(typed: DataFrame, within_hours: int = REPEAT_HOURS) -> DataFrame:
+    """``(event_type, id, week_start, buyers, repeat_buyers, repeat_rate)`` per item and UTC week.
 
-    A switch is a join whose guild id differs from the host's previous join
-    (order: record time, then partition, then offset).
+    A repeat buyer bought the item that week and again at most ``within_hours``
+    (a day or more) later, be it in the next week.  Purchases are first summed
+    up per host, item and UTC day: two on one day are a repeat, and a single one
+    is followed by the first of the next day with any.
     """
-    joins = successful_joins(typed).where(F.col("id").isNotNull() & F.col("host").isNotNull())
-    rec = joins.select("host", F.unix_micros("timestamp").alias("t"), "partition", "offset", "id")
-    rec = _time_slices(_materialized(rec), bucket_seconds, max_bucket_rows)
-    rec = rec.select("host", F.struct("t", "partition", "offset").alias("pos"), "id", "bucket")
-    ordered = Window.partitionBy("host", "bucket").orderBy("pos")
-    whole = Window.partitionBy("host", "bucket")
-    rec = (
-        rec.withColumn("sw", F.coalesce((F.col("id") != F.lag("id").over(ordered)).cast("int"), F.lit(0)))
-        .withColumn("first_id", F.first("id").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .withColumn("last_id", F.last("id").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .withColumn("n", F.row_number().over(ordered))
-        .withColumn("sw_total", F.sum("sw").over(whole))
-        .withColumn("joins", F.count(F.lit(1)).over(whole))
+    if within_hours < 24:
+        raise ValueError("two purchases on one day must count as a repeat")
+    bought = typed.where(_bought() & F.col("id").isNotNull() & F.col("host").isNotNull())
+    item = ["event_type", "id"]
+    days = bought.groupBy(*item, "host", utc_date(F.col("timestamp")).alias("day")).agg(
+        F.count("*").alias("purchases"),
+        F.min(F.unix_micros("timestamp")).alias("first"),
+        F.max(F.unix_micros("timestamp")).alias("last"),
     )
-    buckets = rec.where(F.col("n") == 1).select("host", "bucket", "first_id", "last_id", "sw_total", "joins")
-    by_bucket = Window.partitionBy("host").orderBy("bucket")
-    prev_last = F.lag("last_id").over(by_bucket)
-    buckets = buckets.withColumn("cross", F.coalesce((F.col("first_id") != prev_last).cast("int"), F.lit(0)))
-    totals = buckets.groupBy("host").agg(
-        F.sum("joins").cast("bigint").alias("joins"),
-        F.sum(F.col("sw_total") + F.col("cross")).cast("bigint").alias("switches"),
+    following = F.lead("first").over(Window.partitionBy(*item, "host").orderBy("day"))
+    soon = F.coalesce(following - F.col("last") <= within_hours * 3_600_000_000, F.lit(False))
+    repeats = days.select(*item, "host", F.trunc("day", "week").alias("week_start"), ((F.col("purchases") > 1) | soon).alias("again"))
+    buyers = repeats.groupBy(*item, "host", "week_start").agg(F.max("again").alias("again"))
+    return (
+        buyers.groupBy(*item, "week_start")
+        .agg(F.count("*").alias("buyers"), F.count_if("again").alias("repeat_buyers"))
+        .withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
     )
-    guilds = rec.select("host", "id").groupBy("host").agg(F.countDistinct("id").alias("guilds"))
-    return totals.join(guilds, "host").select("host", "joins", "guilds", "switches")
 
 
-def joins_with_previous_guild(
-    typed: DataFrame, bucket_seconds: int = BUCKET_SECONDS, max_bucket_rows: int = MAX_BUCKET_ROWS
-) -> DataFrame:
+def joins_with_previous_guild(typed: DataFrame, offsets_per_slice: int = OFFSETS_PER_SLICE) -> DataFrame:
     """Successful joins with the host's previous join: ``(host, timestamp, guild_id, guild_name, prev_id, prev_name)``.
 
     Joins are ordered per host by record time, then partition, then offset;
-    ``prev_id`` and ``prev_name`` are null for a host's first join.  Within a
-    bucket the previous join is a ``lag``; the first join of a bucket takes the
-    last join of the host's previous non-empty bucket from the small
-    per-bucket table.
+    ``prev_id`` and ``prev_name`` are null for a host's first join.  Each step
+    follows the joins within ever longer parts of a host's history.  A join
+    that is not the first of its part has its previous one there; the first
+    one goes on to the next step, together with the part's last join.
     """
+    spark = typed.sparkSession
     joins = successful_joins(typed).where(F.col("id").isNotNull() & F.col("host").isNotNull())
-    rec = joins.select(
-        "host", F.unix_micros("timestamp").alias("t"), "partition", "offset", F.col("id").alias("guild_id"), "guild_name"
+    join = F.struct(
+        F.unix_micros("timestamp").alias("t"), "partition", "offset", F.col("id").alias("guild_id"), "guild_name"
     )
-    rec = _time_slices(_materialized(rec), bucket_seconds, max_bucket_rows)
-    ordered = Window.partitionBy("host", "bucket").orderBy("t", "partition", "offset")
-    rec = (
-        rec.withColumn("n", F.row_number().over(ordered))
-        .withColumn("lag_id", F.lag("guild_id").over(ordered))
-        .withColumn("lag_name", F.lag("guild_name").over(ordered))
-    )
-    last = F.max(F.struct("t", "partition", "offset", "guild_id", "guild_name"))
-    buckets = rec.groupBy("host", "bucket").agg(last.alias("last"))
-    by_bucket = Window.partitionBy("host").orderBy("bucket")
-    carried = buckets.select(
+    runs = joins.select("host", join.alias("first"), join.alias("last"))
+    at = lambda name: F.col("first")[name]
+    steps = [
+        [at("t").alias("t"), at("partition").alias("partition"), F.floor(at("offset") / offsets_per_slice).alias("slice")],
+        [F.floor(at("t") / 60_000_000).alias("minute")],
+        [],
+    ]
+    found = []
+    for part in steps:
+        order = Window.partitionBy("host", *part).orderBy("first", "last")
+        followed = materialise(spark, runs.withColumn("previous", F.lag("last").over(order)), "joins-in-order")
+        found.append(followed.where("previous is not null").select("host", "first", "previous"))
+        runs = followed.groupBy("host", *part).agg(F.min("first").alias("first"), F.max("last").alias("last")).select("host", "first", "last")
+    every = runs.select("host", "first", F.lit(None).alias("previous"))
+    for rows in found:
+        every = every.union(rows)
+    return every.select(
         "host",
-        "bucket",
-        F.lag(F.col("last.guild_id")).over(by_bucket).alias("carry_id"),
-        F.lag(F.col("last.guild_name")).over(by_bucket).alias("carry_name"),
+        F.timestamp_micros("first.t").alias("timestamp"),
+        "first.guild_id",
+        "first.guild_name",
+        F.col("previous.guild_id").alias("prev_id"),
+        F.col("previous.guild_name").alias("prev_name"),
     )
-    first = F.col("n") == 1
-    return rec.join(carried, ["host", "bucket"], "left").select(
-        "host",
-        F.timestamp_micros("t").alias("timestamp"),
-        "guild_id",
-        "guild_name",
-        F.when(first, F.col("carry_id")).otherwise(F.col("lag_id")).alias("prev_id"),
-        F.when(first, F.col("carry_name")).otherwise(F.col("lag_name")).alias("prev_name"),
+
+
+def guild_switches_per_host(moves: DataFrame) -> DataFrame:
+    """``(host, joins, guilds, switches)``; a switch is a join whose guild differs from the previous join's.
+
+    ``moves`` comes from ``joins_with_previous_guild``.
+    """
+    return moves.groupBy("host").agg(
+        F.count("*").alias("joins"),
+        F.countDistinct("guild_id").alias("guilds"),
+        F.count_if(F.col("prev_id") != F.col("guild_id")).alias("switches"),
     )
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField,
 from questlog.functions.records import EVENT_TYPES, REJECTED, TARGETS
 from questlog.functions.times import utc_text
 from questlog.operators import records as R
-from questlog.sources.workspace import remove_run_folder, run_folder
+from questlog.sources.workspace import run_folder
 
 _SQL_TYPES = {"int": IntegerType(), "string": StringType(), "boolean": BooleanType()}
 
@@ -109,18 +109,15 @@ def backfill(log: DataFrame, root: str, targets=TARGETS) -> None:
     folder under the session's checkpoint folder, partitioned by target.  Each
     output then reads only its own partition, so the outputs together read the
     staged rows once, and a lost executor costs a re-read of staged files, not
-    a re-parse of the log.  The staging folder is removed afterwards.
+    a re-parse of the log.
     """
     spark = log.sparkSession
     rows = landing_rows(log)  # unfiltered: a filter on the target would parse each record again
     staging = run_folder(spark, "landing-staging")
     rows.write.partitionBy("target").parquet(staging)
-    try:
-        staged = spark.read.schema(rows.schema).parquet(staging)
-        for target in targets:
-            output_rows(staged, target).write.mode("overwrite").parquet(target_path(root, target))
-    finally:
-        remove_run_folder(spark, staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    for target in targets:
+        output_rows(staged, target).write.mode("overwrite").parquet(target_path(root, target))
 
 
 def landed_counts(spark: SparkSession, root: str) -> DataFrame:

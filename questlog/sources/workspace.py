@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,10 +42,8 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def remove_run_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that ``run_folder`` handed out to this run, once its data is no longer read."""
-    if "/questlog/" not in folder:
-        raise ValueError(f"not a run folder: {folder}")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+def materialise(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a run folder and read back, which cuts its lineage."""
+    folder = run_folder(spark, job)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -1,8 +1,9 @@
 import collections
-from datetime import timedelta
+from datetime import date, datetime, timedelta, timezone
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from questlog.operators import analytics as A
 from questlog.operators import players as P
@@ -116,10 +117,6 @@ def test_membership_and_first_purchase(world):
     assert got_f == {h: v[1:] for h, v in first.items()}
 
 
-# (bucket width in seconds, rows a bucket may hold before it is sliced)
-SLICINGS = ((600, P.MAX_BUCKET_ROWS), (3600, 1))
-
-
 def test_sessions_and_switches_match_ordered_scan(world):
     _, _, typed, _, rows = world
     by_host = collections.defaultdict(list)
@@ -139,15 +136,9 @@ def test_sessions_and_switches_match_ordered_scan(world):
             bought += r["event_type"] in model.PURCHASES and r["succeeded"]
             prev = r["timestamp"]
         want.add((h, start, prev, n, bought))
-    # A small bucket width forces sessions across many bucket boundaries; a
-    # bucket row limit of 1 cuts every bucket with two rows into time slices.
     norm = {(h, s.timestamp(), e.timestamp(), n, b) for h, s, e, n, b in want}
-    for width, limit in SLICINGS:
-        got = {
-            (r["host"], r["session_start"], r["session_end"], r["events"], r["purchases"])
-            for r in P.host_sessions(typed, bucket_seconds=width, max_bucket_rows=limit).collect()
-        }
-        assert {(h, s.timestamp(), e.timestamp(), n, b) for h, s, e, n, b in got} == norm, (width, limit)
+    got = {tuple(r) for r in P.host_sessions(typed).collect()}
+    assert {(h, s.timestamp(), e.timestamp(), n, b) for h, s, e, n, b in got} == norm
 
     switches = {}
     for h, rs in by_host.items():
@@ -158,12 +149,9 @@ def test_sessions_and_switches_match_ordered_scan(world):
         if js:
             sw = sum(1 for a, b in zip(js, js[1:]) if a["id"] != b["id"])
             switches[h] = (len(js), len({r["id"] for r in js}), sw)
-    for width, limit in SLICINGS:
-        got_s = {
-            r["host"]: (r["joins"], r["guilds"], r["switches"])
-            for r in P.guild_switches_per_host(typed, bucket_seconds=width, max_bucket_rows=limit).collect()
-        }
-        assert got_s == switches, (width, limit)
+    for offsets in (P.OFFSETS_PER_SLICE, 1):
+        moves = P.joins_with_previous_guild(typed, offsets_per_slice=offsets)
+        assert {r["host"]: tuple(r)[1:] for r in P.guild_switches_per_host(moves).collect()} == switches, offsets
 
 
 def test_approximations_within_bounds(world):
@@ -314,13 +302,12 @@ def test_session_purchase_funnel_matches_ordered_scan(world):
                 (h, ss[0]["timestamp"].timestamp(), ss[-1]["timestamp"].timestamp(), len(ss), len(joins), len(buys),
                  first_join.timestamp() if first_join else None, after)
             )
-    for width, limit in SLICINGS:
-        got = {
-            (r["host"], r["session_start"].timestamp(), r["session_end"].timestamp(), r["events"], r["joins"],
-             r["purchases"], r["first_join_at"].timestamp() if r["first_join_at"] else None, r["bought_after_join"])
-            for r in P.session_purchase_funnel(typed, bucket_seconds=width, max_bucket_rows=limit).collect()
-        }
-        assert got == want, (width, limit)
+    got = {
+        (r["host"], r["session_start"].timestamp(), r["session_end"].timestamp(), r["events"], r["joins"],
+         r["purchases"], r["first_join_at"].timestamp() if r["first_join_at"] else None, r["bought_after_join"])
+        for r in P.session_purchase_funnel(typed).collect()
+    }
+    assert got == want
 
 
 def test_failure_rate_by_client(world):
@@ -370,10 +357,40 @@ def test_guild_churn_matches_ordered_scan(world):
         k: (min((n for n in v["names"] if n is not None), default=None), v["joins"], len(v["joiners"]), v["arrivals"], v["departures"])
         for k, v in acc.items()
     }
-    for width, limit in SLICINGS:
-        moves = P.joins_with_previous_guild(typed, bucket_seconds=width, max_bucket_rows=limit)
-        got = {
-            (r["day"], r["guild_id"]): (r["guild_name"], r["joins"], r["joiners"], r["arrivals"], r["departures"])
-            for r in P.guild_churn_per_day(moves).collect()
-        }
-        assert got == want, (width, limit)
+    got = {
+        (r["day"], r["guild_id"]): (r["guild_name"], r["joins"], r["joiners"], r["arrivals"], r["departures"])
+        for r in P.guild_churn_per_day(P.joins_with_previous_guild(typed)).collect()
+    }
+    assert got == want
+
+
+def _repeat_rates(purchases):
+    """``purchases`` are (event type, id, host, time); each is compared with all others of its host and item."""
+    buyers, again = collections.defaultdict(set), collections.defaultdict(set)
+    by_buyer = collections.defaultdict(list)
+    for et, item, host, t in purchases:
+        by_buyer[et, item, host].append(t)
+    for (et, item, host), times in by_buyer.items():
+        for i, t in enumerate(times):
+            week = t.date() - timedelta(days=t.weekday())
+            buyers[et, item, week].add(host)
+            if any(j != i and timedelta(0) <= u - t <= timedelta(hours=168) for j, u in enumerate(times)):
+                again[et, item, week].add(host)
+    return {key: (len(hosts), len(again[key]), len(again[key]) / len(hosts)) for key, hosts in buyers.items()}
+
+
+def test_repeat_purchase_rate(world):
+    _, _, typed, _, rows = world
+    bought = [r for r in rows if r["event_type"] in model.PURCHASES and r["succeeded"] and r["id"] is not None and r["host"] is not None]
+    want = _repeat_rates((r["event_type"], r["id"], r["host"], r["timestamp"]) for r in bought)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in P.repeat_purchase_rate(typed).collect()} == want
+
+
+def test_repeat_purchases_at_the_edges(spark):
+    sunday = datetime(2025, 3, 9, 23, 59, 59, tzinfo=timezone.utc)
+    # Made-up purchases: exactly 168 hours apart, a second more, at the same instant, and across a week's end.
+    after = {"exact": 7 * 86400, "late": 7 * 86400 + 1, "same": 0, "next": 2}
+    purchases = [("purchase_health", 1, host, sunday + timedelta(seconds=s)) for host, later in after.items() for s in (0, later)]
+    table = spark.createDataFrame(purchases, "event_type string, id long, host string, timestamp timestamp").withColumn("succeeded", F.lit(True))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in P.repeat_purchase_rate(table).collect()}
+    assert got == _repeat_rates(purchases) and got["purchase_health", 1, date(2025, 3, 3)][:2] == (4, 3)
