@@ -14,7 +14,7 @@ from questlog.operators.requests import catalogue_items, enrich
 from questlog.plans import landing as L
 from questlog.sources.tables import EVENT_LOG_SCHEMA, catalogues, event_log, request_log
 from questlog.sources.workspace import run_folder
-from questlog.streaming.landing import land_stream
+from questlog.streaming.landing import land_arrived, land_stream
 
 
 def write_event_records(events: DataFrame, log_dir: str) -> None:
@@ -38,9 +38,14 @@ def backfill_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the event log read as a stream; row count per target after the stream."""
+    """Land the event log read as a stream, a micro-batch every 3 seconds; row count per target.
+
+    When everything that has arrived is landed, one sink is stopped, which ends the job.
+    """
     run = run_folder(spark, "land")
-    land_stream(spark, data_dir, f"{run}/landed", f"{run}/checkpoints", glob="event_log.parquet")
+    land_arrived(
+        land_stream(spark, data_dir, f"{run}/landed", f"{run}/checkpoints", glob="event_log.parquet", available_now=False)
+    )
     return L.landed_counts(spark, f"{run}/landed")
 
 

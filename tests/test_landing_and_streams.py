@@ -73,19 +73,22 @@ def test_running_aggregates_across_batches_and_restart(spark, sf_small, scratch)
     rows = [r for r in event_log(spark, sf_small).collect()]
     incoming = f"{scratch}/in"
     half = len(rows) // 2
-    _write_part(spark, rows[:half], incoming)
+    for i in range(3):
+        _write_part(spark, rows[i:half:3], incoming)
     cases = [
         (S.ids_per_guild_stream, ["guild_name"], ids_per_guild(R.typed_events(event_log(spark, sf_small)))),
         (S.purchase_totals_per_host_stream, ["host"], purchases_per_host(R.typed_events(event_log(spark, sf_small)))),
     ]
     for i, (build, keys, _) in enumerate(cases):
         agg = build(event_log_stream(spark, incoming, max_files_per_trigger=1))
-        await_all([S.start_changelog(agg, f"{scratch}/changes{i}", f"{scratch}/ck{i}")])
+        await_all([S.start_changelog(agg, keys, f"{scratch}/changes{i}", f"{scratch}/ck{i}", snapshot_every=2)])
     _write_part(spark, rows[half:], incoming)
     for i, (build, keys, want) in enumerate(cases):
         agg = build(event_log_stream(spark, incoming, max_files_per_trigger=1))
-        await_all([S.start_changelog(agg, f"{scratch}/changes{i}", f"{scratch}/ck{i}")])
+        await_all([S.start_changelog(agg, keys, f"{scratch}/changes{i}", f"{scratch}/ck{i}", snapshot_every=2)])
         got = S.current_state(spark, f"{scratch}/changes{i}", agg.schema, keys)
+        # Four batches or more were written; one snapshot and at most one batch since are read.
+        assert len(S.changelog_parts(spark, f"{scratch}/changes{i}")) <= 2 < len(os.listdir(f"{scratch}/changes{i}"))
         assert sorted(map(tuple, got.select(*want.columns).collect()), key=repr) == sorted(
             map(tuple, want.collect()), key=repr
         )
@@ -99,7 +102,7 @@ def test_minute_counts_count_late_records(spark, scratch):
     _write_part(spark, [make(0, base, b'{"event_type":"default"}'), make(1, base, b"{bad")], incoming)
     def run():
         agg = S.event_counts_per_minute_stream(event_log_stream(spark, incoming))
-        await_all([S.start_changelog(agg, f"{scratch}/changes", f"{scratch}/ck")])
+        await_all([S.start_changelog(agg, ["window_start", "window_end", "target"], f"{scratch}/changes", f"{scratch}/ck")])
         return agg.schema
 
     run()
