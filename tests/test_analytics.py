@@ -55,6 +55,36 @@ def test_counts_and_means(world):
         assert _approx(got[k], sum(vals) / len(vals) if vals else None)
 
 
+def test_health_by_id(world):
+    _, _, typed, _, rows = world
+    health = collections.defaultdict(list)
+    for r in rows:
+        if r["event_type"] == "purchase_health":
+            health[r["id"]] += [r["health"]] if r["health"] is not None else []
+    got = dict(A.avg_health_by_id(typed).collect())
+    assert set(got) == set(health)
+    assert all(_approx(got[k], sum(v) / len(v) if v else None) for k, v in health.items())
+
+
+def test_players_per_guild_and_day(world):
+    _, _, typed, _, rows = world
+    guilds, days = collections.defaultdict(list), collections.defaultdict(list)
+    attempts = collections.defaultdict(list)
+    for r in rows:
+        days[r["timestamp"].date()].append(r["host"])
+        if r["event_type"] != "default":
+            attempts[r["host"]].append(not r["succeeded"])
+        if r["event_type"] == "join_guild" and r["succeeded"]:
+            guilds[r["guild_name"]].append(r["host"])
+    distinct = lambda hosts: len(set(hosts) - {None})
+    assert {tuple(r) for r in P.distinct_hosts_per_guild(typed).collect()} == {(k, len(v), distinct(v)) for k, v in guilds.items()}
+    assert {tuple(r) for r in P.daily_active_hosts(typed).collect()} == {(k, len(v), distinct(v)) for k, v in days.items()}
+    approx = dict(P.approx_daily_active_hosts(typed).collect())
+    assert set(approx) == set(days) and all(abs(approx[k] - distinct(v)) <= 0.05 * distinct(v) for k, v in days.items())
+    rates = {tuple(r) for r in P.failure_rate_by_host(typed).collect()}
+    assert rates == {(k, len(v), sum(v), sum(v) / len(v)) for k, v in attempts.items()}
+
+
 def test_revenue_and_items(world):
     _, _, typed, _, rows = world
     bought = [r for r in rows if r["event_type"] in model.PURCHASES and r["succeeded"]]
@@ -170,12 +200,15 @@ def test_approximations_within_bounds(world):
 
 def test_inventory_and_outcomes(world):
     _, _, typed, _, rows = world
-    inv = collections.Counter()
+    inv = collections.defaultdict(list)
     for r in rows:
         for k in set(r["obj"]):
-            inv[(r["event_type"], k)] += 1
-    got = {(r["event_type"], r["json_key"]): r["records"] for r in A.header_key_inventory(typed).collect()}
-    assert got == dict(inv)
+            inv[(r["event_type"], k)].append(r["timestamp"].timestamp())
+    got = {
+        (r["event_type"], r["json_key"]): (r["records"], r["first_seen"].timestamp(), r["last_seen"].timestamp())
+        for r in A.header_key_inventory(typed).collect()
+    }
+    assert got == {key: (len(times), min(times), max(times)) for key, times in inv.items()}
     out = collections.Counter()
     for r in rows:
         if r["event_type"] == "default":
@@ -210,12 +243,11 @@ def test_late_report_matches_sql_statement(world):
         assert abs(g[3] - w[3]) < 1e-6
 
 
-def test_hourly_volume_sums_to_log(world):
+def test_hourly_volume(world):
     _, log, _, records, _ = world
-    vol = A.hourly_event_volume(R.classify_records(log)).collect()
-    assert sum(r["records"] for r in vol) == len(records)
-    for r in vol:
-        assert r["hour"].minute == 0 and r["hour"].second == 0
+    hour = lambda t: t.replace(minute=0, second=0, microsecond=0)
+    want = collections.Counter((hour(r["timestamp"]), model.classify(r["value"])[0]) for r in records)
+    assert {(r["hour"], r["target"]): r["records"] for r in A.hourly_event_volume(R.classify_records(log)).collect()} == want
 
 
 def test_hourly_item_failures(world):
