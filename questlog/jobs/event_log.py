@@ -14,9 +14,9 @@ from questlog.sources.tables import catalogues, event_log
 from questlog.sources.workspace import run_folder
 
 
-def _typed(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:
-    """Typed events, of ``types`` only when given (the others skip the JSON parse)."""
-    return R.typed_events(event_log(spark, data_dir), types or None)
+def _typed(spark: SparkSession, data_dir: str, types: tuple[str, ...] | None, *fields: str) -> DataFrame:
+    """Typed events with the payload ``fields`` that a question needs, of ``types`` only when given."""
+    return R.typed_events(event_log(spark, data_dir), types, fields)
 
 
 GUILD = ("join_guild",)
@@ -24,6 +24,8 @@ SWORD = ("purchase_a_sword",)
 HEALTH = ("purchase_health",)
 PURCHASES = ("purchase_a_sword", "purchase_health")
 ITEMS = ("purchase_a_sword", "purchase_health", "join_guild")
+# Payload fields that tell who joined which guild.
+JOIN_FIELDS = ("host", "id", "guild_name", "succeeded")
 
 
 def _landed(spark: SparkSession, data_dir: str, event_type: str) -> DataFrame:
@@ -33,32 +35,32 @@ def _landed(spark: SparkSession, data_dir: str, event_type: str) -> DataFrame:
 
 def count_guild_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guild join events that carry an integer id."""
-    return A.count_ids(_typed(spark, data_dir, *GUILD), "join_guild")
+    return A.count_ids(_typed(spark, data_dir, GUILD, "id"), "join_guild")
 
 
 def count_sword_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sword purchase events that carry an integer id."""
-    return A.count_ids(_typed(spark, data_dir, *SWORD), "purchase_a_sword")
+    return A.count_ids(_typed(spark, data_dir, SWORD, "id"), "purchase_a_sword")
 
 
 def count_health_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health purchase events that carry an integer id."""
-    return A.count_ids(_typed(spark, data_dir, *HEALTH), "purchase_health")
+    return A.count_ids(_typed(spark, data_dir, HEALTH, "id"), "purchase_health")
 
 
 def ids_per_guild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guild join events carrying an id, per guild name."""
-    return A.ids_per_guild(_typed(spark, data_dir, *GUILD))
+    return A.ids_per_guild(_typed(spark, data_dir, GUILD, "id", "guild_name"))
 
 
 def avg_speed_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sword speed per recorded purchase price."""
-    return A.avg_speed_by_price(_typed(spark, data_dir, *SWORD))
+    return A.avg_speed_by_price(_typed(spark, data_dir, SWORD, "price", "speed"))
 
 
 def avg_health_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean health restored per health item id."""
-    return A.avg_health_by_id(_typed(spark, data_dir, *HEALTH))
+    return A.avg_health_by_id(_typed(spark, data_dir, HEALTH, "id", "health"))
 
 
 def route_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,17 +105,17 @@ def hourly_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful purchases and coins spent per UTC day and purchase type."""
-    return A.daily_revenue(_typed(spark, data_dir, *PURCHASES))
+    return A.daily_revenue(_typed(spark, data_dir, PURCHASES, "price", "succeeded"))
 
 
 def price_mismatch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful purchases whose recorded price differs from the catalogue."""
-    return A.price_mismatch_events(_typed(spark, data_dir, *PURCHASES), catalogue_items(*catalogues(spark, data_dir)))
+    return A.price_mismatch_events(_typed(spark, data_dir, PURCHASES, "id", "price", "succeeded"), catalogue_items(*catalogues(spark, data_dir)))
 
 
 def header_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level payload keys per event type, with counts and first and last times."""
-    return A.header_key_inventory(_typed(spark, data_dir))
+    return A.header_key_inventory(_typed(spark, data_dir, None))
 
 
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +125,12 @@ def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_item_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item attempts and failures per UTC hour and event type."""
-    return A.hourly_item_failures(_typed(spark, data_dir, *ITEMS))
+    return A.hourly_item_failures(_typed(spark, data_dir, ITEMS, "succeeded"))
 
 
 def unknown_item_ids_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Not-found item ids per UTC day and event type."""
-    return A.unknown_item_ids_per_day(_typed(spark, data_dir, *ITEMS))
+    return A.unknown_item_ids_per_day(_typed(spark, data_dir, ITEMS, "host", "id", "label"))
 
 
 def header_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,92 +145,92 @@ def failure_rate_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and coins spent per item."""
-    return A.spend_by_item(_typed(spark, data_dir, *PURCHASES))
+    return A.spend_by_item(_typed(spark, data_dir, PURCHASES, "id", "label", "price", "succeeded"))
 
 
 def outcome_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item events per type and recorded outcome."""
-    return A.outcome_counts_by_type(_typed(spark, data_dir, *ITEMS))
+    return A.outcome_counts_by_type(_typed(spark, data_dir, ITEMS, "label", "succeeded"))
 
 
 def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play sessions per player, split by 30 idle minutes."""
-    return P.host_sessions(_typed(spark, data_dir))
+    return P.host_sessions(_typed(spark, data_dir, None, "host", "succeeded"))
 
 
 def session_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per play session, guild joins, purchases and whether a purchase followed a join."""
-    return P.session_purchase_funnel(_typed(spark, data_dir))
+    return P.session_purchase_funnel(_typed(spark, data_dir, None, "host", "succeeded"))
 
 
 def approx_host_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of spend per paying player."""
-    return P.approx_host_spend_quantiles(_typed(spark, data_dir, *PURCHASES))
+    return P.approx_host_spend_quantiles(_typed(spark, data_dir, PURCHASES, "host", "price", "succeeded"))
 
 
 def guild_switches_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each player moves to a different guild."""
-    return P.guild_switches_per_host(P.joins_with_previous_guild(_typed(spark, data_dir, *GUILD)))
+    return P.guild_switches_per_host(P.joins_with_previous_guild(_typed(spark, data_dir, GUILD, *JOIN_FIELDS)))
 
 
 def guild_churn_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joins, arrivals from other guilds and departures to other guilds per UTC day and guild."""
-    return P.guild_churn_per_day(P.joins_with_previous_guild(_typed(spark, data_dir, *GUILD)))
+    return P.guild_churn_per_day(P.joins_with_previous_guild(_typed(spark, data_dir, GUILD, *JOIN_FIELDS)))
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item and UTC week, the share of buyers who bought it again within seven days."""
-    return P.repeat_purchase_rate(_typed(spark, data_dir, *PURCHASES))
+    return P.repeat_purchase_rate(_typed(spark, data_dir, PURCHASES, "host", "id", "succeeded"))
 
 
 def first_purchase_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's first successful purchase."""
-    return P.first_purchase_per_host(_typed(spark, data_dir, *PURCHASES))
+    return P.first_purchase_per_host(_typed(spark, data_dir, PURCHASES, "host", "id", "label", "price", "succeeded"))
 
 
 def purchases_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity summary per player."""
-    return P.purchases_per_host(_typed(spark, data_dir))
+    return P.purchases_per_host(_typed(spark, data_dir, None, "host", "price", "succeeded"))
 
 
 def failure_rate_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of failed purchase and join attempts per player."""
-    return P.failure_rate_by_host(_typed(spark, data_dir, *ITEMS))
+    return P.failure_rate_by_host(_typed(spark, data_dir, ITEMS, "host", "succeeded"))
 
 
 def distinct_hosts_per_guild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct players and joins per guild."""
-    return P.distinct_hosts_per_guild(_typed(spark, data_dir, *GUILD))
+    return P.distinct_hosts_per_guild(_typed(spark, data_dir, GUILD, "host", "guild_name", "succeeded"))
 
 
 def approx_distinct_hosts_per_guild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct players per guild."""
-    return P.approx_distinct_hosts_per_guild(_typed(spark, data_dir, *GUILD))
+    return P.approx_distinct_hosts_per_guild(_typed(spark, data_dir, GUILD, "host", "guild_name", "succeeded"))
 
 
 def current_guild_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's current guild."""
-    return P.current_guild_per_host(_typed(spark, data_dir, *GUILD))
+    return P.current_guild_per_host(_typed(spark, data_dir, GUILD, *JOIN_FIELDS))
 
 
 def current_members_per_guild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current members per guild."""
-    return P.current_members_per_guild(P.current_guild_per_host(_typed(spark, data_dir, *GUILD)))
+    return P.current_members_per_guild(P.current_guild_per_host(_typed(spark, data_dir, GUILD, *JOIN_FIELDS)))
 
 
 def daily_active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active players and events per UTC day."""
-    return P.daily_active_hosts(_typed(spark, data_dir))
+    return P.daily_active_hosts(_typed(spark, data_dir, None, "host"))
 
 
 def approx_daily_active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct active players per UTC day."""
-    return P.approx_daily_active_hosts(_typed(spark, data_dir))
+    return P.approx_daily_active_hosts(_typed(spark, data_dir, None, "host"))
 
 
 def top_spending_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest spenders."""
-    return P.top_spending_hosts(_typed(spark, data_dir, *PURCHASES))
+    return P.top_spending_hosts(_typed(spark, data_dir, PURCHASES, "host", "price", "succeeded"))
 
 
 # Increments the event log is merged in, by offset range in arrival order.

@@ -177,9 +177,12 @@ def as_output(landed: DataFrame) -> DataFrame:
     return landed.withColumnRenamed("User-Agent", "User_Agent")
 
 
-def typed_events(log: DataFrame, types=None) -> DataFrame:
+def typed_events(log: DataFrame, types=None, fields=None) -> DataFrame:
     """Typed records with the fields analytics use, one row per record.
 
+    With ``fields``, only those payload fields are taken from the JSON; the
+    optimizer does not prune them by itself.
+
     With ``types``, only records of those event types are returned, and
     records that cannot be of those types are dropped before the JSON parse.
 
@@ -198,17 +201,20 @@ def typed_events(log: DataFrame, types=None) -> DataFrame:
         .when(F.col("event_type") == "purchase_health", R.json_string(payload_field("size")))
         .when(F.col("event_type") == "join_guild", R.json_string(payload_field("guild_name")))
     )
+    payload = {
+        "host": R.ascii_lower(R.json_string(payload_field("Host"))),
+        "id": R.json_bigint(payload_field("id")),
+        "label": label,
+        "guild_name": R.json_string(payload_field("guild_name")),
+        "price": R.json_bigint(payload_field("Price")),
+        "speed": R.json_bigint(payload_field("Speed")),
+        "health": R.json_bigint(payload_field("health")),
+        "succeeded": R.json_true(payload_field("success")),
+    }
     return select_where(
         c,
         keep,
         F.col("event_type"),
-        R.ascii_lower(R.json_string(payload_field("Host"))).alias("host"),
-        R.json_bigint(payload_field("id")).alias("id"),
-        label.alias("label"),
-        R.json_string(payload_field("guild_name")).alias("guild_name"),
-        R.json_bigint(payload_field("Price")).alias("price"),
-        R.json_bigint(payload_field("Speed")).alias("speed"),
-        R.json_bigint(payload_field("health")).alias("health"),
-        R.json_true(payload_field("success")).alias("succeeded"),
+        *[payload[name].alias(name) for name in (payload if fields is None else fields)],
         carry=(F.col("partition"), F.col("offset"), F.col("timestamp"), R.value_text(F.col("value")).alias("raw_event")),
     )

@@ -7,7 +7,8 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import Row
 
-from questlog.jobs import landing, publishing, request_log, streams
+from questlog.jobs import event_log, landing, publishing, request_log, streams
+from questlog.operators import records
 from questlog.sources import tables
 from tests import model
 from tests.test_requests import _catalogue_model
@@ -128,3 +129,15 @@ def test_guild_counts_from_requests(spark, odd, requests):
         if event["event_type"] == "join_guild":
             want[event["guild_name"]] += isinstance(event["id"], int)
     assert {r["guild_name"]: r["num_ids"] for r in landing.guild_counts_end_to_end(spark, odd).collect()} == dict(want)
+
+
+def test_event_log_jobs_take_the_fields_they_need(spark, small_log, monkeypatch):
+    """Every question gives the same answer when it is handed all payload fields."""
+    given = [
+        event_log.avg_speed_by_price, event_log.outcome_counts_by_type, event_log.spend_by_item, event_log.first_purchase_per_host,
+        event_log.current_members_per_guild, event_log.guild_churn_per_day, event_log.purchases_per_host, event_log.unknown_item_ids_per_day,
+    ]
+    narrow = [sorted(map(str, job(spark, small_log).collect())) for job in given]
+    whole = lambda spark, folder, types, *fields: records.typed_events(tables.event_log(spark, folder), types)
+    monkeypatch.setattr(event_log, "_typed", whole)
+    assert narrow == [sorted(map(str, job(spark, small_log).collect())) for job in given]
