@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.operators import analytics as A
+from questlog.operators import forecasts
 from questlog.operators import players as P
 from questlog.operators import records as R
+from questlog.operators import sales
 from questlog.operators.requests import catalogue_items
 from questlog.plans.membership import membership, merge_increment
 from questlog.sources.tables import catalogues, event_log
@@ -183,6 +185,32 @@ def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.repeat_purchase_rate(_typed(spark, data_dir, PURCHASES, "host", "id", "succeeded"))
 
 
+def weekly_player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the players first seen in each week, the share active in every later week."""
+    return P.weekly_player_retention(_typed(spark, data_dir, None, "host"))
+
+
+def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's prices over time, with the sales at each price."""
+    return sales.item_price_history(_typed(spark, data_dir, PURCHASES, "id", "price", "succeeded"))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that players buy on the same day, and how much more often than chance."""
+    return sales.items_bought_together(_typed(spark, data_dir, PURCHASES, "host", "id", "succeeded"))
+
+
+def guild_member_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and coins spent per guild that the buyers belonged to when they bought."""
+    guilds = catalogues(spark, data_dir)[2]
+    return sales.guild_member_spend(_typed(spark, data_dir, ITEMS, "host", "id", "price", "succeeded"), guilds)
+
+
+def predict_player_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each player was expected to spend in the log's last seven days, and what they spent."""
+    return forecasts.predict_player_spend(_typed(spark, data_dir, None, "host", "price", "succeeded"))
+
+
 def first_purchase_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's first successful purchase."""
     return P.first_purchase_per_host(_typed(spark, data_dir, PURCHASES, "host", "id", "label", "price", "succeeded"))

@@ -181,7 +181,8 @@ def current_members_per_guild(current: DataFrame) -> DataFrame:
     )
 
 
-def _bought() -> Column:
+def bought() -> Column:
+    """Whether a typed event is a successful purchase."""
     return F.col("event_type").isin(*PURCHASE_TYPES) & F.col("succeeded")
 
 
@@ -205,9 +206,9 @@ def _sessions(typed: DataFrame, gap_seconds: int) -> DataFrame:
             F.max(t).alias("end"),
             F.count("*").alias("events"),
             F.count_if(joined).alias("joins"),
-            F.count_if(_bought()).alias("purchases"),
+            F.count_if(bought()).alias("purchases"),
             F.min(F.when(joined, t)).alias("first_join"),
-            F.max(F.when(_bought(), t)).alias("last_purchase"),
+            F.max(F.when(bought(), t)).alias("last_purchase"),
         )
     )
     in_time = Window.partitionBy("host").orderBy("stretch")
@@ -263,9 +264,9 @@ def repeat_purchase_rate(typed: DataFrame, within_hours: int = REPEAT_HOURS) ->
     """
     if within_hours < 24:
         raise ValueError("two purchases on one day must count as a repeat")
-    bought = typed.where(_bought() & F.col("id").isNotNull() & F.col("host").isNotNull())
+    purchases = typed.where(bought() & F.col("id").isNotNull() & F.col("host").isNotNull())
     item = ["event_type", "id"]
-    days = bought.groupBy(*item, "host", utc_date(F.col("timestamp")).alias("day")).agg(
+    days = purchases.groupBy(*item, "host", utc_date(F.col("timestamp")).alias("day")).agg(
         F.count("*").alias("purchases"),
         F.min(F.unix_micros("timestamp")).alias("first"),
         F.max(F.unix_micros("timestamp")).alias("last"),
@@ -281,6 +282,50 @@ def repeat_purchase_rate(typed: DataFrame, within_hours: int = REPEAT_HOURS) ->
     )
 
 
+def weekly_player_retention(typed: DataFrame) -> DataFrame:
+    """``(cohort_week, weeks_later, players, active, retention)`` per week of first appearance and week since.
+
+    Weeks start on Monday, UTC.  Every week up to the log's last one is listed,
+    also those in which nobody of the cohort was active.
+    """
+    week = F.trunc(utc_date(F.col("timestamp")), "week").alias("week")
+    seen = typed.where(F.col("host").isNotNull()).select("host", week).distinct()
+    # A player has at most one row per week from here on.
+    cohort = F.min("week").over(Window.partitionBy("host")).alias("cohort_week")
+    active = seen.select("week", cohort).groupBy("cohort_week", "week").agg(F.count("*").alias("active"))
+    cohorts = active.groupBy("cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "active"))).alias("active_in"), F.max("week").alias("latest")
+    )
+    latest = F.max("latest").over(Window.partitionBy())
+    weeks = F.sequence(F.lit(0), F.floor(F.datediff(latest, "cohort_week") / 7).cast("int"))
+    counted = lambda week: F.coalesce(F.try_element_at("active_in", week), F.lit(0).cast("bigint"))
+    return (
+        cohorts.withColumn("weeks", weeks)
+        .select("cohort_week", "active_in", F.explode("weeks").alias("weeks_later"))
+        .select(
+            "cohort_week",
+            "weeks_later",
+            counted(F.col("cohort_week")).alias("players"),
+            counted(F.date_add("cohort_week", F.col("weeks_later") * 7)).alias("active"),
+        )
+        .withColumn("retention", F.col("active") / F.col("players"))
+    )
+
+
+def ever_longer_parts(at: Column, offsets_per_slice: int = OFFSETS_PER_SLICE) -> list[list[Column]]:
+    """Keys that cut a history into slices of an instant, then into minutes, then not at all.
+
+    ``at`` is a struct of microseconds ``t``, ``partition`` and ``offset``, the
+    order of the history.  Summing up each part before the next step keeps the
+    rows of a step few, however many records one key has.
+    """
+    return [
+        [at["t"].alias("t"), at["partition"].alias("partition"), F.floor(at["offset"] / offsets_per_slice).alias("slice")],
+        [F.floor(at["t"] / 60_000_000).alias("minute")],
+        [],
+    ]
+
+
 def joins_with_previous_guild(typed: DataFrame, offsets_per_slice: int = OFFSETS_PER_SLICE) -> DataFrame:
     """Successful joins with the host's previous join: ``(host, timestamp, guild_id, guild_name, prev_id, prev_name)``.
 
@@ -296,14 +341,8 @@ def joins_with_previous_guild(typed: DataFrame, offsets_per_slice: int = OFFSETS
         F.unix_micros("timestamp").alias("t"), "partition", "offset", F.col("id").alias("guild_id"), "guild_name"
     )
     runs = joins.select("host", join.alias("first"), join.alias("last"))
-    at = lambda name: F.col("first")[name]
-    steps = [
-        [at("t").alias("t"), at("partition").alias("partition"), F.floor(at("offset") / offsets_per_slice).alias("slice")],
-        [F.floor(at("t") / 60_000_000).alias("minute")],
-        [],
-    ]
     found = []
-    for part in steps:
+    for part in ever_longer_parts(F.col("first"), offsets_per_slice):
         order = Window.partitionBy("host", *part).orderBy("first", "last")
         followed = materialise(spark, runs.withColumn("previous", F.lag("last").over(order)), "joins-in-order")
         found.append(followed.where("previous is not null").select("host", "first", "previous"))

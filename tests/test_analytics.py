@@ -9,21 +9,10 @@ from questlog.operators import analytics as A
 from questlog.operators import players as P
 from questlog.operators import records as R
 from questlog.operators.requests import catalogue_items
-from questlog.sources.tables import catalogues, event_log, table_path
+from questlog.sources.tables import catalogues, table_path
 from tests import model
 
 
-@pytest.fixture(scope="module", params=["sf_small", "odd"])
-def world(request, spark):
-    folder = request.getfixturevalue(request.param)
-    log = event_log(spark, folder)
-    records = [r.asDict() for r in log.collect()]
-    for r in records:
-        r["value"] = bytes(r["value"]) if r["value"] is not None else None
-    typed_rows = model.typed_rows(records)
-    return folder, log, R.typed_events(log), records, typed_rows
-
-
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
