@@ -319,6 +319,28 @@ def table_counts(spark: SparkSession, database: str, tables=EVENT_TYPES) -> Data
     return out
 
 
+def column_fill(spark: SparkSession, database: str, tables=EVENT_TYPES) -> DataFrame:
+    """``(table_name, column_name, ordinal_position, data_type, row_count, filled)`` for published tables.
+
+    ``filled`` counts the rows that hold a value other than null and the text
+    ``null``.  Each column of a row becomes a row, so a table may have any
+    number of columns.
+    """
+    parts = []
+    for t in tables:
+        df = spark.table(qualified(database, t))
+        columns = [(t, f.name, i, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields, 1)]
+        listed = spark.createDataFrame(columns, "table_name string, column_name string, ordinal_position int, data_type string")
+        filled = F.array(*[F.col(_quote(c)).isNotNull() & (F.col(_quote(c)).cast("string") != "null") for c in df.columns])
+        counted = (
+            df.select(F.posexplode(filled).alias("at", "is_filled"))
+            .groupBy((F.col("at") + 1).alias("ordinal_position"))
+            .agg(F.count("*").alias("row_count"), F.count_if("is_filled").alias("filled"))
+        )
+        parts.append(listed.join(counted, "ordinal_position", "left").fillna(0, ["row_count", "filled"]).select(*listed.columns, "row_count", "filled"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """Tables of ``database``, temporary views left out."""
     return (

@@ -37,6 +37,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/questlog/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store ``path`` names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, for databases made by one run."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -25,20 +25,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from questlog.plans import publish as P
 from questlog.plans.landing import landed_schema, target_path
+from questlog.sources.workspace import path_exists
 from questlog.streaming.landing import trigger_options
 
 PROFILE_SCHEMA = "json_key string, ints bigint, booleans bigint, others bigint, batch bigint"
 FILES_SCHEMA = "path string, folder string, batch bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _earlier(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
     """What batches before ``batch_id`` recorded in ``folder``."""
-    if not _exists(spark, folder):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder).where(F.col("batch") < batch_id)
 

@@ -125,3 +125,14 @@ def test_stream_refresh_adds_columns_and_equals_publish(spark, scratch):
     cols = sorted(ref.columns)
     assert sorted(map(tuple, streamed.select(*cols).collect()), key=repr) == sorted(map(tuple, ref.select(*cols).collect()), key=repr)
     assert "x-client-version" in streamed.columns
+
+
+def test_filled_rows_of_each_column(spark, scratch):
+    # Made-up events; the text "null" counts as nothing.
+    values = [b'{"event_type":"join_guild","id":1,"a.b":"null"}', b'{"event_type":"join_guild","id":"NULL","a.b":"x"}', b'{"event_type":"join_guild"}']
+    db = unique_name("questlog_test")
+    P.publish(spark, _landed(spark, f"{scratch}/landed", values), db, f"{scratch}/serving")
+    found = {(r["table_name"], r["column_name"]): r for r in P.column_fill(spark, db).collect()}
+    assert [tuple(found["join_guild", name])[4:] for name in ("id", "a.b", "timestamp", "host")] == [(3, 1), (3, 1), (3, 3), (3, 0)]
+    listed = [(r["table_name"], r["column_name"], r["ordinal_position"], r["data_type"]) for r in P.list_columns(spark, db).collect()]
+    assert sorted(tuple(r)[:4] for r in found.values()) == sorted(listed) and tuple(found["default", "host"])[4:] == (0, 0)
