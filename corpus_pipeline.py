@@ -39,9 +39,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay out the documents' tokens in sequences of 2,048: one row for each piece of a document."""
-    pieces = packing.token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(materialise(spark, pieces, "token-pieces"))
+    """Lay out the documents' tokens in sequences of 2,048: one row, with its token ids, for each piece of a document.
+
+    ``packing.sequences`` joins the rows of a sequence.
+    """
+    return packing.pack(materialise(spark, packing.token_pieces(docs), "token-pieces"))
 
 
 STAGES = [

@@ -227,3 +227,11 @@ def test_operators_take_empty_tables(docs):
     assert near_duplicates.component_members(empty).count() == 0
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
     assert mixing.mix_sources(empty.withColumn("size", F.lit(1)), (1,), 1.0).count() == 0
+
+
+def test_pipeline_returns_the_tokens_of_every_sequence(spark, docs):
+    given = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    packed = corpus_pipeline.pack_sequences(spark, given, "").cache()
+    expected = {(x.doc_id, x.piece): bytes(x.ids) for x in packing.token_pieces(given).collect()}
+    assert {(x.doc_id, x.piece): bytes(x.ids) for x in packed.collect()} == expected
+    assert sum(len(x.ids) for x in packing.sequences(packed).collect()) == sum(map(len, expected.values()))
