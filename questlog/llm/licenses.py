@@ -11,19 +11,33 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+
+class Template(NamedTuple):
+    """Words by which works name or state a license, and the phrases in them that tell it from others."""
+
+    license: str
+    text: str
+    telling: tuple[str, ...] = ()
+
+
 # Short notices by which works name their license.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-}
+NOTICES = [
+    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", ("Apache", "2.0")),
+    Template("Apache-2.0", "Licensed under the Apache License, Version 2.", ("Apache", "Version 2")),
+    Template("CC-BY-4.0", "Licensed under CC BY 4.0.", ("CC BY 4.0",)),
+    Template("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", ("BY-NC 4.0",)),
+    Template("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", ("BY-SA 4.0",)),
+    Template("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", ("GNU General Public License", "version 2")),
+    Template("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", ("GNU General Public License", "version 3")),
+    Template("MIT", "Released under the MIT License.", ("MIT License",)),
+]
 LEAST_COVERAGE = 0.8
 
 
@@ -60,47 +74,82 @@ def aligned(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return pairs
 
 
-def matches(text: list[str], template: list[str], least: float) -> Iterator[tuple[int, int, float]]:
-    """Start, stop and coverage of each stretch of ``text`` that covers ``least`` of ``template``."""
+def places(template: list[str], phrase: list[str]) -> range:
+    """Where ``phrase`` first stands in ``template``."""
+    for start in range(len(template) - len(phrase) + 1):
+        if template[start : start + len(phrase)] == phrase:
+            return range(start, start + len(phrase))
+    raise ValueError(f"the template lacks the words {' '.join(phrase)!r}")
+
+
+def without_strays(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``pairs`` from the first three in a row to the last three; single words beyond them are chance."""
+    rows = [x for x in range(len(pairs) - 2) if pairs[x + 2] == (pairs[x][0] + 2, pairs[x][1] + 2)]
+    return pairs[rows[0] : rows[-1] + 3] if rows else []
+
+
+def matches(text: list[str], template: list[str], telling: list[range], least: float) -> Iterator[tuple[int, int, int]]:
+    """Aligned words, start and stop of stretches of ``text`` that cover ``least`` of ``template``; they may overlap.
+
+    The places ``telling`` of the template must be aligned with words that follow each other.
+    """
     known = set(template)
     hits = np.fromiter((word in known for word in text), bool, len(text))
     span = len(template) + len(template) // 4
+    # One alignment serves all starts within a step; short templates are tried at every start.
+    step = max(1, len(template) // 16)
     sums = np.concatenate([[0], np.cumsum(hits)])
     starts = np.flatnonzero(hits)
     enough = starts[sums[np.minimum(starts + span, len(text))] - sums[starts] >= least * len(template)]
-    found: list[tuple[float, int, int]] = []
+    following = 0
     for start in enough.tolist():
-        pairs = aligned(text[start : start + span], template)
+        if start < following:
+            continue
+        following = start + step
+        pairs = aligned(text[start : start + span + step - 1], template)
+        if step > 1 and (pairs := without_strays(pairs)):
+            start = max(0, start + pairs[0][0] - pairs[0][1])
+            pairs = without_strays(aligned(text[start : start + span], template))
         if len(pairs) >= least * len(template):
-            found.append((-len(pairs) / len(template), start + pairs[0][0], start + pairs[-1][0] + 1))
-    taken_until: list[tuple[int, int]] = []
-    for coverage, start, stop in sorted(found, key=lambda x: (x[0], x[2] - x[1], x[1])):
-        if all(stop <= a or b <= start for a, b in taken_until):
-            taken_until.append((start, stop))
-            yield start, stop, -coverage
+            at = {j: i for i, j in pairs}
+            if all(at.get(j, -1) == at.get(phrase[0], -2) + j - phrase[0] for phrase in telling for j in phrase):
+                yield len(pairs), start + pairs[0][0], start + pairs[-1][0] + 1
 
 
-def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least: float = LEAST_COVERAGE) -> DataFrame:
-    """One row for each notice found in each document (``doc_id``, ``text``).
+def find_licenses(docs: DataFrame, templates: Sequence[Template] = NOTICES, least: float = LEAST_COVERAGE) -> DataFrame:
+    """One row for each license notice or text found in each document (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``license``, ``first_word`` and ``last_word`` (places in
     the text, the last one excluded) and ``coverage``.  Case and punctuation do
-    not matter.  Texts without a notice, null ones among them, give no row;
-    repeated rows give theirs again.
+    not matter.  Where stretches overlap, the one with most aligned words counts.
+    Texts without a notice, null ones among them, give no row; repeated rows give
+    theirs again.
     """
-    templates = {name: word_list(notice) for name, notice in notices.items()}
+    sought = []
+    for name, text, telling in templates:
+        template = word_list(text)
+        sought.append((name, template, Counter(template), [places(template, word_list(phrase)) for phrase in telling]))
     names = ["doc_id", "license", "first_word", "last_word", "coverage"]
     kinds = pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64()
 
+    def found_in(words: list[str]) -> Iterator[tuple[str, int, int, float]]:
+        present = set(words)
+        found = []
+        for name, template, counts, telling in sought:
+            enough = least * len(template)
+            if len(words) >= enough and sum(n for word, n in counts.items() if word in present) >= enough:
+                found += [(-n, -n / len(template), stop - start, start, name) for n, start, stop in matches(words, template, telling, least)]
+        taken: list[tuple[int, int]] = []
+        for _, coverage, length, start, name in sorted(found):
+            if all(start + length <= a or b <= start for a, b in taken):
+                taken.append((start, start + length))
+                yield name, start, start + length, -coverage
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = word_list(text.as_py() or "")
-                present = set(words)
-                for name, template in templates.items():
-                    if sum(word in present for word in template) >= least * len(template):
-                        rows += [(doc_id, name, *match) for match in matches(words, template, least)]
+                rows += [(doc_id, *found) for found in found_in(word_list(text.as_py() or ""))]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=names)
 

@@ -40,11 +40,28 @@ def test_alignment_is_ordered_and_equal():
 
 def test_license_notices_are_found_where_they_stand(spark):
     filler = "the work of the version and this general thing is under a public house " * 30
-    rows = [(i, f"{filler}\n{notice.upper()}\n{filler}") for i, notice in enumerate(NOTICES.values())]
-    rows += [(10, filler), (11, None), (12, ""), (13, "\n".join([NOTICES["MIT"]] * 3)), (14, "Released by us under the MIT license")]
+    rows = [(i, f"{filler}\n{notice.upper()}\n{filler}") for i, (_, notice, _) in enumerate(NOTICES)]
+    rows += [(10, filler), (11, None), (12, ""), (13, "\n".join(["Released under the MIT License."] * 3)), (14, "Released by us under the MIT license")]
     found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    for i, name in enumerate(NOTICES):
+    for i, (name, *_) in enumerate(NOTICES):
         (row,) = (x for x in found if x.doc_id == i)
         start = len(word_list(filler))
         assert (row.license, row.first_word, row.coverage) == (name, start, 1.0)
-    assert sorted(x.doc_id for x in found if x.doc_id >= 4) == [13, 13, 13, 14]
+    assert sorted(x.doc_id for x in found if x.doc_id >= 10) == [13, 13, 13, 14]
+
+
+def test_notices_of_similar_licenses_are_told_apart(spark):
+    gpl = "This work is licensed under the GNU {}General Public License, version {}."
+    notices = {
+        "Released under the BSD License": [],
+        "Released under the MIT No Attribution License": [],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "Licensed under CC BY-NC-SA 4.0": [],
+        "Licensed under the Apache License, Version 1.1": [],
+        gpl.format("", 2): ["GPL-2.0"],
+        gpl.format("", 3): ["GPL-3.0"],
+        gpl.format("Lesser ", 3): [],
+    }
+    found = find_licenses(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).collect()
+    assert [[x.license for x in found if x.doc_id == i] for i in range(len(notices))] == list(notices.values())
