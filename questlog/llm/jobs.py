@@ -60,5 +60,5 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """License notices in all documents, and where they stand."""
+    """License notices, headers and full texts in all documents, and where they stand."""
     return licenses.find_licenses(documents(spark, data_dir))

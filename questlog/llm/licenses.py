@@ -1,4 +1,4 @@
-"""Find license notices in texts by patience alignment.
+"""Find license notices, file headers and full license texts by patience alignment.
 
 Words that occur once in both the text and the template are anchors; the longest
 run of anchors in the same order is kept, and the gaps between them are aligned in
@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from importlib.resources import files as files_of
 from typing import NamedTuple
 
 import numpy as np
@@ -38,9 +39,42 @@ NOTICES = [
     Template("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", ("GNU General Public License", "version 3")),
     Template("MIT", "Released under the MIT License.", ("MIT License",)),
 ]
+# Phrases that tell the texts and file headers in ``license_texts`` from those of similar licenses.
+TELLING = {
+    "AGPL-3.0.header": ("GNU Affero General Public License", "version 3 of the License"),
+    "Apache-2.0": ("Apache License Version 2.0",),
+    "Apache-2.0.header": ("Apache License, Version 2.0",),
+    "BSD-3-Clause": ("endorse or promote products",),
+    "BSD-4-Clause": ("advertising materials mentioning features or use",),
+    "CC0-1.0": ("CC0 1.0 Universal",),
+    "GFDL-1.2": ("GNU Free Documentation License Version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License Version 1.3",),
+    "GPL-1.0": ("GNU General Public License Version 1",),
+    "GPL-2.0": ("GNU General Public License Version 2",),
+    "GPL-2.0.header": ("GNU General Public License", "version 2 of the License"),
+    "GPL-3.0": ("GNU General Public License Version 3",),
+    "GPL-3.0.header": ("GNU General Public License", "version 3 of the License"),
+    "ISC": ("this permission notice appear in all copies",),
+    "LGPL-2.0": ("GNU Library General Public License Version 2",),
+    "LGPL-2.1": ("GNU Lesser General Public License Version 2.1",),
+    "LGPL-2.1.header": ("GNU Lesser General Public License", "version 2.1 of the License"),
+    "LGPL-3.0": ("GNU Lesser General Public License Version 3",),
+    "LGPL-3.0.header": ("GNU Lesser General Public License", "version 3 of the License"),
+    "MIT": ("this permission notice shall be included",),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
+    "MPL-2.0": ("Mozilla Public License Version 2.0",),
+    "MPL-2.0.header": ("Mozilla Public License, v. 2.0",),
+}
 LEAST_COVERAGE = 0.8
 
 
+def license_texts() -> list[Template]:
+    """The full texts and usual file headers of common licenses."""
+    files = sorted(files_of("questlog.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name)
+    stems = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files]
+    return [Template(stem.removesuffix(".header"), text, TELLING.get(stem, ())) for stem, text in stems]
+
+
 def word_list(text: str) -> list[str]:
     """Words in lower case, without punctuation."""
     return re.findall(r"\w+", text.lower())
@@ -116,17 +150,17 @@ def matches(text: list[str], template: list[str], telling: list[range], least: f
                 yield len(pairs), start + pairs[0][0], start + pairs[-1][0] + 1
 
 
-def find_licenses(docs: DataFrame, templates: Sequence[Template] = NOTICES, least: float = LEAST_COVERAGE) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, least: float = LEAST_COVERAGE) -> DataFrame:
     """One row for each license notice or text found in each document (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``license``, ``first_word`` and ``last_word`` (places in
     the text, the last one excluded) and ``coverage``.  Case and punctuation do
     not matter.  Where stretches overlap, the one with most aligned words counts.
     Texts without a notice, null ones among them, give no row; repeated rows give
-    theirs again.
+    theirs again.  Without ``templates``, ``NOTICES`` and ``license_texts`` are sought.
     """
     sought = []
-    for name, text, telling in templates:
+    for name, text, telling in [*NOTICES, *license_texts()] if templates is None else templates:
         template = word_list(text)
         sought.append((name, template, Counter(template), [places(template, word_list(phrase)) for phrase in telling]))
     names = ["doc_id", "license", "first_word", "last_word", "coverage"]

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from questlog.llm.licenses import NOTICES, aligned, find_licenses, word_list
+from questlog.llm.licenses import NOTICES, aligned, find_licenses, license_texts, word_list
 from questlog.llm.token_counts import document_lengths
 
 
@@ -65,3 +65,17 @@ def test_notices_of_similar_licenses_are_told_apart(spark):
     }
     found = find_licenses(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).collect()
     assert [[x.license for x in found if x.doc_id == i] for i in range(len(notices))] == list(notices.values())
+
+
+def test_license_texts_and_headers_are_found_once(spark):
+    filler = "some words of the work stand before and after it " * 40
+    texts = license_texts()
+    rows = [(i, f"{filler}\n{text}\n{filler}") for i, (_, text, _) in enumerate(texts)]
+    changed = {x.license: x.text for x in texts if x.license in ("MIT", "GPL-3.0", "BSD-2-Clause")}
+    rows += [(100 + i, text.replace("software", "program")) for i, text in enumerate(changed.values())]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    start = len(word_list(filler))
+    assert sorted((x.doc_id, x.license, x.first_word, x.last_word, x.coverage) for x in found if x.doc_id < 100) == [
+        (i, name, start, start + len(word_list(text)), 1.0) for i, (name, text, _) in enumerate(texts)
+    ]
+    assert [x.license for x in sorted(found) if x.doc_id >= 100] == list(changed)
