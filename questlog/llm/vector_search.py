@@ -66,8 +66,9 @@ def search_blocks(k: int):
                 found = []
                 for query_id, query in zip(q_ids, queries):
                     if exact:
-                        # One more than k: the query itself may be in the block.
-                        alive, scores = top_of_block(query.astype(float), columns, rest, k + 1)
+                        # Rows with the query's own id are left out below and must not take the place of others.
+                        own = int(np.count_nonzero(c_ids == query_id))
+                        alive, scores = top_of_block(query.astype(float), columns, rest, k + own)
                     else:
                         alive, scores = np.arange(len(c_ids)), query.astype(object) @ columns
                     other = c_ids[alive] != query_id
@@ -127,7 +128,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     Both inputs have ``vec_id`` and ``values``, whole numbers.  A shorter vector
     counts as if zeros followed; a query is never its own candidate; with fewer
     than ``k`` candidates all are returned.  Repeated rows are candidates of
-    their own.  An empty input gives an empty result.  Returns ``query_id``,
+    their own, but a repeated query is searched once.  An empty input gives an empty result.  Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``.
 
     Every block of queries meets every block of candidates, because the search is
@@ -143,7 +144,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     padded = lambda df: df.select(
         "vec_id", F.concat("values", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("values"))).alias("values")
     )
-    asked = _blocks(padded(queries), QUERY_ROWS, "query")
+    asked = _blocks(padded(queries).distinct(), QUERY_ROWS, "query")
     stored = _blocks(padded(candidates), CANDIDATE_ROWS, "candidate")
     every = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
     dealt = lambda name: F.pmod(F.xxhash64(name), F.lit(side)).cast("int")

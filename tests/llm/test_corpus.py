@@ -235,3 +235,10 @@ def test_pipeline_returns_the_tokens_of_every_sequence(spark, docs):
     expected = {(x.doc_id, x.piece): bytes(x.ids) for x in packing.token_pieces(given).collect()}
     assert {(x.doc_id, x.piece): bytes(x.ids) for x in packed.collect()} == expected
     assert sum(len(x.ids) for x in packing.sequences(packed).collect()) == sum(map(len, expected.values()))
+
+
+def test_copies_of_a_query_take_no_place_from_its_neighbours(spark):
+    rows = [(1, [9, 0])] * 8 + [(2, [5, 0]), (3, [4, 0]), (3, [4, 0]), (4, [1, 0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, values array<long>")
+    found = vector_search.top_k(vectors.where("vec_id = 1"), vectors, k=4).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 45), (1, 2, 3, 36), (1, 3, 3, 36), (1, 4, 4, 9)]
