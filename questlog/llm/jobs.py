@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm import language_model, languages, licenses, mixing, near_duplicates, packing, vector_search
+from questlog.llm import (
+    language_model,
+    languages,
+    licenses,
+    mixing,
+    near_duplicates,
+    packing,
+    repeated_passages,
+    vector_search,
+)
 from questlog.sources.workspace import materialise
 
 
@@ -62,3 +71,9 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices, headers and full texts in all documents, and where they stand."""
     return licenses.find_licenses(documents(spark, data_dir))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of 20 words or more seen before, and a digest of the others."""
+    found = repeated_passages.without_repeats(documents(spark, data_dir))
+    return found.select("doc_id", "n_words", F.col("n_repeated").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
