@@ -100,8 +100,8 @@ def _remove(width: int):
         repeated |= again
 
         covers = np.zeros(found.lengths.sum() + 1, np.int64)
-        np.add.at(covers, found.starts[repeated], 1)
-        np.subtract.at(covers, found.starts[repeated] + width, 1)
+        covers[found.starts[repeated]] += 1
+        covers[found.starts[repeated] + width] -= 1
         covered = np.cumsum(covers)[:-1] > 0
         rows = []
         for doc_id, text, own in zip(block["doc_id"].to_pylist(), block["text"], np.split(covered, np.cumsum(found.lengths)[:-1])):

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from questlog.llm import repeated_passages
+from questlog.llm import grammars, periodic_runs, repeated_passages
 
 
 def words(text):
@@ -55,3 +56,52 @@ def test_repeats_in_odd_tables(spark):
     found = sorted((row.doc_id or 99, row.n_words, row.kept) for row in repeated_passages.without_repeats(docs).collect())
     assert found == [(1, 30, passage), (1, 30, passage), (2, 0, ""), (99, 31, "end")]
     assert repeated_passages.without_repeats(docs.limit(0)).collect() == []
+
+
+def plain_runs(own, least_length, least_repeats):
+    found = {}
+    for period in range(1, len(own) // least_repeats + 1):
+        start = 0
+        for i in range(period, len(own) + 1):
+            if i == len(own) or own[i] != own[i - period]:
+                if i - start >= max(least_length, least_repeats * period):
+                    found.setdefault((start, i), period)
+                start = i - period + 1
+    return sorted((start, stop - start, period) for (start, stop), period in found.items())
+
+
+def periodic_texts(seed):
+    """Made-up texts of few different words with repeated stretches, nested and overlapping ones among them."""
+    r = random.Random(seed)
+    texts = [None, "", "\n", "one", "a " * 23, "a " * 24, "a b " * 3000, "a a a b " * 40 + "c " + "a a a b " * 40]
+    for _ in range(60):
+        own = []
+        for _ in range(r.randint(1, 6)):
+            own += r.choices("abcde", k=r.randint(1, r.choice([3, 12, 60]))) * r.choice([1, 2, 3, 4, 9])
+        texts.append(r.choice(["\n", " "]).join(own))
+    return texts
+
+
+@pytest.mark.parametrize("least_length, least_repeats", [(24, 3), (6, 2), (2, 2)])
+def test_runs_match_a_scan_of_every_period(spark, least_length, least_repeats):
+    rows = list(enumerate(periodic_texts(least_length)))
+    docs = spark.createDataFrame([(text, i, "x") for i, text in rows], "text string, doc_id long, runs string")
+    for row in periodic_runs.collapse_runs(docs, least_length, least_repeats).collect():
+        own = words(dict(rows)[row.doc_id])
+        runs = plain_runs(own, least_length, least_repeats)
+        assert [tuple(run) for run in row.runs] == runs, row.doc_id
+        dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+        assert row.n_words == len(own) and row.kept == " ".join(w for i, w in enumerate(own) if i not in dropped)
+    assert periodic_runs.collapse_runs(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_grammar_tells_how_far_places_agree(seed):
+    r = np.random.default_rng(seed)
+    sequence = np.append(np.repeat(r.integers(0, 3, 3000), r.integers(1, 4, 3000)), 99).astype(np.uint64)
+    sequence[2000:3500] = sequence[:1500]
+    x = np.concatenate([r.integers(0, len(sequence), 500), np.arange(100)])
+    y = np.concatenate([r.integers(0, len(sequence), 500), np.arange(100) + 2000])
+    x, y = x[x != y], y[x != y]
+    for i, j, n in zip(x, y, grammars.Grammar(sequence).common(x, y)):
+        assert (sequence[i : i + n] == sequence[j : j + n]).all() and sequence[i + n] != sequence[j + n]
