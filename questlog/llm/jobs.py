@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.llm import (
+    collocations,
     language_model,
     languages,
     licenses,
@@ -77,3 +78,8 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in passages of 20 words or more seen before, and a digest of the others."""
     found = repeated_passages.without_repeats(documents(spark, data_dir))
     return found.select("doc_id", "n_words", F.col("n_repeated").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most unlike chance."""
+    return collocations.collocations(documents(spark, data_dir))
