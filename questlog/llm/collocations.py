@@ -4,7 +4,7 @@ Phrases grow word by word.  A phrase can only be frequent if the phrase before i
 last word is, so each round looks at the extensions of frequent phrases alone:
 
 1. The phrases that may be frequent form double-array tries, which every task gets.
-2. All positions of a text walk through a trie at once, word after word.  Each task
+2. All positions of a text walk through the trie at once, word after word.  Each task
    counts how often every phrase was reached, and the tasks' counts are summed.
 3. Where a phrase ends, the word after it makes a longer one.  Extensions that reach
    the least count are the phrases of the next round.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from questlog.llm.hashing import mix
 from questlog.llm.spans import word_spans
-from questlog.llm.tries import build_tries
+from questlog.llm.tries import build_trie
 from questlog.sources.workspace import materialise
 
 PIECE_ENDS = b".,;:!?" + bytes(range(0x0A, 0x0E))
@@ -73,25 +73,23 @@ def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return a[first], b[first], np.diff(first, append=len(a))
 
 
-def _reader(tries, extend: bool):
-    """Counts of the tries' phrases in all batches, and of their extensions by the ``next`` word."""
+def _reader(shared, extend: bool):
+    """Counts of the trie's phrases in all batches, and of their extensions by the ``next`` word."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["phrase", "next", "n"]
-        reached = [np.zeros(len(trie.phrases), np.int64) for trie in tries.value]
+        names, trie = ["phrase", "next", "n"], shared.value
+        reached = np.zeros(len(trie.phrases), np.int64)
         for batch in batches:
             for _, _, keys, joined in _read(batch):
-                for trie, counts in zip(tries.value, reached):
-                    at, phrase = trie.states(keys, joined)
-                    counts += np.bincount(phrase, minlength=len(counts))
-                    if extend:
-                        longer = joined[at + trie.size - 1]
-                        phrase, following, n = _distinct_pairs(phrase[longer], keys[at[longer] + trie.size])
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (trie.phrases[phrase], following, n)], names=names)
-        for trie, counts in zip(tries.value, reached):
-            seen = np.flatnonzero(counts)
-            columns = [pa.array(trie.phrases[seen]), pa.nulls(len(seen), pa.int64()), pa.array(counts[seen])]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+                at, phrase = trie.states(keys, joined)
+                reached += np.bincount(phrase, minlength=len(reached))
+                if extend:
+                    longer = joined[at + trie.size - 1]
+                    phrase, following, n = _distinct_pairs(phrase[longer], keys[at[longer] + trie.size])
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (trie.phrases[phrase], following, n)], names=names)
+        seen = np.flatnonzero(reached)
+        columns = [pa.array(trie.phrases[seen]), pa.nulls(len(seen), pa.int64()), pa.array(reached[seen])]
+        yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return read
 
@@ -108,15 +106,17 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, longest: int, least_cou
         for turn in range(turns):
             # At most a trie's worth of phrases, whatever the corpus.
             own = candidates.where(F.pmod("phrase", F.lit(turns)) == turn).toArrow().combine_chunks()
+            if not len(own):
+                continue
             keys = own["keys"].combine_chunks().flatten().to_numpy().reshape(-1, size)
-            tries = spark.sparkContext.broadcast(build_tries(keys, own["phrase"].to_numpy()))
-            read = texts.mapInArrow(_reader(tries, size < longest), "phrase long, next long, n long")
+            trie = spark.sparkContext.broadcast(build_trie(keys, own["phrase"].to_numpy()))
+            read = texts.mapInArrow(_reader(trie, size < longest), "phrase long, next long, n long")
             sums = read.groupBy("phrase", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
             sums = materialise(spark, sums.join(candidates, "phrase"), "phrase-counts")
             counted = sums.where("next is null").select("keys", "n")
             found = counted if found is None else found.union(counted)
             longer.append(sums.where("next is not null").select(F.concat("keys", F.array("next")).alias("keys")))
-        if not turns:
+        if not longer:
             break
         candidates = longer[0]
         for more in longer[1:]:

@@ -1,8 +1,9 @@
 """Double-array tries of phrases, read by all positions of a text at once.
 
-A state is a cell.  The child of state ``s`` for word number ``w`` lies in cell
-``base[s] + w``, and ``check`` of that cell names ``s``.  A phrase's last cell holds
-its number in place of a base.
+A state is a cell.  The first word of a phrase leads to the cell of its number; each
+further word is read digit by digit.  The child of state ``s`` for digit ``d`` lies in
+cell ``base[s] + d``, and ``check`` of that cell names ``s``.  A phrase's last cell
+holds its number in place of a base.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from typing import NamedTuple
 import numpy as np
 
 FREE = -1
-ATTEMPTS = 200
+DIGITS = 64  # values of a digit, so no state has more children
+ATTEMPTS = 100
 
 
 class Trie(NamedTuple):
@@ -33,62 +35,72 @@ class Trie(NamedTuple):
         for depth in range(1, self.size):
             alive = joined[at + depth - 1]
             at, state = at[alive], state[alive]
-            cells = self.base[state] + codes[at + depth]
-            alive = known[at + depth] & (self.check[cells] == state)
-            at, state = at[alive], cells[alive]
+            alive = known[at + depth]
+            at, state = at[alive], state[alive]
+            for unit in _units(len(self.words)):
+                cells = self.base[state] + codes[at + depth] // unit % DIGITS
+                alive = self.check[cells] == state
+                at, state = at[alive], cells[alive]
         return at, self.base[state]
 
 
-def _place(check: np.ndarray, cells: tuple[int, int], parents: np.ndarray, codes: np.ndarray) -> np.ndarray | None:
-    """The cell of each child, after finding every parent a base that gives all its children free cells, or None.
+def _units(words: int) -> list[int]:
+    """What a one counts for in each digit of a word's number, highest first."""
+    units = [1]
+    while units[0] * DIGITS < words:
+        units.insert(0, units[0] * DIGITS)
+    return units
+
+
+def _place(base: np.ndarray, check: np.ndarray, first: int, parents: np.ndarray, digits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both arrays with cells for the children of all ``parents``, and the cell of each child.
 
-    Parents with many children choose first.  They draw bases until one fits.
+    A parent needs a base that puts all its children into free cells.  Those with
+    many children choose first and draw until one fits; the few that find none get
+    new cells at the end.
     """
-    draw = np.random.default_rng(len(codes))
-    _, node = np.unique(parents, return_inverse=True)
+    draw = np.random.default_rng(len(digits))
+    nodes, node = np.unique(parents, return_inverse=True)
     children = np.bincount(node)
-    placed, most = np.empty(len(codes), np.int64), int(children.max())
+    room = 2 * len(digits) + DIGITS
+    base, check = np.append(base, np.zeros(room, np.int32)), np.append(check, np.full(room, FREE, np.int32))
+    placed, most = np.zeros(len(nodes), np.int64), DIGITS
     while most:
         rows = np.flatnonzero((children[node] <= most) & (children[node] > most // 2))
         for _ in range(ATTEMPTS):
             if not len(rows):
                 break
-            wanted = draw.integers(*cells, len(children))[node[rows]] + codes[rows]
-            fails = check[wanted] != FREE
-            _, first = np.unique(wanted, return_index=True)
-            again = np.ones(len(rows), bool)
-            again[first] = False
-            bad = np.bincount(node[rows], fails | again, len(children))[node[rows]] > 0
-            placed[rows[~bad]] = wanted[~bad]
+            tried = draw.integers(first, len(check) - DIGITS, len(nodes))
+            wanted = tried[node[rows]] + digits[rows]
+            _, earliest = np.unique(wanted, return_index=True)
+            fails = np.ones(len(rows), bool)
+            fails[earliest] = False
+            fails |= check[wanted] != FREE
+            bad = np.bincount(node[rows], fails, len(nodes))[node[rows]] > 0
+            placed[node[rows[~bad]]] = tried[node[rows[~bad]]]
             check[wanted[~bad]] = parents[rows[~bad]]
             rows = rows[bad]
         if len(rows):
-            return None
+            left, own = np.unique(node[rows], return_inverse=True)
+            placed[left] = len(check) + DIGITS * np.arange(len(left))
+            more = np.full(DIGITS * len(left), FREE, np.int32)
+            more[DIGITS * own + digits[rows]] = parents[rows]
+            base, check = np.append(base, np.zeros(len(more), np.int32)), np.append(check, more)
         most //= 2
-    return placed
+    base[nodes] = placed
+    return base, check, placed[node] + digits
 
 
-def build_tries(keys: np.ndarray, phrases: np.ndarray) -> list[Trie]:
-    """Tries that together hold all phrases: row i of ``keys`` has the word keys of phrase ``phrases[i]``.
-
-    One trie nearly always does.  Phrases that do not fit into four cells each are shared between two.
-    """
-    if not len(keys):
-        return []
+def build_trie(keys: np.ndarray, phrases: np.ndarray) -> Trie:
+    """A trie of phrases: row i of ``keys`` has the word keys of phrase ``phrases[i]``."""
     words, codes = np.unique(keys, return_inverse=True)
     codes = codes.reshape(keys.shape)
-    room = 4 * len(keys) * (keys.shape[1] - 1)
-    base = np.zeros(2 * len(words) + room, np.int32)
-    check = np.full(len(base), FREE, np.int32)
+    base, check = np.zeros(len(words) + DIGITS, np.int32), np.full(len(words) + DIGITS, FREE, np.int32)
     state = codes[:, 0]
     for depth in range(1, keys.shape[1]):
-        steps, which = np.unique(state * len(words) + codes[:, depth], return_inverse=True)
-        parents, children = np.divmod(steps, len(words))
-        placed = _place(check, (len(words), len(words) + room), parents, children)
-        if placed is None:
-            order = np.argsort(codes[:, 0], kind="stable")
-            return [trie for half in np.array_split(order, 2) for trie in build_tries(keys[half], phrases[half])]
-        base[parents] = placed - children
-        state = placed[which]
+        for unit in _units(len(words)):
+            steps, which = np.unique(state * DIGITS + codes[:, depth] // unit % DIGITS, return_inverse=True)
+            base, check, cells = _place(base, check, len(words), *np.divmod(steps, DIGITS))
+            state = cells[which]
     base[state] = np.arange(len(keys))
-    return [Trie(keys.shape[1], words, base, check, phrases)]
+    return Trie(keys.shape[1], words, base, check, phrases)
