@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.operators import analytics as A
-from questlog.operators import forecasts
+from questlog.operators import concurrency, forecasts
 from questlog.operators import players as P
 from questlog.operators import records as R
 from questlog.operators import sales
@@ -160,6 +160,11 @@ def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.host_sessions(_typed(spark, data_dir, None, "host", "succeeded"))
 
 
+def peak_concurrent_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players in each hour, and the most that played at one moment of it."""
+    return concurrency.peak_concurrent_players(P.host_sessions(_typed(spark, data_dir, None, "host", "succeeded")))
+
+
 def session_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per play session, guild joins, purchases and whether a purchase followed a join."""
     return P.session_purchase_funnel(_typed(spark, data_dir, None, "host", "succeeded"))
