@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from questlog.llm.tokens import encode as encode_text
 from questlog.llm.tokens import load_ranks, tokenizer_file
 
 SEQUENCE_TOKENS = 8192
@@ -128,7 +129,6 @@ def chat_sequences(conversations: DataFrame, max_tokens: int = SEQUENCE_TOKENS,
     ordered = keyed.repartitionByRange("branch", "conv_id").sortWithinPartitions("branch", "conv_id").drop("branch")
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_ranks(path)
         kind = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
         segment = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("attends", pa.list_(kind)), ("loss", kind)])
         member = pa.struct([("conv_id", pa.int64()), ("segment", pa.int32())])
@@ -136,7 +136,7 @@ def chat_sequences(conversations: DataFrame, max_tokens: int = SEQUENCE_TOKENS,
         schema = pa.schema([(name, pa.list_(x)) for name, x in zip(("ids", "position_ids", "segments", "conversations"), lists)])
 
         def encode(turn: tuple[str, str]) -> tuple[list[int], int, int]:
-            head, text, tail = map(tokenizer.encode_ordinary, (open_turn(turn[0]), escape(turn[1]), CLOSE))
+            head, text, tail = (encode_text(x, path, ordinary=True) for x in (open_turn(turn[0]), escape(turn[1]), CLOSE))
             return head + text + tail, len(head), len(head) + len(text)
 
         sequence = Sequence()

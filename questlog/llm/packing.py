@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from questlog.llm.tokens import END_OF_TEXT, load_ranks, tokenizer_file
+from questlog.llm.tokens import encode as encode_text
+from questlog.llm.tokens import tokenizer_file
 
 CAPACITY = 2048
 SALTS = 64
@@ -141,11 +142,10 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | No
     path = vocabulary or tokenizer_file("byte_bpe_50k.tiktoken")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_ranks(path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.encode(text.as_py() or "", allowed_special={END_OF_TEXT})
+                ids = encode_text(text.as_py() or "", path)
                 ids.append(end_id)
                 start = 0
                 stop = len(ids) % capacity or min(capacity, len(ids))
