@@ -289,10 +289,17 @@ def publish(
 
 
 def reattach(spark: SparkSession, database: str, locations: dict[str, str]) -> None:
-    """Register existing table folders in ``database`` without writing any file."""
+    """Register existing table folders in ``database`` without writing any file.
+
+    Files may lie in subfolders and hold different columns, as the streaming
+    refresh leaves them; the table has the columns of all of them.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     for t, loc in locations.items():
-        spark.sql(f"CREATE TABLE {qualified(database, t)} USING parquet LOCATION '{loc}'")
+        spark.sql(
+            f"CREATE TABLE {qualified(database, t)} USING parquet "
+            f"OPTIONS (recursiveFileLookup 'true', mergeSchema 'true') LOCATION '{loc}'"
+        )
 
 
 def table_location(spark: SparkSession, database: str, table: str) -> str:

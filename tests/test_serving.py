@@ -58,6 +58,19 @@ def test_refresh_stopped_anywhere_equals_a_fresh_publish(spark, scratch, monkeyp
         fresh = unique_name("questlog_test")
         P.publish(spark, {TYPE: L.read_landed(spark, f"{scratch}/all-{i}", TYPE)}, fresh, f"{scratch}/fresh-{i}")
         assert rows_of(spark, database) == rows_of(spark, fresh)
+    again = unique_name("questlog_test")
+    P.reattach(spark, again, {TYPE: P.table_location(spark, database, TYPE)})
+    columns = sorted(spark.table(P.qualified(database, TYPE)).columns)
+    read = lambda name: sorted(map(str, spark.table(P.qualified(name, TYPE)).select(columns).collect()))
+    assert read(again) == read(database)
+
+
+def test_a_batch_reads_only_the_record_before_it(spark, scratch):
+    for i in range(3):
+        S._record(spark.createDataFrame([(f"k{i}", i, 0, 0)], S.PROFILE_SCHEMA), f"{scratch}/profile", i)
+    last = lambda batch_id: S._last_record(spark, f"{scratch}/profile", S.PROFILE_SCHEMA, batch_id)
+    assert [len(last(i).inputFiles()) for i in (0, 1, 3, 9)] == [0, 1, 1, 1]
+    assert [row.json_key for i in (1, 3, 9) for row in last(i).collect()] == ["k0", "k2", "k2"]
 
 
 def test_replace_after_a_key_changed_type_order_and_name(spark, scratch):
