@@ -11,6 +11,7 @@ from questlog.operators import players as P
 from questlog.operators import records as R
 from questlog.operators import sales
 from questlog.operators.requests import catalogue_items
+from questlog.plans import audiences
 from questlog.plans.membership import membership, merge_increment
 from questlog.sources.tables import catalogues, event_log
 from questlog.sources.workspace import run_folder
@@ -281,3 +282,15 @@ def upsert_guild_membership(spark: SparkSession, data_dir: str) -> DataFrame:
         increment = log.where((F.col("offset") >= k * step) & (F.col("offset") < (k + 1) * step))
         version = merge_increment(spark, root, version, R.typed_events(increment, GUILD))
     return membership(spark, root, version)
+
+
+def revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, buyers and coins per item, per purchase type and in all, per week and for the whole time."""
+    return sales.revenue_breakdown(_typed(spark, data_dir, PURCHASES, "host", "id", "price", "succeeded"))
+
+
+def player_overlap_between_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players that every two weeks share, and those that only one has, from a sketch of each day."""
+    days = f"{run_folder(spark, 'players-per-day')}/days"
+    audiences.record_days(_typed(spark, data_dir, None, "host"), days)
+    return audiences.weekly_overlap(spark, days)

@@ -118,3 +118,28 @@ def guild_member_spend(typed: DataFrame, guilds: DataFrame, offsets_per_slice: i
     per_guild = every.groupBy("guild_id", "host").agg(*sums).groupBy("guild_id").agg(*sums, F.count("*").alias("buyers"))
     names = guilds.select(F.col("id").cast("bigint").alias("guild_id"), F.col("name").alias("guild_name"))
     return per_guild.join(names, "guild_id", "left").select("guild_id", "guild_name", "purchases", "buyers", "spend")
+
+
+def revenue_breakdown(typed: DataFrame) -> DataFrame:
+    """``(detail, by_week, week_start, event_type, id, purchases, buyers, spend)``: sales at every level in one report.
+
+    ``detail`` is ``all``, ``type`` or ``item``, each per UTC week and for the whole
+    time.  Purchases are first summed up per buyer, item and week, and the levels
+    are grouping sets over these sums.  A null ``id`` is an item of its own; which
+    columns a level leaves out is told by ``detail`` and ``by_week``, not by nulls.
+    """
+    week = F.trunc(utc_date(F.col("timestamp")), "week").alias("week_start")
+    item = ["week_start", "event_type", "id"]
+    sums = typed.where(bought()).groupBy(week, "event_type", "id", "host")
+    sums = sums.agg(F.count("*").alias("purchases"), F.sum("price").alias("spend"))
+    levels = [[], ["event_type"], ["event_type", "id"]]
+    sets = [[F.col(name) for name in [*by, *level]] for by in ([], ["week_start"]) for level in levels]
+    detail = F.when(F.grouping("event_type") == 1, "all").when(F.grouping("id") == 1, "type").otherwise("item")
+    report = sums.groupingSets(sets, *item).agg(
+        detail.alias("detail"),
+        (F.grouping("week_start") == 0).alias("by_week"),
+        F.sum("purchases").alias("purchases"),
+        F.count_distinct("host").alias("buyers"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast("long").alias("spend"),
+    )
+    return report.where("purchases > 0").select("detail", "by_week", *item, "purchases", "buyers", "spend")

@@ -1,6 +1,7 @@
 """Streams followed by event time against plain versions, however the log is cut and wherever it stops."""
 
 import collections
+import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from questlog.operators import records as R
 from questlog.sources.streams import event_log_stream
 from questlog.sources.tables import event_log
-from questlog.streaming import joined_buyers, sessions
+from questlog.streaming import failure_streaks, joined_buyers, sessions
 from questlog.streaming.event_time import finished_batches, follow, read_output
 from questlog.streaming.landing import await_all
 
@@ -60,6 +61,23 @@ def plain_matches(rows):
     return sorted(found)
 
 
+def plain_alerts(rows):
+    attempts, found = collections.defaultdict(list), []
+    for host, t, p, o, r, is_late in rows:
+        if not is_late and r.event_type != "default":
+            attempts[host].append((t, p, o, not r.succeeded))
+    for host, own in attempts.items():
+        streak = []
+        for t, p, o, failed in sorted(own):
+            if not failed or (streak and t - streak[-1] > 24 * HOUR):
+                streak = []
+            if failed:
+                streak.append(t)
+                if len(streak) == 3:
+                    found.append((p, o, host, streak[0], t))
+    return sorted(found)
+
+
 def cut_log(log, cuts):
     """The log in parts that arrive one after the other; partition 1 comes last, far behind the others."""
     others = log.where("partition != 1")
@@ -74,11 +92,14 @@ def run(spark, make, follower, incoming, scratch, partitions):
     await_all([follow(make(stream), follower, partitions, f"{scratch}/out", f"{scratch}/checkpoint")])
 
 
-@pytest.mark.parametrize("job", ["sessions", "buyers"])
-def test_cuts_and_stops_change_nothing(spark, sf_small, scratch, job):
-    incoming, partitions = f"{scratch}/incoming", event_log(spark, sf_small).select("partition").distinct().count()
+@pytest.mark.parametrize("job", ["sessions", "buyers", "streaks"])
+def test_cuts_and_stops_change_nothing(spark, sf_small, sf_mid, scratch, job):
+    folder = sf_mid if job == "streaks" else sf_small  # few players fail thrice
+    incoming, partitions = f"{scratch}/incoming", event_log(spark, folder).select("partition").distinct().count()
     if job == "sessions":
         follower, make = sessions.session_follower(), lambda stream: sessions.host_records(stream())
+    elif job == "streaks":
+        follower, make = failure_streaks.streak_follower(), lambda stream: failure_streaks.attempt_records(stream())
     else:
         follower, make = joined_buyers.buyer_follower(), lambda stream: joined_buyers.both_streams(stream(), stream())
 
@@ -86,7 +107,7 @@ def test_cuts_and_stops_change_nothing(spark, sf_small, scratch, job):
         outputs = follower.step(records, state, safe)
         return {name: outputs[name] for name in list(outputs)[:1]}  # the first output is written, the others are not
 
-    for i, part in enumerate(cut_log(event_log(spark, sf_small), 3)):
+    for i, part in enumerate(cut_log(event_log(spark, folder), 3)):
         part.coalesce(1).write.mode("append").parquet(incoming)
         if i in (1, 3):
             with pytest.raises(StreamingQueryException):
@@ -98,15 +119,39 @@ def test_cuts_and_stops_change_nothing(spark, sf_small, scratch, job):
     if job == "sessions":
         found = sessions.sessions_so_far(spark, f"{scratch}/out", follower)
         rows = found.select("host", micros("session_start").alias("a"), micros("session_end").alias("b"), "events").collect()
-        expected, late = plain_sessions(plain_records(spark, sf_small, 2))
+        expected, late = plain_sessions(plain_records(spark, folder, 2))
         assert sorted(tuple(r) for r in rows if r.a is not None) == expected
         assert {r.host: r.events for r in rows if r.a is None} == late and late
         kept = read_output(spark, f"{scratch}/out", follower, "open").count()
         assert 0 < kept < len(expected) / 4
+    elif job == "streaks":
+        found = failure_streaks.alerts_so_far(spark, f"{scratch}/out", follower)
+        rows = found.select("partition", "offset", "host", micros("started_at"), micros("alerted_at")).collect()
+        expected = plain_alerts(plain_records(spark, folder, 2))
+        assert sorted(map(tuple, rows)) == expected and expected
+        last = read_output(spark, f"{scratch}/out", follower, "last").select("host").distinct().count()
+        assert last < event_log(spark, folder).count() / 20
     else:
         found = joined_buyers.matches_so_far(spark, f"{scratch}/out", follower)
         rows = found.select("partition", "offset", "host", "event_type", micros("purchased_at"), "guild_id", micros("joined_at")).collect()
-        expected = plain_matches(plain_records(spark, sf_small, 48))
+        expected = plain_matches(plain_records(spark, folder, 48))
         assert sorted(map(tuple, rows)) == expected and expected
-        joins = event_log(spark, sf_small).where(F.col("value").cast("string").contains("join_guild")).count()
+        joins = event_log(spark, folder).where(F.col("value").cast("string").contains("join_guild")).count()
         assert read_output(spark, f"{scratch}/out", follower, "joins").count() < joins / 3
+
+
+def test_alerts_of_busy_players_match_one_walk(spark):
+    r = random.Random(8)
+    rows = []
+    for host, spread, n in (("busy", 300, 800), ("slow", 400_000, 300), ("both", 4_000, 300)):
+        times = [r.randrange(spread * n // 10 + 1) * 100_000 for _ in range(n)]
+        rows += [(host, t, r.randrange(3), i, r.random() < 0.6) for i, t in enumerate(times)]
+    rows.sort(key=lambda row: row[1:4])
+    Attempt = collections.namedtuple("Attempt", "event_type succeeded")
+    plain = plain_alerts([(host, t, p, o, Attempt("join_guild", not failed), False) for host, t, p, o, failed in rows])
+    attempts = spark.createDataFrame(rows, failure_streaks.ATTEMPT)
+    for cut in (0, rows[500][1]):  # the second time, the earlier attempts have been followed before
+        before = failure_streaks.last_attempts(attempts.where(F.col("t") < cut), "host")
+        found = failure_streaks.streak_alerts(before, attempts.where(F.col("t") >= cut))
+        found = found.select("partition", "offset", "host", F.unix_micros("started_at"), F.unix_micros("alerted_at")).collect()
+        assert sorted(map(tuple, found)) == [alert for alert in plain if alert[4] >= cut] and found

@@ -125,14 +125,26 @@ def test_enrich_matches_python_model(spark, request, name):
         assert got[rid]["event_type"] == ev["event_type"]
 
 
-def test_reply_text_templates(spark, items, sf_small):
-    swords = {r["id"]: r["style"] for r in catalogues(spark, sf_small)[0].collect()}
-    sid = min(swords)
-    df = _requests(spark, [f"/purchase_a_sword?id={sid}", "/purchase_a_sword?id=0099999", "/"])
-    got = {r["request_id"]: r["reply"] for r in R.reply_text(R.served_requests(df, items)).collect()}
-    assert got[0] == f"Purchase Successful! You purchased a bran new {swords[sid]}"
-    assert got[1] == "Purchase failed! Id 99999 does not match any available item"
-    assert got[2] == "This is the default response!\n"
+def test_every_route_and_outcome_has_its_reply(spark, items, sf_small):
+    swords, hearts, guilds = ({r[0]: r[1] for r in table.select("id", name).collect()} for table, name in zip(catalogues(spark, sf_small), ("style", "size", "name")))
+    sword, heart, guild = min(swords), min(hearts), min(guilds)
+    replies = {
+        "/": "This is the default response!\n",
+        "/purchase_a_sword": "Error: No valid sword id provided. Purchase failed. Try again with a valid item id.",
+        "/purchase_a_sword?id=x": "Error: Sword id provided is not an integer. Purchase failed. Try again with a valid item id.",
+        "/purchase_a_sword?id=0099999": "Purchase failed! Id 99999 does not match any available item",
+        f"/purchase_a_sword?id={sword}": f"Purchase Successful! You purchased a bran new {swords[sword]}",
+        "/purchase_health": "Error: No valid health id provided. Purchase failed. Try again with a valid health id.",
+        "/purchase_health?id=x": "Error: Health id provided is not an integer. Purchase failed. Try again with a valid health id.",
+        "/purchase_health?id=99999": "Purchase failed! Id 99999 does not match any available health item",
+        f"/purchase_health?id={heart}": f"Purchase Successful! You purchased a {hearts[heart]}",
+        "/join_guild": "Error: No valid guild id provided. Joining Guild failed. Try again with a valid guild id.",
+        "/join_guild?id=x": "Error: Guild id provided is not an integer. Joining guild failed. Try again with a valid guild id.",
+        "/join_guild?id=99999": "Joining Guild failed! Id 99999 does not match any available Guild",
+        f"/join_guild?id={guild}": f"You've successfully joined the {guilds[guild]} Guild",
+    }
+    got = {r["request_id"]: r["reply"] for r in R.reply_text(R.served_requests(_requests(spark, list(replies)), items)).collect()}
+    assert [got[i] for i in range(13)] == list(replies.values())
 
 
 def test_outcome_counts_cover_served_requests(spark, items, sf_mid):

@@ -156,3 +156,26 @@ def test_spend_forecast_of_short_and_empty_logs(spark):
     typed = spark.createDataFrame(bought, TYPED)
     assert [tuple(r) for r in forecasts.predict_player_spend(typed).collect()] == [("a", 140, 490.0)]
     assert forecasts.predict_player_spend(typed.limit(0)).count() == 0
+
+
+def test_every_level_of_the_breakdown_equals_its_own_grouping(spark):
+    start = datetime(2025, 3, 3, tzinfo=timezone.utc)
+    kinds = ["purchase_a_sword", "purchase_health", "join_guild"]
+    rows = [
+        (kinds[i % 3], [1, 2, None][i % 7 % 3], ["a", "b", None, "c"][i % 11 % 4], [5, None, 7][i % 5 % 3], i % 4 > 0, start + timedelta(hours=7 * i), 0, i)
+        for i in range(120)
+    ]
+    expected = collections.defaultdict(lambda: [0, set(), 0])
+    for event_type, item, host, price, succeeded, at, *_ in rows:
+        if event_type in model.PURCHASES and succeeded:
+            week = at.date() - timedelta(days=at.weekday())
+            for detail, level in (("all", (None, None)), ("type", (event_type, None)), ("item", (event_type, item))):
+                for by_week in (False, True):
+                    group = expected[(detail, by_week, week if by_week else None, *level)]
+                    group[0] += 1
+                    group[1] |= {host} - {None}
+                    group[2] += price or 0
+    found = sales.revenue_breakdown(spark.createDataFrame(rows, TYPED))
+    rows_found = {tuple(row)[:5]: tuple(row)[5:] for row in found.collect()}
+    assert rows_found == {key: (n, len(buyers), spend) for key, (n, buyers, spend) in expected.items()} and found.count() == len(expected)
+    assert sales.revenue_breakdown(spark.createDataFrame(rows[:0], TYPED)).collect() == []
