@@ -6,7 +6,7 @@ returns a DataFrame; all but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.llm import languages, mixing, near_duplicates, packing
@@ -16,24 +16,29 @@ from questlog.sources.workspace import materialise
 LEAST_SCORE = 0.25
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one named ``document``, so that no column a stage adds can replace one of them."""
+    return F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("document")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those that resemble no language among the labelled ones."""
-    labelled = languages.identify(docs, languages.language_profiles(docs))
+    labelled = languages.identify(docs.select("text", whole_row(docs)), languages.language_profiles(docs))
     known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= LEAST_SCORE)
-    return labelled.where(known).select(docs.columns)
+    return labelled.where(known).select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id in each group of near duplicates, and those without an id."""
     members = near_duplicates.component_members(docs)
     first = members.where("component_id = doc_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+    kept = docs.select("doc_id", "text", whole_row(docs)).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.select("document.*").union(docs.where("doc_id is null"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources weigh 3, 1 and 2 in turn and half as many words again are taken."""
-    rows = docs.select("doc_id", "source", mixing.word_count("text").alias("size"), F.struct(*docs.columns).alias("document"))
+    rows = docs.select("doc_id", "source", mixing.word_count("text").alias("size"), whole_row(docs))
     mixed = mixing.mix_sources(rows, weights=(3, 1, 2), share=1.5)
     return mixing.repeated(mixed, ["document"]).select("document.*")
 

@@ -213,10 +213,14 @@ def test_conversations_share_first_turns_and_read_back(spark):
 
 
 def test_pipeline_stages_take_odd_and_empty_tables(spark, docs):
-    given = docs.withColumn("size", F.lit(1)).withColumn("score", F.lit("x"))
+    added = {"size": F.lit(1), "score": F.col("doc_id") + 0.5, "lang_pred": F.lit("own"), "a.b": F.col("doc_id") * 2, "document": F.lit("d")}
+    given = docs.withColumns(added)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         given = stage(spark, given, "")
-        assert given.columns == [*docs.columns, "size", "score"]
+        assert given.columns == [*docs.columns, *added]
+        for row in given.collect():
+            assert (row["size"], row["lang_pred"], row["document"]) == (1, "own", "d")
+            assert (row["score"], row["a.b"]) == (row["doc_id"] + 0.5, row["doc_id"] * 2)
     assert corpus_pipeline.pack_sequences(spark, given, "").count() >= given.count()
     empty = docs.limit(0)
     assert [stage(spark, empty, "").count() for _, stage in corpus_pipeline.STAGES] == [0] * 4
