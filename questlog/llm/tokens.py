@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from functools import lru_cache
 
 # How the byte-level BPE vocabulary splits text into pieces before merging.
