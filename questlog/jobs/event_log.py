@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.operators import analytics as A
-from questlog.operators import concurrency, forecasts
+from questlog.operators import baselines, concurrency, forecasts
 from questlog.operators import players as P
 from questlog.operators import records as R
 from questlog.operators import sales
 from questlog.operators.requests import catalogue_items
-from questlog.plans import audiences
+from questlog.plans import audiences, history
 from questlog.plans.membership import membership, merge_increment
 from questlog.sources.tables import catalogues, event_log
 from questlog.sources.workspace import run_folder
@@ -294,3 +296,19 @@ def player_overlap_between_periods(spark: SparkSession, data_dir: str) -> DataFr
     days = f"{run_folder(spark, 'players-per-day')}/days"
     audiences.record_days(_typed(spark, data_dir, None, "host"), days)
     return audiences.weekly_overlap(spark, days)
+
+
+def unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with far more or fewer events of a type than the time of the week explains."""
+    return baselines.unusual_hours(_typed(spark, data_dir, None))
+
+
+# Whom and what the history is asked for; days are inclusive.
+LOOKUP = ("hub-01.lanparty.example", date(2025, 3, 17), date(2025, 3, 19))
+
+
+def player_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every player's history, then read what one player did on three days from it."""
+    folder = f"{run_folder(spark, 'player-history')}/history"
+    history.store_history(_typed(spark, data_dir, None, "host"), folder)
+    return history.player_history(spark, folder, *LOOKUP)
