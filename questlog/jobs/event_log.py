@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.operators import analytics as A
-from questlog.operators import baselines, concurrency, forecasts
+from questlog.operators import baselines, concurrency, forecasts, paths
 from questlog.operators import players as P
 from questlog.operators import records as R
 from questlog.operators import sales
@@ -312,3 +312,8 @@ def player_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{run_folder(spark, 'player-history')}/history"
     history.store_history(_typed(spark, data_dir, None, "host"), folder)
     return history.player_history(spark, folder, *LOOKUP)
+
+
+def frequent_action_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of actions that at least one in a thousand play sessions hold."""
+    return paths.frequent_action_paths(_typed(spark, data_dir, None, "host"))
