@@ -61,7 +61,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log probability of every document under a bigram model of four fifths of them."""
+    """Log probability of every document under a backoff model, of up to three words, of four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     scored = language_model.score_texts(documents(spark, data_dir), ~held_out)
     return scored.select(

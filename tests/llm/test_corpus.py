@@ -134,33 +134,52 @@ def test_vector_search_is_exact(spark):
     assert vector_search.top_k(whole.limit(0), whole.limit(0), 5).count() == 0
 
 
-def test_language_model_matches_plain_counts(docs):
-    scored = language_model.score_texts(docs, F.col("doc_id") % 2 == 0, block_bytes=20_000).collect()
+@pytest.mark.parametrize("fan_out", [256, 3])
+def test_language_model_matches_plain_counts(docs, fan_out):
+    scored = language_model.score_texts(docs, F.col("doc_id") % 2 == 0, block_bytes=20_000, fan_out=fan_out).collect()
     tokens = {doc_id: [*words(text), None] for doc_id, text, *_ in corpus()}
     learned = [own for doc_id, own in tokens.items() if doc_id % 2 == 0]
     count = collections.Counter(token for own in learned for token in own)
-    pairs = [(a, b) for own in learned for a, b in zip(["<start>", *own], own)]
-    pair, state = collections.Counter(pairs), collections.Counter(a for a, _ in pairs)
-    group = lambda n: int(math.log2(n))
-    met = collections.Counter(group(state[a] - 1) for a, _ in pairs if state[a] > 1)
-    new = collections.Counter(group(state[a] - 1) for a, b in pairs if state[a] > 1 and pair[a, b] == 1)
-    novelty = lambda a: (new[group(state[a])] + 1) / (met[group(state[a])] + 2) if state[a] else 1.0
+    # Each token after the one or two words before it.
+    read = [(tuple(["<start>", *own][max(0, i + 1 - n) : i + 1]), token) for own in learned for i, token in enumerate(own) for n in (1, 2) if i + 1 >= n]
+    seen, state = collections.Counter(read), collections.Counter(a for a, _ in read)
+    group = lambda a, n: (len(a), int(math.log2(n)))
+    met = collections.Counter(group(a, state[a] - 1) for a, _ in read if state[a] > 1)
+    new = collections.Counter(group(a, state[a] - 1) for a, b in read if state[a] > 1 and seen[a, b] == 1)
     total = sum(count.values())
 
     def weight(a, b):
-        if pair[a, b]:
-            return (1 - novelty(a)) * pair[a, b] / state[a]
-        return novelty(a) * (count[b] - 0.5 if b in count else 0.5 * len(count)) / total
+        if not a:
+            return (count[b] - 0.5 if b in count else 0.5 * len(count)) / total
+        if not state[a]:
+            return weight(a[1:], b)
+        novelty = (new[group(a, state[a])] + 1) / (met[group(a, state[a])] + 2)
+        return (1 - novelty) * seen[a, b] / state[a] if seen[a, b] else novelty * weight(a[1:], b)
 
     assert len(scored) == len(tokens)
     for row in scored:
         own = tokens[row.doc_id]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(x in count for x in own), total)
-        assert row.score == pytest.approx(sum(math.log10(weight(*x)) for x in zip(["<start>", *own], own)))
-    for a in list(state)[:50]:  # no state gives away more than it has
+        histories = [tuple(["<start>", *own][max(0, i - 1) : i + 1]) for i in range(len(own))]
+        assert row.score == pytest.approx(sum(math.log10(weight(*x)) for x in zip(histories, own)))
+    for a in [*list(state)[:50], *list(state)[-50:]]:  # no state gives away more than it has
         assert sum(weight(a, b) for b in count) + weight(a, "never seen") <= 1 + 1e-9
 
 
+@pytest.mark.parametrize("steps", [1, 2, 3])
+def test_requests_of_a_block_do_not_grow_with_the_number_of_blocks(steps):
+    route, keys = language_model.Route(4, steps), np.sort(np.random.default_rng(1).integers(0, 2**64, 500, np.uint64))
+    held = {block: keys[block % 4 :: 4] for block in range(4**steps)}
+    for step in range(steps):
+        sent = [row for node, own in held.items() for row in route.send(step, node, 1, own, np.ones(len(own)))]
+        assert len(sent) == 4 * 4**steps
+        held = collections.defaultdict(lambda: np.empty(0, np.uint64))
+        for node, _, _, _, planes, _ in sent:
+            held[node] = np.union1d(held[node], np.cumsum(language_model._values(planes), dtype=np.uint64))
+    # Each key has ended up in one place.
+    assert np.array_equal(np.sort(np.concatenate(list(held.values()))), keys)
+
+
 def test_languages_are_told_apart(spark):
     texts = {"en": "the house and the garden with this thing", "de": "das haus und der garten nicht schön für", "fr": "la maison et le jardin avec une très"}
     r = random.Random(5)
