@@ -72,12 +72,19 @@ def _rows(schema: str, rows: list[tuple]) -> pa.Table:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Whole numbers byte by byte, all first bytes first, which compresses well."""
-    return values.astype(np.uint64).view(np.uint8).reshape(len(values), 8).T.tobytes()
-
-
-def _values(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    """Whole numbers byte by byte, all first bytes first; bytes that are 0 in all of them are left out and named in front."""
+    planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    used = planes.any(axis=1)
+    used[0] |= not used.any()
+    return np.packbits(used).tobytes() + planes[used].tobytes()
+
+
+def _values(coded: bytes) -> np.ndarray:
+    used = np.unpackbits(np.frombuffer(coded, np.uint8, 1)).astype(bool)
+    planes = np.frombuffer(coded, np.uint8, offset=1).reshape(used.sum(), -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, used] = planes.T
+    return values.view(np.uint64).ravel()
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
