@@ -7,7 +7,9 @@ Two steps find every pair of similar texts:
    sets with a Jaccard similarity of 0.75, three of four elements belong to
    both, so two shared ones nearly surely follow each other; the chance that
    none do is below 1e-10 for a pair just at the threshold, and nil for texts of
-   up to 48 shingles.  A line that thousands of texts share makes few common
+   up to 48 shingles.  ``key_shingles=None`` makes keys of all neighbours.  Then no
+   pair is missed, since too few elements are left to part all shared ones, but
+   every shingle of the corpus becomes a row.  A line that thousands of texts share makes few common
    keys, since its shingles rarely follow each other.  All texts with a common
    key go to the block of the smallest text that has the key.
 2. **Join each block exactly.**  Shingles are hashed into groups, and a text
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 
 from questlog.llm.components import connected_components
 from questlog.llm.hashing import hashed_words, mix, shingles
+from questlog.operators.joins import bounded_broadcast
 from questlog.sources.workspace import materialise
 
 KEY_SHINGLES = 48
@@ -47,13 +50,13 @@ def set_id(elements: np.ndarray) -> int:
     return int(mix(np.array([mix(elements).sum() + np.uint64(len(elements))], np.uint64)).view(np.int64)[0])
 
 
-def _sketches(width: int):
+def _sketches(width: int, key_shingles: int | None):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for words in hashed_words(batch.column(1)):
                 sets = shingles(words, width)
-                lowest = [x[:KEY_SHINGLES] for x in sets]
+                lowest = [x[:key_shingles] for x in sets]
                 keys = [mix(x[:-1] ^ mix(x[1:])).view(np.int64) for x in lowest]
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate(keys))
                 columns = [ids.slice(words.first, len(sets)), pa.array(map(len, sets), pa.int64()), pa.array(map(set_id, sets)), lists]
@@ -143,7 +146,13 @@ def _parts(shingle_total: Column, limit: int) -> Column:
     return F.ceil(shingle_total / F.lit(limit)).cast("int")
 
 
-def component_members(docs: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def component_members(
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    block_shingles: int = BLOCK_SHINGLES,
+    key_shingles: int | None = KEY_SHINGLES,
+) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs`` (``doc_id``, ``text``).
 
     Two documents are linked when their shingles' Jaccard similarity is at least
@@ -157,7 +166,7 @@ def component_members(docs: DataFrame, width: int = 5, percent: int = 75, block_
         raise ValueError("the keys hold for similarities of 75 to 100 percent")
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = materialise(spark, docs.mapInArrow(_sketches(width), SKETCH), "shingle-sketches")
+    sketches = materialise(spark, docs.mapInArrow(_sketches(width, key_shingles), SKETCH), "shingle-sketches")
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
     nodes = linkable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
@@ -174,7 +183,9 @@ def component_members(docs: DataFrame, width: int = 5, percent: int = 75, block_
         return materialise(spark, rows.groupBy("leader", "part").applyInArrow(_join_blocks(width, percent), MEMBERS), "block-members")
 
     totals = routes.groupBy("leader").agg(_parts(F.sum("n_shingles"), block_shingles).alias("parts"))
-    sized = routes.join(totals, "leader")
+    # The few blocks to split are sent to their rows, so that no task gets all rows of a large one.
+    split = bounded_broadcast(materialise(spark, totals.where("parts > 1"), "split-blocks"))
+    sized = routes.join(split, "leader", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     own_part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     part = F.explode(F.when(F.col("set_id") == F.col("leader"), every_part).otherwise(F.array(own_part)))

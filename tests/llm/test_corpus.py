@@ -8,6 +8,7 @@ import re
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,12 +57,28 @@ def plain_components(rows, percent=75):
     return {i: (len(sets[i]), root[i]) for i in sets}
 
 
-@pytest.mark.parametrize("block_shingles", [1_000_000, 300])
-def test_near_duplicates_match_all_pairs(docs, block_shingles):
-    found = near_duplicates.component_members(docs, block_shingles=block_shingles).collect()
+@pytest.mark.parametrize("block_shingles, key_shingles", [(1_000_000, 48), (300, 48), (300, None)])
+def test_near_duplicates_match_all_pairs(docs, block_shingles, key_shingles):
+    found = near_duplicates.component_members(docs, block_shingles=block_shingles, key_shingles=key_shingles).collect()
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == plain_components(corpus())
 
 
+@pytest.mark.parametrize("key_shingles, least", [(None, 1.0), (48, 1.0), (4, 0.5)])
+def test_share_of_just_similar_pairs_with_a_common_key(key_shingles, least):
+    r, found = random.Random(3), 0
+    for i in range(200):
+        # 9 of 12 parts are in both texts, the others in one or the other; one word after another is a set of its words.
+        own = [f"w{i}x{j}" for j in range(12 * r.randint(1, 60))]
+        r.shuffle(own)
+        part = len(own) // 12
+        pair = " ".join(own[: 10 * part]), " ".join(own[: 9 * part] + own[10 * part :])
+        batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array(pair)], names=["doc_id", "text"])
+        (sketch,) = near_duplicates._sketches(1, key_shingles)(iter([batch]))
+        first, second = sketch["keys"].to_pylist()
+        found += not set(first).isdisjoint(second)
+    assert least * 200 <= found <= 200
+
+
 def test_packing_keeps_every_token_once(docs):
     pieces = packing.token_pieces(docs, capacity=64).cache()
     packed = packing.pack(pieces, capacity=64).toPandas()
