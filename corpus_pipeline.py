@@ -23,9 +23,11 @@ def whole_row(docs: DataFrame) -> Column:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those that resemble no language among the labelled ones."""
-    labelled = languages.identify(docs.select("text", whole_row(docs)), languages.language_profiles(docs))
+    # The text goes to the Python workers once, beside the other columns.
+    others = whole_row(docs.select(*(f"`{name}`" for name in docs.columns if name != "text")))
+    labelled = languages.identify(docs.select("text", others), languages.language_profiles(docs))
     known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= LEAST_SCORE)
-    return labelled.where(known).select("document.*")
+    return labelled.where(known).select(*(F.col("text") if name == "text" else F.col("document").getField(name).alias(name) for name in docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
