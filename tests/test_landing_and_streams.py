@@ -2,6 +2,7 @@ import collections
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -69,6 +70,15 @@ def test_stream_landing_equals_batch_extraction(spark, sf_small, scratch):
         assert streamed == batch
 
 
+@pytest.mark.parametrize("many_files", [False, True])
+def test_stream_reads_a_table_of_one_file_and_of_many(spark, sf_small, scratch, many_files):
+    if many_files:
+        event_log(spark, sf_small).repartition(3).write.parquet(f"{scratch}/event_log.parquet")
+        event_log(spark, sf_small).limit(1).write.parquet(f"{scratch}/other.parquet")
+    land_stream(spark, scratch if many_files else sf_small, f"{scratch}/landed", f"{scratch}/ck", glob="event_log.parquet")
+    assert _counts(L.landed_counts(spark, f"{scratch}/landed")) == _expected_targets(event_log(spark, sf_small))
+
+
 def test_running_aggregates_across_batches_and_restart(spark, sf_small, scratch):
     rows = [r for r in event_log(spark, sf_small).collect()]
     incoming = f"{scratch}/in"
