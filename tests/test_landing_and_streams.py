@@ -7,13 +7,14 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from questlog.functions.records import EVENT_TYPES, TARGETS
+from questlog.jobs.streams import stream_enrich_requests
 from questlog.operators import records as R
 from questlog.operators.analytics import ids_per_guild
 from questlog.operators.players import current_guild_per_host, purchases_per_host
 from questlog.plans import landing as L
 from questlog.plans.membership import membership, merge_increment
 from questlog.sources.streams import event_log_stream
-from questlog.sources.tables import EVENT_LOG_SCHEMA, event_log
+from questlog.sources.tables import EVENT_LOG_SCHEMA, event_log, read_table
 from questlog.streaming import aggregates as S
 from questlog.streaming.landing import await_all, land_stream
 
@@ -79,6 +80,13 @@ def test_stream_reads_a_table_of_one_file_and_of_many(spark, sf_small, scratch,
     assert _counts(L.landed_counts(spark, f"{scratch}/landed")) == _expected_targets(event_log(spark, sf_small))
 
 
+def test_enrichment_reads_a_request_log_of_many_files(spark, sf_small, scratch):
+    for name in ("request_log", "sword_catalogue", "heart_catalogue", "guild_catalogue"):
+        read_table(spark, sf_small, name).repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    events = lambda folder: sorted(r.request_id for r in stream_enrich_requests(spark, folder).collect())
+    assert events(scratch) == events(sf_small) != []
+
+
 def test_running_aggregates_across_batches_and_restart(spark, sf_small, scratch):
     rows = [r for r in event_log(spark, sf_small).collect()]
     incoming = f"{scratch}/in"
