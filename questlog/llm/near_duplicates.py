@@ -3,15 +3,18 @@
 Two steps find every pair of similar texts:
 
 1. **Deal texts into blocks.**  A text's shingle hashes are sorted, and each two
-   neighbours among the smallest 48 form a key.  In the sorted union of two
+   neighbours among the smallest 80 form a key.  In the sorted union of two
    sets with a Jaccard similarity of 0.75, three of four elements belong to
-   both, so two shared ones nearly surely follow each other; the chance that
-   none do is below 1e-10 for a pair just at the threshold, and nil for texts of
-   up to 48 shingles.  ``key_shingles=None`` makes keys of all neighbours.  Then no
-   pair is missed, since too few elements are left to part all shared ones, but
-   every shingle of the corpus becomes a row.  A line that thousands of texts share makes few common
-   keys, since its shingles rarely follow each other.  All texts with a common
-   key go to the block of the smallest text that has the key.
+   both, so shared ones often follow each other.  Texts of up to 60 shingles have
+   half their keys in common with any similar text, longer ones at least 9; the
+   chance of fewer is below 1e-10 for a pair just at the threshold.
+   ``key_shingles=None`` makes keys of all neighbours.  Then no pair is missed, since
+   too few elements are left to part the shared ones, but every shingle of the corpus
+   becomes a row.  Where two texts have m keys in common, the rarest of these
+   is not among the m - 1 most frequent keys of either, so each text leaves those
+   out.  They are the keys of lines that many otherwise different texts share, whose
+   blocks would grow with the corpus.  All texts with a common key left go to the
+   block of the smallest of them.
 2. **Join each block exactly.**  Shingles are hashed into groups, and a text
    becomes the point of its counts per group.  Two texts share at most the sum
    of the smaller counts.  A tree of bounding boxes over the points skips whole
@@ -29,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from questlog.llm.components import connected_components
@@ -37,7 +40,7 @@ from questlog.llm.hashing import hashed_words, mix, shingles
 from questlog.operators.joins import bounded_broadcast
 from questlog.sources.workspace import materialise
 
-KEY_SHINGLES = 48
+KEY_SHINGLES = 80
 BLOCK_SHINGLES = 1_000_000
 FANOUT = 16
 
@@ -100,8 +103,12 @@ def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
     Similar sets are of like size, so each size class is joined with itself and
     the next one up only.
     """
-    root = np.arange(len(sets))
-    size_class = np.floor(np.log([len(x) for x in sets]) / np.log(1.34)).astype(int)
+    root, sizes = np.arange(len(sets)), np.array([len(x) for x in sets])
+    # Shingles numbered within the block, so that one lookup compares a set with many others.
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+    numbered = np.split(numbers, np.cumsum(sizes)[:-1])
+    held = np.zeros(numbers.max() + 1, bool)
+    size_class = np.floor(np.log(sizes) / np.log(1.34)).astype(int)
     for lowest in np.unique(size_class):
         members = np.flatnonzero((size_class == lowest) | (size_class == lowest + 1))
         if len(members) < 2:
@@ -114,13 +121,17 @@ def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
             if k != pivot and root[i] == root[members[pivot]]:
                 continue
             near = members[tree.candidates(k, percent)]
-            for j in near[root[near] != root[i]]:
+            near = near[root[near] != root[i]]
+            if not len(near):
+                continue
+            held[numbered[i]] = True
+            found = held[np.concatenate([numbered[j] for j in near])]
+            held[numbered[i]] = False
+            shared = np.add.reduceat(found, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+            for j in near[(100 + percent) * shared >= percent * (sizes[near] + sizes[i])]:
                 if root[i] != root[j]:
-                    both = len(sets[i]) + len(sets[j])
-                    shared = both - len(np.unique(np.concatenate([sets[i], sets[j]])))
-                    if (100 + percent) * shared >= percent * both:
-                        low, high = sorted((root[i], root[j]))
-                        root[root == high] = low
+                    low, high = sorted((root[i], root[j]))
+                    root[root == high] = low
     return root
 
 
@@ -146,6 +157,28 @@ def _parts(shingle_total: Column, limit: int) -> Column:
     return F.ceil(shingle_total / F.lit(limit)).cast("int")
 
 
+def _common_keys(key_shingles: int | None) -> Column:
+    """How many keys a text of ``n_shingles`` has in common with any similar text, at least."""
+    half = F.greatest(F.ceil(F.col("n_shingles") / 2) - 1, F.lit(1))
+    if key_shingles is None:
+        return half
+    # Any text similar to one of three quarters of the key shingles has all its own keys too.
+    return F.when(4 * F.col("n_shingles") <= 3 * key_shingles, half).otherwise(max(1, (key_shingles - 44) // 4))
+
+
+def block_routes(sketches: DataFrame, key_shingles: int | None = KEY_SHINGLES) -> DataFrame:
+    """``leader``, ``set_id`` and ``n_shingles``: the blocks that each set is dealt to, named after their smallest set."""
+    keyed = sketches.select("set_id", "n_shingles", F.explode("keys").alias("key"))
+    bounds = F.min("set_id").alias("leader"), F.max("set_id").alias("last")
+    holders = keyed.groupBy("key").agg(*bounds, F.count("*").alias("holders")).where("leader < last")
+    shared = keyed.join(holders, "key").select("set_id", "n_shingles", "key", "holders").distinct()
+    most_frequent = Window.partitionBy("set_id").orderBy(F.desc("holders"), "key")
+    rare = shared.withColumn("nth", F.row_number().over(most_frequent)).where(F.col("nth") >= _common_keys(key_shingles))
+    rare = materialise(sketches.sparkSession, rare.select("set_id", "n_shingles", "key"), "rare-keys")
+    leaders = rare.groupBy("key").agg(*bounds).where("leader < last")
+    return rare.join(leaders, "key").select("leader", "set_id", "n_shingles").distinct()
+
+
 def component_members(
     docs: DataFrame,
     width: int = 5,
@@ -170,10 +203,7 @@ def component_members(
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
     nodes = linkable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    keyed = linkable.select("set_id", "n_shingles", F.explode("keys").alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
-    shared = keyed.join(leaders.where("leader < last"), "key").select("leader", "set_id", "n_shingles").distinct()
-    routes = materialise(spark, shared, "block-routes")
+    routes = materialise(spark, block_routes(linkable, key_shingles), "block-routes")
 
     def joined(dealt: DataFrame) -> DataFrame:
         """Members of each part of each block, with the first text they are connected to."""

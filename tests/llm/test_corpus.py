@@ -57,7 +57,7 @@ def plain_components(rows, percent=75):
     return {i: (len(sets[i]), root[i]) for i in sets}
 
 
-@pytest.mark.parametrize("block_shingles, key_shingles", [(1_000_000, 48), (300, 48), (300, None)])
+@pytest.mark.parametrize("block_shingles, key_shingles", [(1_000_000, 48), (300, 48), (300, None), (300, 80)])
 def test_near_duplicates_match_all_pairs(docs, block_shingles, key_shingles):
     found = near_duplicates.component_members(docs, block_shingles=block_shingles, key_shingles=key_shingles).collect()
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == plain_components(corpus())
@@ -79,6 +79,17 @@ def test_share_of_just_similar_pairs_with_a_common_key(key_shingles, least):
     assert least * 200 <= found <= 200
 
 
+@pytest.mark.parametrize("own_words", [40, 400])
+def test_a_line_in_many_texts_makes_no_block_of_them(spark, own_words):
+    line = " ".join(f"common{i}" for i in range(own_words // 3))
+    texts = [" ".join([line, *(f"w{i}x{j}" for j in range(own_words))]) for i in range(100)]
+    texts.append(texts[0] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sketches = docs.mapInArrow(near_duplicates._sketches(5, near_duplicates.KEY_SHINGLES), near_duplicates.SKETCH)
+    (largest,) = near_duplicates.block_routes(sketches).groupBy("leader").count().agg({"count": "max"}).first()
+    assert largest == 2
+
+
 def test_packing_keeps_every_token_once(docs):
     pieces = packing.token_pieces(docs, capacity=64).cache()
     packed = packing.pack(pieces, capacity=64).toPandas()
