@@ -12,8 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
+
+from questlog.sources.tables import EVENT_LOG_SCHEMA
 
 TOPIC = "events"
+RECORD_SCHEMA = StructType(
+    [*EVENT_LOG_SCHEMA, StructField("headers", ArrayType(StructType([StructField("key", StringType()), StructField("value", BinaryType())])))]
+)
 CREATE_TIME = 0
 
 

@@ -87,6 +87,13 @@ def test_enrichment_reads_a_request_log_of_many_files(spark, sf_small, scratch):
     assert events(scratch) == events(sf_small) != []
 
 
+def test_no_requests_give_no_events(spark, sf_small, scratch):
+    os.mkdir(f"{scratch}/request_log.parquet")
+    for name in ("sword_catalogue", "heart_catalogue", "guild_catalogue"):
+        read_table(spark, sf_small, name).write.parquet(f"{scratch}/{name}.parquet")
+    assert stream_enrich_requests(spark, scratch).collect() == []
+
+
 def test_running_aggregates_across_batches_and_restart(spark, sf_small, scratch):
     rows = [r for r in event_log(spark, sf_small).collect()]
     incoming = f"{scratch}/in"
