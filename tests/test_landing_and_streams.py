@@ -1,5 +1,6 @@
 import collections
 import os
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -94,6 +95,17 @@ def test_no_requests_give_no_events(spark, sf_small, scratch):
     assert stream_enrich_requests(spark, scratch).collect() == []
 
 
+def test_landing_runs_as_compiled_code(spark, sf_small, capsys):
+    log = event_log(spark, sf_small)
+    L.landing_rows(log).explain("codegen")
+    # Java leaves methods of more than 8,000 bytes to its interpreter.
+    assert all(int(size) < 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
+    for target in TARGETS:
+        L.target_rows(R.classify_records(log), target).explain()
+        # Spark interprets functions of array elements.
+        assert "lambdafunction" not in capsys.readouterr().out
+
+
 def test_running_aggregates_across_batches_and_restart(spark, sf_small, scratch):
     rows = [r for r in event_log(spark, sf_small).collect()]
     incoming = f"{scratch}/in"
