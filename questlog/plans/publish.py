@@ -140,10 +140,10 @@ def _keyed_struct(raw: Column, keys: list[str]) -> Column:
     return parsed.cast(positional)
 
 
-def _last_of_each_key(entries: Column) -> Column:
-    """JSON object entries without those that a later one of the same key replaces."""
+def _last_of_each_key(parsed: Column) -> Column:
+    """A parsed JSON object's entries without those that a later one of the same key replaces."""
+    entries, keys = F.map_entries(parsed), F.map_keys(parsed)
     later = lambda e, i: F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"])
-    keys = F.transform(entries, lambda e: e["key"])
     repeated = F.size(F.array_distinct(keys)) < F.size(keys)
     return F.when(repeated, F.filter(entries, lambda e, i: ~later(e, i))).otherwise(entries)
 
@@ -156,9 +156,8 @@ def key_profiles(landed: dict[str, DataFrame]) -> dict[str, dict[str, tuple[int,
     profiles: dict[str, dict[str, tuple[int, int, int]]] = {t: {} for t in landed}
     parts = [df.select(F.lit(t).alias("event_type"), "raw_event") for t, df in landed.items()]
     union = reduce(DataFrame.unionByName, parts)
-    parsed = F.from_json("raw_event", MapType(StringType(), VariantType()))
-    entries = union.select("event_type", F.map_entries(parsed).alias("entries"))
-    rows = entries.select("event_type", F.explode(_last_of_each_key(F.col("entries"))).alias("e"))
+    parsed = union.select("event_type", F.from_json("raw_event", MapType(StringType(), VariantType())).alias("parsed"))
+    rows = parsed.select("event_type", F.explode(_last_of_each_key(F.col("parsed"))).alias("e"))
     kinds = rows.select("event_type", F.col("e.key").alias("k"), _value_kind(F.col("e.value")).alias("kind"))
     counts = [F.count(F.when(F.col("kind") == kind, 1)).alias(f"n{kind}") for kind in (1, 2, 3)]
     for row in kinds.groupBy("event_type", "k").agg(*counts).collect():
@@ -330,21 +329,17 @@ def column_fill(spark: SparkSession, database: str, tables=EVENT_TYPES) -> DataF
     """``(table_name, column_name, ordinal_position, data_type, row_count, filled)`` for published tables.
 
     ``filled`` counts the rows that hold a value other than null and the text
-    ``null``.  Each column of a row becomes a row, so a table may have any
-    number of columns.
+    ``null``.  All columns of a table are counted in one pass that sends one row
+    of counts from each task.
     """
     parts = []
     for t in tables:
         df = spark.table(qualified(database, t))
         columns = [(t, f.name, i, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields, 1)]
         listed = spark.createDataFrame(columns, "table_name string, column_name string, ordinal_position int, data_type string")
-        filled = F.array(*[F.col(_quote(c)).isNotNull() & (F.col(_quote(c)).cast("string") != "null") for c in df.columns])
-        counted = (
-            df.select(F.posexplode(filled).alias("at", "is_filled"))
-            .groupBy((F.col("at") + 1).alias("ordinal_position"))
-            .agg(F.count("*").alias("row_count"), F.count_if("is_filled").alias("filled"))
-        )
-        parts.append(listed.join(counted, "ordinal_position", "left").fillna(0, ["row_count", "filled"]).select(*listed.columns, "row_count", "filled"))
+        filled = [F.count(F.nullif(F.col(_quote(f.name)), F.lit("null")) if f.dataType == StringType() else F.col(_quote(f.name))) for f in df.schema.fields]
+        counted = df.agg(F.count("*").alias("row_count"), F.array(*filled).alias("filled"))
+        parts.append(listed.join(F.broadcast(counted)).select(*listed.columns, "row_count", F.get("filled", F.col("ordinal_position") - 1).alias("filled")))
     return reduce(DataFrame.unionByName, parts)
 
 
