@@ -17,6 +17,7 @@ from __future__ import annotations
 import struct
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ from questlog.llm.tokens import tokenizer_file
 
 CAPACITY = 2048
 SALTS = 64
+BATCH_TOKENS = 500_000
 PIECES = "doc_id long, piece int, start long, length int, ids binary"
 
 
@@ -130,6 +132,29 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
+def cut_texts(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of the texts in ``batches``, passed on whenever they hold ``BATCH_TOKENS`` ids, to save memory."""
+    batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), KINDS)], names=NAMES)
+    for batch in batches:
+        rows, held = [], 0
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids = encode_text(text.as_py() or "", path)
+            ids.append(end_id)
+            start = 0
+            stop = len(ids) % capacity or min(capacity, len(ids))
+            piece = 0
+            while start < len(ids):
+                part = ids[start:stop]
+                rows.append((doc_id, piece, start, len(part), struct.pack(f"<{len(part)}I", *part)))
+                start, stop, piece = stop, stop + capacity, piece + 1
+            held += len(ids)
+            if held >= BATCH_TOKENS:
+                yield batch_of(rows)
+                rows, held = [], 0
+        if rows:
+            yield batch_of(rows)
+
+
 def token_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = None, end_id: int = 0) -> DataFrame:
     """Token ids of each document, in pieces of at most ``capacity``: one row per piece.
 
@@ -140,25 +165,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | No
     executor can read.
     """
     path = vocabulary or tokenizer_file("byte_bpe_50k.tiktoken")
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode_text(text.as_py() or "", path)
-                ids.append(end_id)
-                start = 0
-                stop = len(ids) % capacity or min(capacity, len(ids))
-                piece = 0
-                while start < len(ids):
-                    part = ids[start:stop]
-                    rows.append((doc_id, piece, start, len(part), struct.pack(f"<{len(part)}I", *part)))
-                    start, stop, piece = stop, stop + capacity, piece + 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), KINDS)] if rows else [pa.array([], kind) for kind in KINDS],
-                names=NAMES,
-            )
-
+    encode = partial(cut_texts, path=path, capacity=capacity, end_id=end_id)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, PIECES)
 
 

@@ -1,6 +1,7 @@
 """Token ids of texts that are hard to cut into words."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from questlog.llm import chat_trees, packing
@@ -17,6 +18,14 @@ def test_any_text_has_the_ids_of_the_json_tokenizer(ordinary):
         assert encode(text, tokenizer_file("byte_bpe_50k.tiktoken"), ordinary) == expected, text[:10]
 
 
+def test_pieces_are_passed_on_before_they_fill_memory():
+    texts = pa.RecordBatch.from_pydict({"doc_id": range(9), "text": ["a b " * 100_000] * 9})
+    batches = list(packing.cut_texts(iter([texts]), tokenizer_file("byte_bpe_50k.tiktoken"), packing.CAPACITY, 0))
+    tokens = [sum(batch.column(3).to_pylist()) for batch in batches]
+    assert sum(tokens) == 9 * len(encode(texts[1][0].as_py(), tokenizer_file("byte_bpe_50k.tiktoken"))) + 9
+    assert len(batches) > 1 and max(tokens) < 2 * packing.BATCH_TOKENS
+
+
 def test_long_white_space_is_packed_and_formatted(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     pieces = packing.token_pieces(docs).toPandas().sort_values(["doc_id", "piece"])
