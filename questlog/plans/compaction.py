@@ -15,10 +15,14 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from questlog.functions.records import TARGETS
 from questlog.plans.landing import read_landed, target_schema
 from questlog.sources.workspace import path_exists
 
@@ -78,3 +82,9 @@ def compact(spark: SparkSession, root: str, target: str, merged_bytes: int = MER
     kept = listed.select("path", "bytes", "merged_away").join(gone, "path", "left_anti")
     files = kept.union(gone.select("*", F.lit(True))).union(merged.select("*", F.lit(False)))
     files.coalesce(1).write.parquet(f"{_home(root, target)}/files/version={version + 1}")
+
+
+def for_each_output(spark: SparkSession, step: Callable[[str], object], targets=TARGETS) -> list:
+    """What ``step`` gives for each landed output, all at the same time: merging one seldom keeps a cluster busy."""
+    with ThreadPoolExecutor(len(targets)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(step), target) for target in targets]]

@@ -1,3 +1,5 @@
+import threading
+
 import pytest
 
 from questlog.plans import compaction as C
@@ -47,3 +49,8 @@ def test_large_files_are_kept(spark, odd, scratch):
     before = {r.path for r in C.table_files(spark, f"{scratch}/again", "default").collect()}
     C.compact(spark, f"{scratch}/again", "default", merged_bytes=1000)
     assert {r.path for r in C.table_files(spark, f"{scratch}/again", "default").collect()} == before and len(before) == 4
+
+
+def test_outputs_are_worked_on_at_the_same_time(spark):
+    all_there = threading.Barrier(3, timeout=60)
+    assert C.for_each_output(spark, lambda target: (all_there.wait() >= 0, target), ("a", "b", "c")) == [(True, t) for t in "abc"]

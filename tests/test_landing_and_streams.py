@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from questlog.functions import records as J
 from questlog.functions.records import EVENT_TYPES, TARGETS
 from questlog.jobs.streams import stream_enrich_requests
 from questlog.operators import records as R
@@ -106,6 +107,21 @@ def test_landing_runs_as_compiled_code(spark, sf_small, capsys):
         assert "lambdafunction" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("target", TARGETS)
+def test_an_output_needs_only_its_own_keys(spark, odd, target):
+    log = event_log(spark, odd)
+    lean = R.classify_records(log, R.payload_keys(target))
+    assert lean.schema["payload"].dataType.fieldNames() == [*R.payload_keys(target), "_corrupt_record"]
+    rows = lambda classified: sorted(map(str, L.target_rows(classified, target).collect()))
+    assert rows(lean) == rows(R.classify_records(log))
+
+
+@pytest.mark.parametrize("text", ["{}", " {} ", "[1]", "", "1,", "{},{}", "{}{}", "{}]", "{}],[{}", "{},1],[2", '{"a":"]"}', '{"a":"]"}x', "{} x", '{"a":[1]}', '"', ","])
+def test_one_json_value_and_nothing_after_it(spark, text):
+    found = spark.range(1).select(J.single_json_value(F.lit(text))).first()[0]
+    assert found == (text in ("{}", " {} ", "[1]", '{"a":"]"}', '{"a":[1]}'))
+
+
 def test_running_aggregates_across_batches_and_restart(spark, sf_small, scratch):
     rows = [r for r in event_log(spark, sf_small).collect()]
     incoming = f"{scratch}/in"
