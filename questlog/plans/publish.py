@@ -117,8 +117,8 @@ def column_plan(event_type: str, profile: dict[str, tuple[int, int, int]]) -> li
     ]
 
 
-def _value_kind(v: Column) -> Column:
-    t = F.schema_of_variant(v)
+def _value_kind(v: Column, t: Column) -> Column:
+    """0 for a null or ``'NULL'``, 1 for an integer, 2 for a boolean, 3 for others; ``t`` is the type of ``v``."""
     is_null_text = (t == "STRING") & (F.variant_get(v, "$", "string") == "NULL")
     return (
         F.when(v.isNull() | (t == "VOID") | is_null_text, F.lit(0))
@@ -148,6 +148,15 @@ def _last_of_each_key(parsed: Column) -> Column:
     return F.when(repeated, F.filter(entries, lambda e, i: ~later(e, i))).otherwise(entries)
 
 
+def _kinds(raw: DataFrame) -> DataFrame:
+    """``(event_type, k, kind)``: each key ``k`` of each raw event, and the kind of its value."""
+    parsed = raw.select("event_type", F.from_json("raw_event", MapType(StringType(), VariantType())).alias("parsed"))
+    rows = parsed.select("event_type", F.explode(_last_of_each_key(F.col("parsed"))).alias("e"))
+    # The type has a column of its own, so that it is worked out once for each value.
+    typed = rows.select("event_type", "e", F.schema_of_variant("e.value").alias("type"))
+    return typed.select("event_type", F.col("e.key").alias("k"), _value_kind(F.col("e.value"), F.col("type")).alias("kind"))
+
+
 def key_profiles(landed: dict[str, DataFrame]) -> dict[str, dict[str, tuple[int, int, int]]]:
     """``{event_type: {key: (ints, booleans, others)}}`` over all landed raw events.
 
@@ -155,10 +164,7 @@ def key_profiles(landed: dict[str, DataFrame]) -> dict[str, dict[str, tuple[int,
     """
     profiles: dict[str, dict[str, tuple[int, int, int]]] = {t: {} for t in landed}
     parts = [df.select(F.lit(t).alias("event_type"), "raw_event") for t, df in landed.items()]
-    union = reduce(DataFrame.unionByName, parts)
-    parsed = union.select("event_type", F.from_json("raw_event", MapType(StringType(), VariantType())).alias("parsed"))
-    rows = parsed.select("event_type", F.explode(_last_of_each_key(F.col("parsed"))).alias("e"))
-    kinds = rows.select("event_type", F.col("e.key").alias("k"), _value_kind(F.col("e.value")).alias("kind"))
+    kinds = _kinds(reduce(DataFrame.unionByName, parts))
     counts = [F.count(F.when(F.col("kind") == kind, 1)).alias(f"n{kind}") for kind in (1, 2, 3)]
     for row in kinds.groupBy("event_type", "k").agg(*counts).collect():
         profiles[row["event_type"]][row["k"]] = (row["n1"], row["n2"], row["n3"])

@@ -91,6 +91,11 @@ def test_thousands_of_keys_are_profiled_as_rows(spark):
     assert profile["all"] == (0, 3000, 0) and profile["twice"] == (0, 0, 3000)
 
 
+def test_the_type_of_a_value_is_worked_out_once(spark):
+    raw = spark.range(9).select(F.lit(TYPE).alias("event_type"), F.format_string('{"id":%d}', "id").alias("raw_event"))
+    assert P._kinds(raw)._jdf.queryExecution().optimizedPlan().toString().count("schemaOfVariant(") == 1
+
+
 def test_landing_parses_no_record_in_a_filter(spark):
     plan = L.landing_rows(_log(spark, BATCHES[0]))._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
